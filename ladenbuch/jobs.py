@@ -366,3 +366,170 @@ def stock_cover_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def shipment_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return reference.shipment_latest_status(read_source(spark, data_dir, "logistics_transport"))
 
+
+
+# ---------------------------------------------------------------- publishing
+
+
+def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job end to end, written as eleven tables; rows read back per table."""
+    from ladenbuch.plans import publish
+
+    return publish.gold_refresh(spark, data_dir)
+
+
+def export_gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eleven gold and analytical tables as header-bearing delimited files; rows read back."""
+    import os
+
+    from ladenbuch.plans import publish
+
+    output = os.path.join(settings.table_root(spark), "exports")
+    return publish.export_gold_layer(spark, gold_layer(spark, data_dir), output)
+
+
+def typed_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact and dimensions with declared types and defaults, stored as catalog tables."""
+    from ladenbuch.plans import publish
+
+    return publish.typed_gold_tables(spark, gold_layer(spark, data_dir))
+
+
+# ---------------------------------------------------------------- incremental loads
+
+
+def _run_folder(spark: SparkSession, name: str) -> str:
+    import os
+
+    return os.path.join(settings.table_root(spark), name, f"run={settings.new_run_id()}")
+
+
+def incremental_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges the extract into a stored silver table one ingest day at a time."""
+    from ladenbuch.plans.incremental import DailySilverLog
+
+    log = DailySilverLog(spark, _run_folder(spark, "incremental_silver"))
+    log.apply(raw_sales(spark, data_dir))
+    from ladenbuch.streaming.jobs import STREAM_SILVER_COLUMNS
+
+    return log.silver().select(*STREAM_SILVER_COLUMNS)
+
+
+# Customers ingested before this UTC instant form the earlier customer dimension.
+EARLIER_RUN_CUTOFF = "2025-06-01T00:00:00"
+
+
+def incremental_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer keys kept stable from an earlier run; new members numbered after them."""
+    from ladenbuch.functions.calendar import utc_instant_micros
+    from ladenbuch.plans.incremental import earlier_customer_dimension, incremental_customer_keys
+    from ladenbuch.sources import TableStore
+
+    store = TableStore(spark, root=_run_folder(spark, "customer_keys"))
+    raw = raw_sales(spark, data_dir)
+    earlier = store.write(
+        "dim_customers_earlier",
+        earlier_customer_dimension(raw, utc_instant_micros(EARLIER_RUN_CUTOFF), settings.pseudonym_salt(spark)),
+    )
+    updated = incremental_customer_keys(earlier, gold_layer(spark, data_dir).silver)
+    return store.write("dim_customers", updated)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def sales_stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ladenbuch.streaming import jobs as streams
+
+    return streams.sales_stream_silver(spark, f"{data_dir.rstrip('/')}/sales_master.parquet",
+                                       _run_folder(spark, "stream_silver"))
+
+
+def stream_logistics_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ladenbuch.streaming import jobs as streams
+
+    return streams.stream_logistics_alerts(spark, f"{data_dir.rstrip('/')}/sales_master.parquet",
+                                           _run_folder(spark, "stream_alerts"))
+
+
+def stream_daily_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ladenbuch.streaming import jobs as streams
+
+    return streams.stream_daily_channel_revenue(spark, f"{data_dir.rstrip('/')}/sales_master.parquet",
+                                                _run_folder(spark, "stream_daily_revenue"))
+
+
+def stream_latest_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ladenbuch.streaming import jobs as streams
+
+    return streams.stream_latest_stock(spark, f"{data_dir.rstrip('/')}/inventory_levels.parquet",
+                                       _run_folder(spark, "stream_stock"))
+
+
+def web_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ladenbuch.streaming import jobs as streams
+
+    return streams.web_sessions(spark, f"{data_dir.rstrip('/')}/web_traffic.parquet", _run_folder(spark, "web"))
+
+
+def web_conversion_by_lead_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ladenbuch.operators.web import web_conversion_by_lead_source as conversion
+
+    return conversion(web_sessions(spark, data_dir))
+
+
+# ---------------------------------------------------------------- approximate aggregates
+
+
+def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ladenbuch.operators import approx
+
+    g = gold_layer(spark, data_dir)
+    return approx.approx_unique_customers(g.fact, g.dim_date)
+
+
+def approx_processing_p90(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ladenbuch.operators import approx
+
+    g = gold_layer(spark, data_dir)
+    return approx.approx_processing_p90(g.fact, g.dim_date)
+
+
+def approx_clv_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ladenbuch.operators import approx
+
+    return approx.approx_clv_segments(gold_layer(spark, data_dir).fact)
+
+
+# ---------------------------------------------------------------- forecasts
+
+
+def demand_forecast_sku(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ladenbuch.operators import forecasting
+
+    g = gold_layer(spark, data_dir)
+    return _publish(spark, data_dir, "demand_forecast", forecasting.demand_forecast(g.fact, g.dim_date))
+
+
+# Sales before this day train the return model; sales from it on are scored.
+RETURN_MODEL_CUTOFF = "2025-09-01"
+
+
+def return_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    import os
+
+    from ladenbuch.operators import forecasting
+
+    silver = gold_layer(spark, data_dir).silver
+    model = forecasting.fit_return_model(silver, RETURN_MODEL_CUTOFF)
+    folder = _run_folder(spark, "return_model")
+    model.write().save(os.path.join(folder, "model"))
+    scored = forecasting.score_returns(model, silver, RETURN_MODEL_CUTOFF)
+    return _publish(spark, data_dir, "return_propensity", scored)
+
+
+def clv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ladenbuch.operators import forecasting
+
+    g = gold_layer(spark, data_dir)
+    return forecasting.clv_forecast(g.fact, g.dim_date)

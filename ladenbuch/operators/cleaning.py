@@ -60,7 +60,8 @@ IMPUTED_COLUMNS = ["Channel", "Payment_Method", "Lead_Source"]
 
 # Winner of a transaction: greatest raw Date text (NULL first), latest ingestion,
 # then the earliest-read row so that reruns pick the same row.
-WINNER_ORDER = [F.col("Date").desc_nulls_first(), F.col("Ingested_At").desc(), F.col(ROW_ID).asc()]
+def winner_order() -> list:
+    return [F.col("Date").desc_nulls_first(), F.col("Ingested_At").desc(), F.col(ROW_ID).asc()]
 
 
 def with_row_ids(raw: DataFrame) -> DataFrame:
@@ -72,9 +73,9 @@ def with_row_ids(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_COLUMNS, F.monotonically_increasing_id().alias(ROW_ID))
 
 
-def latest_per_transaction(raw: DataFrame) -> DataFrame:
-    """Stage 2: the winning row of each Transaction_ID."""
-    w = Window.partitionBy("Transaction_ID").orderBy(*WINNER_ORDER)
+def latest_per_transaction(raw: DataFrame, within: list[str] | None = None) -> DataFrame:
+    """Stage 2: the winning row of each Transaction_ID (per ``within`` group if given)."""
+    w = Window.partitionBy(*(within or []), "Transaction_ID").orderBy(*winner_order())
     return raw.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
