@@ -34,7 +34,6 @@ from ladenbuch.functions import (
     strip_space,
     truncate_toward_zero,
 )
-from ladenbuch.operators.keys import dense_index
 from ladenbuch.sources.schemas import SALES_TEXT_COLUMNS
 
 RAW_COLUMNS = SALES_TEXT_COLUMNS + ["Ingested_At"]
@@ -57,6 +56,8 @@ SILVER_COLUMNS = (
     + STANDARD_COLUMNS
 )
 IMPUTED_COLUMNS = ["Channel", "Payment_Method", "Lead_Source"]
+# Raw columns the silver table is derived from (the free-text notes are not).
+SILVER_INPUT_COLUMNS = [c for c in SALES_TEXT_COLUMNS if c != "Internal_Notes"] + ["Ingested_At", "Sale_Date"]
 
 # Winner of a transaction: greatest raw Date text (NULL first), latest ingestion,
 # then the earliest-read row so that reruns pick the same row.
@@ -132,9 +133,14 @@ def column_modes(rows: DataFrame, columns: list[str]) -> dict[str, str | None]:
 
 
 def manager_codes(rows: DataFrame) -> DataFrame:
-    """Zero-based position of each distinct non-NULL manager name in code-point order."""
+    """Zero-based position of each distinct non-NULL manager name in code-point order.
+
+    Regional managers are staff, so their distinct names number in the tens to
+    hundreds whatever the sales volume; numbering them in one window is bounded.
+    """
     names = rows.select("Regional_Manager").where(F.col("Regional_Manager").isNotNull()).distinct()
-    return dense_index(names, [F.col("Regional_Manager").asc()], "Regional_Manager_ID", start=0)
+    position = F.row_number().over(Window.orderBy("Regional_Manager")) - F.lit(1)
+    return names.withColumn("Regional_Manager_ID", position.cast("int"))
 
 
 def standardise_columns(
@@ -177,7 +183,7 @@ def silver_sales(raw: DataFrame, salt: str) -> DataFrame:
     The surviving rows feed three aggregates (modes, manager codes, the final
     projection), so they are persisted once for the duration of the build.
     """
-    valid = dedup_valid(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    valid = dedup_valid(raw).select(*SILVER_INPUT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     return silver_from_valid(valid, salt)
 
 

@@ -13,35 +13,75 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladenbuch import settings
-from ladenbuch.operators.keys import first_seen, number_members
+from ladenbuch.operators.keys import SILVER_ORDER_FIELDS, dense_index, first_seen
 
 
-def dim_customers(silver: DataFrame) -> DataFrame:
-    members = first_seen(silver, "Customer_Ref", ["Customer_Hash", "City", "State_Full"])
-    return number_members(members, "Customer_Key").select(
-        "Customer_Ref", "Customer_Hash", "City", "State_Full", "Customer_Key"
+# Members and first-row attributes of the four dimensions drawn from sales rows.
+MEMBER_SPECS = {
+    "dim_customers": ("Customer_Ref", "Customer_Key", ["Customer_Hash", "City", "State_Full"]),
+    "dim_products": ("Product_SKU", "Product_Key", []),
+    "dim_stores": ("Store_Code", "Store_Key", ["City", "State_Full"]),
+    "dim_logistics": ("Shipping_ID", "Logistics_Key", ["Processing_Time_Days", "Channel"]),
+}
+_ATTRS = ["Customer_Hash", "City", "State_Full", "Processing_Time_Days", "Channel"]
+
+
+def sales_dimensions(silver: DataFrame, names: list[str] | None = None) -> dict[str, DataFrame]:
+    """Customer, product, store and shipment dimensions, numbered in one pass.
+
+    The first-seen members of all four are stacked with the dimension name as
+    the leading sort field, so a single range-partitioned numbering serves all
+    of them; each dimension's keys then start at 1 by subtracting the first
+    number of its block (a table of at most four rows).
+    """
+    names = names or list(MEMBER_SPECS)
+    stacked = None
+    for name in names:
+        natural, _, attrs = MEMBER_SPECS[name]
+        members = first_seen(silver, natural, attrs)
+        members = members.select(
+            F.lit(name).alias("_dim"),
+            F.col(natural).cast("string").alias("_natural"),
+            *[(F.col(a) if a in attrs else F.lit(None).cast(silver.schema[a].dataType)).alias(a) for a in _ATTRS],
+            *[F.col(f"_first_{f}") for f in SILVER_ORDER_FIELDS],
+        )
+        stacked = members if stacked is None else stacked.unionByName(members)
+    order = [F.col("_dim").asc()] + [F.col(f"_first_{f}").asc() for f in SILVER_ORDER_FIELDS]
+    numbered = dense_index(stacked, order, "_n")
+    starts = numbered.groupBy("_dim").agg(F.min("_n").alias("_start"))
+    keyed = numbered.join(F.broadcast(starts), "_dim").withColumn(
+        "_key", (F.col("_n") - F.col("_start") + F.lit(1)).cast("int")
     )
+    out = {}
+    for name in names:
+        natural, key, attrs = MEMBER_SPECS[name]
+        dim = keyed.where(F.col("_dim") == name).select(
+            F.col("_natural").alias(natural), *attrs, F.col("_key").alias(key)
+        )
+        if name == "dim_logistics":
+            delayed = F.coalesce(F.col("Processing_Time_Days") >= F.lit(settings.DELAY_DAYS), F.lit(False))
+            dim = dim.withColumn("Is_Delayed", delayed).select(
+                "Shipping_ID", "Processing_Time_Days", "Channel", "Is_Delayed", "Logistics_Key"
+            )
+        out[name] = dim
+    return out
+
+
+def dim_customers(silver: DataFrame) -> DataFrame:
+    return sales_dimensions(silver, ["dim_customers"])["dim_customers"]
 
 
 def dim_products(silver: DataFrame) -> DataFrame:
-    members = first_seen(silver, "Product_SKU", [])
-    return number_members(members, "Product_Key").select("Product_SKU", "Product_Key")
+    return sales_dimensions(silver, ["dim_products"])["dim_products"]
 
 
 def dim_stores(silver: DataFrame) -> DataFrame:
     """City and state of each store code's first sale (the delivery address of that sale)."""
-    members = first_seen(silver, "Store_Code", ["City", "State_Full"])
-    return number_members(members, "Store_Key").select("Store_Code", "City", "State_Full", "Store_Key")
+    return sales_dimensions(silver, ["dim_stores"])["dim_stores"]
 
 
 def dim_logistics(silver: DataFrame) -> DataFrame:
-    members = first_seen(silver, "Shipping_ID", ["Processing_Time_Days", "Channel"])
-    delayed = F.coalesce(F.col("Processing_Time_Days") >= F.lit(settings.DELAY_DAYS), F.lit(False))
-    return (
-        number_members(members, "Logistics_Key")
-        .withColumn("Is_Delayed", delayed)
-        .select("Shipping_ID", "Processing_Time_Days", "Channel", "Is_Delayed", "Logistics_Key")
-    )
+    return sales_dimensions(silver, ["dim_logistics"])["dim_logistics"]
 
 
 def dim_date(silver: DataFrame) -> DataFrame:

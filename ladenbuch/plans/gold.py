@@ -47,7 +47,9 @@ def raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_silver(spark: SparkSession, raw: DataFrame, store: TableStore) -> DataFrame:
-    valid = cleaning.dedup_valid(raw).persist()
+    # Only the columns silver derives from are kept, so the free-text notes are
+    # never read from the extract.
+    valid = cleaning.dedup_valid(raw).select(*cleaning.SILVER_INPUT_COLUMNS).persist()
     try:
         silver = cleaning.silver_from_valid(valid, settings.pseudonym_salt(spark))
         return store.write("silver_sales", silver)
@@ -56,13 +58,10 @@ def build_silver(spark: SparkSession, raw: DataFrame, store: TableStore) -> Data
 
 
 def build_gold_from_silver(spark: SparkSession, silver: DataFrame, store: TableStore) -> GoldLayer:
-    dims = {
-        "dim_customers": store.write("dim_customers", dimensions.dim_customers(silver)),
-        "dim_products": store.write("dim_products", dimensions.dim_products(silver)),
-        "dim_stores": store.write("dim_stores", dimensions.dim_stores(silver)),
-        "dim_date": store.write("dim_date", dimensions.dim_date(silver)),
-        "dim_logistics": store.write("dim_logistics", dimensions.dim_logistics(silver)),
-    }
+    built = dimensions.sales_dimensions(silver)
+    built["dim_date"] = dimensions.dim_date(silver)
+    dims = {name: store.write(name, built[name]) for name in
+            ["dim_customers", "dim_products", "dim_stores", "dim_date", "dim_logistics"]}
     fact = store.write(
         "fact_sales",
         fact_sales(silver, buckets=settings.salt_buckets(spark), **dims),
