@@ -79,14 +79,23 @@ def build_gold(spark: SparkSession, data_dir: str, store: TableStore | None = No
 _BUILT: dict[tuple[str, str, str], GoldLayer] = {}
 
 
+def _key(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
+    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), settings.pseudonym_salt(spark))
+
+
 def gold_layer(spark: SparkSession, data_dir: str) -> GoldLayer:
     """The gold layer of ``data_dir``, built once per session and reused by later jobs."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), settings.pseudonym_salt(spark))
+    key = _key(spark, data_dir)
     if key not in _BUILT:
         _BUILT[key] = build_gold(spark, data_dir)
     return _BUILT[key]
 
 
+def remember_gold_layer(spark: SparkSession, data_dir: str, gold: GoldLayer) -> None:
+    """Makes a freshly built gold layer the one later jobs of this session read."""
+    _BUILT[_key(spark, data_dir)] = gold
+
+
 def forget_gold_layers() -> None:
     """Drops the session's memory of built gold layers (their files stay)."""
     _BUILT.clear()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladenbuch.operators import analytics
-from ladenbuch.plans.gold import GoldLayer, build_gold
+from ladenbuch.plans.gold import GoldLayer, build_gold, remember_gold_layer
 from ladenbuch.sources import TableStore, export_delimited, read_sources
 
 ANALYTICAL_TABLES = {
@@ -45,6 +45,7 @@ def gold_refresh(spark: SparkSession, data_dir: str, database: str = "ladenbuch_
         df.schema  # every source must resolve with its declared columns
     store = TableStore(spark, database=database)
     gold = build_gold(spark, data_dir, store)
+    remember_gold_layer(spark, data_dir, gold)
     written = dict(gold.tables())
     for name, df in analytical_tables(gold.fact).items():
         written[name] = store.write(name, df)

@@ -9,6 +9,7 @@ leaves the last good version in place.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,15 +25,18 @@ class TableStore:
         self.root = (root or settings.table_root(spark)).rstrip("/")
         self.database = database
         self.run_id = settings.new_run_id()
+        self._latest: dict[str, str] = {}
         if database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}/run={self.run_id}"
+        """Folder of the latest version of ``name`` written through this store."""
+        return self._latest[name]
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Writes ``df`` as a new version of table ``name`` and returns it read back."""
-        path = self.path(name)
+        path = f"{self.root}/{name}/run={self.run_id}-{uuid.uuid4().hex[:8]}"
+        self._latest[name] = path
         writer = df.write.mode("errorifexists").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
