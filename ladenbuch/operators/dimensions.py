@@ -48,10 +48,12 @@ def sales_dimensions(silver: DataFrame, names: list[str] | None = None) -> dict[
         stacked = members if stacked is None else stacked.unionByName(members)
     order = [F.col("_dim").asc()] + [F.col(f"_first_{f}").asc() for f in SILVER_ORDER_FIELDS]
     numbered = dense_index(stacked, order, "_n")
-    starts = numbered.groupBy("_dim").agg(F.min("_n").alias("_start"))
-    keyed = numbered.join(F.broadcast(starts), "_dim").withColumn(
-        "_key", (F.col("_n") - F.col("_start") + F.lit(1)).cast("int")
-    )
+    # At most four rows: the first number of each dimension's block.
+    starts = {r["_dim"]: r["_start"] for r in numbered.groupBy("_dim").agg(F.min("_n").alias("_start")).collect()}
+    start_of = F.create_map(*[x for k, v in starts.items() for x in (F.lit(k), F.lit(v))]) if starts else None
+    keyed = numbered.withColumn(
+        "_key", (F.col("_n") - F.try_element_at(start_of, F.col("_dim")) + F.lit(1)).cast("int")
+    ) if starts else numbered.withColumn("_key", F.lit(None).cast("int"))
     out = {}
     for name in names:
         natural, key, attrs = MEMBER_SPECS[name]

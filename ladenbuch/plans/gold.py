@@ -7,7 +7,7 @@ storage rather than at the raw extract.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +29,7 @@ class GoldLayer:
     dim_logistics: DataFrame
     fact: DataFrame
     store: TableStore
+    analytics: dict[str, DataFrame] = field(default_factory=dict)
 
     def tables(self) -> dict[str, DataFrame]:
         return {

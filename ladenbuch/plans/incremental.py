@@ -2,7 +2,7 @@
 
 Daily silver merge
     Each ingest day (UTC) of the raw extract is one batch. A batch appends its
-    rows, reduced to one candidate per transaction, to a log partitioned by
+    rows, reduced to one candidate per transaction, to a log tagged with the
     ingest day; a progress table records the days a run applied, written only
     after that run's data. The stored silver as of any day is the winning
     candidate per transaction over the log up to that day, so a later row for
@@ -66,7 +66,10 @@ class DailySilverLog:
         batch = days.where(F.col("Ingest_Day").isin(chosen))
         # Within one day only the winning row of each transaction can matter later.
         candidates = cleaning.latest_per_transaction(batch, within=["Ingest_Day"])
-        candidates.withColumn("Run", F.lit(run)).write.mode("append").partitionBy("Ingest_Day").parquet(self.log_path)
+        # Sorted by day so Parquet statistics prune files for reads as of a day.
+        candidates.withColumn("Run", F.lit(run)).sortWithinPartitions("Ingest_Day").write.mode("append").parquet(
+            self.log_path
+        )
         progress = self.spark.createDataFrame([(d, run) for d in chosen], "Ingest_Day date, Run string")
         progress.write.mode("append").parquet(self.progress_path)
         return chosen

@@ -33,6 +33,16 @@ def _counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     )
 
 
+def read_back_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows per written table, counted from the files in one job."""
+    stacked = None
+    for name in PUBLISHED_ORDER:
+        if name in tables:
+            part = tables[name].select(F.lit(name).alias("table_name"))
+            stacked = part if stacked is None else stacked.unionByName(part)
+    return stacked.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+
+
 def gold_refresh(spark: SparkSession, data_dir: str, database: str = "ladenbuch_gold") -> DataFrame:
     """Raw to silver, five dimensions, the fact and five analytical tables, all written.
 
@@ -48,18 +58,21 @@ def gold_refresh(spark: SparkSession, data_dir: str, database: str = "ladenbuch_
     remember_gold_layer(spark, data_dir, gold)
     written = dict(gold.tables())
     for name, df in analytical_tables(gold.fact).items():
-        written[name] = store.write(name, df)
-    return _counts(spark, {name: df.count() for name, df in written.items()})
+        written[name] = gold.analytics[name] = store.write(name, df)
+    counts = {r["table_name"]: r["row_count"] for r in read_back_counts(written).collect()}
+    return _counts(spark, counts)
 
 
 def export_gold_layer(spark: SparkSession, gold: GoldLayer, output_dir: str) -> DataFrame:
     """Eleven header-bearing comma-delimited folders; row counts read back from the files."""
-    tables = {**gold.tables(), **analytical_tables(gold.fact)}
+    analytics = gold.analytics or analytical_tables(gold.fact)
+    tables = {**gold.tables(), **analytics}
     folders = export_delimited(tables, output_dir)
-    counts = {
-        name: spark.read.option("header", True).option("multiLine", True).csv(folder).count()
+    back = {
+        name: spark.read.option("header", True).option("multiLine", True).csv(folder)
         for name, folder in folders.items()
     }
+    counts = {r["table_name"]: r["row_count"] for r in read_back_counts(back).collect()}
     return _counts(spark, counts)
 
 
