@@ -28,7 +28,11 @@ def latest_changes_query(
     on_batch: Callable[[DataFrame, int], None] | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Starts the stream that appends changed latest rows per ``key`` to ``changes_path``."""
+    """Starts the stream that appends changed latest rows per ``key`` to ``changes_path``.
+
+    ``row_columns`` must include the key columns; ``on_batch`` receives each
+    micro-batch's changed rows with those columns.
+    """
     candidate = F.struct(*[r.alias(f"_r{i}") for i, r in enumerate(rank)], F.struct(*row_columns).alias("row"))
     latest = stream.groupBy(*key).agg(F.max(candidate).alias("_best"))
 
@@ -36,7 +40,7 @@ def latest_changes_query(
         changed = batch.select(*key, "_best", F.lit(batch_id).cast("long").alias("_batch"))
         changed.write.mode("append").parquet(changes_path)
         if on_batch is not None:
-            on_batch(batch.select(*key, "_best.row.*"), batch_id)
+            on_batch(batch.select("_best.row.*"), batch_id)
 
     writer = latest.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -59,3 +59,18 @@ def test_latest_stock_ignores_late_older_snapshots(spark, scratch_dir):
     feed(parts, source)
     got = streams.stream_latest_stock(spark, source, os.path.join(scratch_dir, "state")).collect()
     assert [(r["Snapshot_Id"], r["Stock_On_Hand"]) for r in got] == [(1, 10)]
+
+
+def test_stream_alerts_and_daily_revenue_match_silver(spark, scratch_dir):
+    folder = data_dir("sf0.01")
+    source = os.path.join(folder, "sales_master.parquet")
+    silver = jobs.silver_sales(spark, folder)
+    alerts = streams.stream_logistics_alerts(spark, source, os.path.join(scratch_dir, "alerts"))
+    expected = silver.where(F.col("Processing_Time_Days") >= 9).select("Transaction_ID")
+    assert alerts.select("Transaction_ID").exceptAll(expected).count() == 0
+    assert expected.exceptAll(alerts.select("Transaction_ID")).count() == 0
+    daily = streams.stream_daily_channel_revenue(spark, source, os.path.join(scratch_dir, "daily"))
+    totals = daily.agg(F.sum("On_Time_Orders") + F.sum("Late_Orders")).first()[0]
+    assert totals == silver.count()
+    late_rows = spark.read.parquet(os.path.join(scratch_dir, "daily", "late_arrivals"))
+    assert late_rows.count() >= daily.agg(F.sum("Late_Orders")).first()[0]
