@@ -105,3 +105,13 @@ def dim_date(silver: DataFrame) -> DataFrame:
         (F.weekday(d) >= 5).alias("Is_Weekend"),
         F.row_number().over(Window.orderBy(d)).cast("int").alias("Date_Key"),
     )
+
+
+def flag_master_membership(dim: DataFrame, master: DataFrame, key: str) -> DataFrame:
+    """Adds ``In_Master``: whether the member's natural key occurs in the master source.
+
+    A left join to the master's distinct keys, so the dimension keeps every
+    member and gains one column; the NULL member is never in a master.
+    """
+    known = master.select(key).where(F.col(key).isNotNull()).distinct().withColumn("In_Master", F.lit(True))
+    return dim.join(known, key, "left").withColumn("In_Master", F.coalesce(F.col("In_Master"), F.lit(False)))

@@ -26,8 +26,14 @@ def dense_index(
     spark = df.sparkSession
     settings.checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(max(1, n), *order).sortWithinPartitions(*order)
-    fixed = ranged.checkpoint(eager=True)
+    # Range partitioning samples its input in one job and shuffles it in the
+    # next; keeping the input for both avoids computing it twice.
+    source = df.persist()
+    try:
+        ranged = source.repartitionByRange(max(1, n), *order).sortWithinPartitions(*order)
+        fixed = ranged.checkpoint(eager=True)
+    finally:
+        source.unpersist()
     placed = fixed.withColumn("_pos", F.monotonically_increasing_id()).withColumn(
         "_part", F.shiftright(F.col("_pos"), _POSITION_BITS)
     )

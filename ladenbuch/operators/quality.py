@@ -141,16 +141,15 @@ def master_key_coverage(dims: dict[str, DataFrame], masters: dict[str, DataFrame
         ("products", "dim_products", "product_catalog", "Product_SKU"),
         ("logistics", "dim_logistics", "logistics_transport", "Shipping_ID"),
     ]
+    from ladenbuch.operators.dimensions import flag_master_membership
+
     rows = []
     for label, dim, master, key in plan:
-        members = dims[dim].select(key)
-        known = masters[master].select(key).where(F.col(key).isNotNull()).distinct()
-        missing = members.join(known, key, "left_anti")
+        flagged = flag_master_membership(dims[dim].select(key), masters[master], key)
         rows.append(
-            members.agg(F.count(F.lit(1)).alias("members")).select(
-                F.lit(label).alias("dimension"), "members",
-                missing.agg(F.count(F.lit(1))).scalar().alias("missing_from_master"),
-            )
+            flagged.agg(
+                F.count(F.lit(1)).alias("members"), F.count_if(~F.col("In_Master")).alias("missing_from_master")
+            ).select(F.lit(label).alias("dimension"), "members", "missing_from_master")
         )
     return _union_all(rows)
 

@@ -120,3 +120,26 @@ def bottleneck_by_channel(alerts: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("Alert_Count"), F.avg("Processing_Time_Days").alias("Avg_Delay"))
         .orderBy(F.col("Alert_Count").desc(), F.col("Channel").asc())
     )
+
+
+def register_views(gold_tables: dict[str, DataFrame]) -> list[str]:
+    """Registers the gold tables and the reporting views as temporary views for Spark SQL.
+
+    After this, ``spark.sql("SELECT * FROM v_monthly_revenue")`` and joins
+    against ``fact_sales`` work as in a SQL warehouse. Returns the view names.
+    """
+    fact = gold_tables["fact_sales"]
+    for name, df in gold_tables.items():
+        df.createOrReplaceTempView(name)
+    alerts = v_logistics_alerts(fact, gold_tables["dim_logistics"])
+    reporting = {
+        "v_monthly_revenue": v_monthly_revenue(fact, gold_tables["dim_date"]),
+        "v_state_performance": v_state_performance(fact, gold_tables["dim_customers"]),
+        "v_logistics_alerts": alerts,
+        "v_marketing_attribution": v_marketing_attribution(fact),
+        "v_clv_summary": v_clv_summary(fact),
+        "v_bottleneck_by_channel": bottleneck_by_channel(alerts),
+    }
+    for name, df in reporting.items():
+        df.createOrReplaceTempView(name)
+    return list(gold_tables) + list(reporting)

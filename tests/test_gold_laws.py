@@ -34,3 +34,13 @@ def test_reconciliation_and_revenue_agree(spark):
 def test_pii_scan_finds_only_raw_references(spark):
     found = {(r["table_name"], r["column_name"], r["kind"]) for r in jobs.gdpr_pii_scan(spark, data_dir("sf0.01")).collect()}
     assert found == {("silver_sales", "Customer_Ref", "customer_ref"), ("dim_customers", "Customer_Ref", "customer_ref")}
+
+
+def test_sql_views_are_queryable(spark):
+    from ladenbuch.operators.views import register_views
+
+    g = jobs.gold_layer(spark, data_dir("sf0.01"))
+    names = register_views(g.tables())
+    assert "v_monthly_revenue" in names
+    by_sql = spark.sql("SELECT sum(Orders) AS n FROM v_monthly_revenue").first()["n"]
+    assert by_sql == spark.sql("SELECT count(Transaction_ID) AS n FROM fact_sales").first()["n"]
