@@ -71,26 +71,32 @@ def sales_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer dimension: one pseudonymised member per customer reference, first-seen city and state, dense key."""
     return gold_layer(spark, data_dir).dim_customers
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product dimension: one member per SKU sold, keyed in order of first sale; unsold catalogue SKUs are absent."""
     return gold_layer(spark, data_dir).dim_products
 
 
 def dim_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store dimension from sales: city and state of each store code's first sale, dense key."""
     return gold_layer(spark, data_dir).dim_stores
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar dimension over the sale days actually observed, keyed in date order."""
     return gold_layer(spark, data_dir).dim_date
 
 
 def dim_logistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipment dimension: first processing time and channel per shipping ID, delay flag at nine days, dense key."""
     return gold_layer(spark, data_dir).dim_logistics
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales fact: one row per silver transaction with five surrogate keys and the measures."""
     return gold_layer(spark, data_dir).fact
 
 
@@ -112,47 +118,57 @@ def _publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> Da
 
 
 def inventory_resilience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily units per product with trailing 7- and 30-row means and the out-of-stock risk flag; written."""
     fact = gold_layer(spark, data_dir).fact
     return _publish(spark, data_dir, "analytics_inventory", analytics.inventory_resilience(fact))
 
 
 def marketing_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, orders, customers, simulated spend, CAC and ROAS per lead source; written."""
     fact = gold_layer(spark, data_dir).fact
     return _publish(spark, data_dir, "analytics_marketing", analytics.marketing_attribution(fact))
 
 
 def logistics_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales whose processing days reach the exact 90th percentile of all sales; written."""
     fact = gold_layer(spark, data_dir).fact
     return _publish(spark, data_dir, "analytics_logistics_alerts", analytics.logistics_alerts(fact))
 
 
 def revenue_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline revenue per lead source with the 15% uplift target and increment; written."""
     fact = gold_layer(spark, data_dir).fact
     return _publish(spark, data_dir, "analytics_revenue_simulation", analytics.revenue_uplift(fact))
 
 
 def revenue_uplift_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of the uplift projection: baselines, rounded targets and their difference."""
     return analytics.revenue_uplift_totals(analytics.revenue_uplift(gold_layer(spark, data_dir).fact))
 
 
 def clv_cac_quadrant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: value measures, lifetime value, acquisition cost and value/cost quadrant; written."""
     fact = gold_layer(spark, data_dir).fact
     return _publish(spark, data_dir, "analytics_clv_cac", analytics.clv_cac_quadrant(fact))
 
 
 def quadrant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per value/cost quadrant."""
     return analytics.quadrant_counts(analytics.clv_cac_quadrant(gold_layer(spark, data_dir).fact))
 
 
 def oos_product_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with a stock-out risk signal on any day, and their share of all sold products."""
     return analytics.oos_product_count(analytics.inventory_resilience(gold_layer(spark, data_dir).fact))
 
 
 def processing_p90(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact 90th percentile of processing days: the logistics alert threshold."""
     return analytics.processing_p90(gold_layer(spark, data_dir).fact)
 
 
 def customer_clv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer key: total revenue, orders, mean order, mean feedback and returns."""
     return analytics.customer_clv(gold_layer(spark, data_dir).fact)
 
 
@@ -160,29 +176,35 @@ def customer_clv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def v_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue, orders, mean order, VAT and net revenue (SQL NULL rules)."""
     g = gold_layer(spark, data_dir)
     return views.v_monthly_revenue(g.fact, g.dim_date)
 
 
 def v_state_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, orders, revenue, feedback and return rate per customer state."""
     g = gold_layer(spark, data_dir)
     return views.v_state_performance(g.fact, g.dim_customers)
 
 
 def v_logistics_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales whose shipment is flagged delayed in the shipment dimension."""
     g = gold_layer(spark, data_dir)
     return views.v_logistics_alerts(g.fact, g.dim_logistics)
 
 
 def v_marketing_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribution with CAC and ROAS from the unrounded simulated spend."""
     return views.v_marketing_attribution(gold_layer(spark, data_dir).fact)
 
 
 def v_clv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pseudonym: orders, lifetime value, means, returns and value segment against the median."""
     return views.v_clv_summary(gold_layer(spark, data_dir).fact)
 
 
 def bottleneck_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delayed-shipment alerts and mean processing days per channel, most alerts first."""
     g = gold_layer(spark, data_dir)
     return views.bottleneck_by_channel(views.v_logistics_alerts(g.fact, g.dim_logistics))
 
@@ -191,15 +213,18 @@ def bottleneck_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def priority_reorder_top50(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 highest-revenue products among those with a stock-out risk signal."""
     g = gold_layer(spark, data_dir)
     return reports.priority_reorder_top(g.fact, analytics.inventory_resilience(g.fact), g.dim_products, k=50)
 
 
 def oos_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's worst demand spike as Critical, High or Normal risk with its action."""
     return reports.oos_risk_tiers(analytics.inventory_resilience(gold_layer(spark, data_dir).fact))
 
 
 def replenishment_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reorder quantity for every flagged product-day from the catalogue batch size and a safety factor."""
     g = gold_layer(spark, data_dir)
     inventory = analytics.inventory_resilience(g.fact)
     tiers = reports.oos_risk_tiers(inventory)
@@ -208,19 +233,23 @@ def replenishment_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def marketing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribution per lead source plus a grand total with true distinct customers."""
     return analytics.marketing_totals(gold_layer(spark, data_dir).fact)
 
 
 def processing_time_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processing-time summary: 90th percentile, alert count and share, mean, minimum, maximum."""
     fact = gold_layer(spark, data_dir).fact
     return reports.processing_time_stats(fact, analytics.logistics_alerts(fact), analytics.processing_p90(fact))
 
 
 def alerts_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processing-delay alerts per sales channel."""
     return reports.alerts_by_channel(analytics.logistics_alerts(gold_layer(spark, data_dir).fact))
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row executive summary of revenue, orders, returns, logistics, risk, ROAS, value and uplift."""
     fact = gold_layer(spark, data_dir).fact
     return reports.executive_kpis(
         fact,
@@ -231,32 +260,39 @@ def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, its share and the return rate per sales channel."""
     return reports.revenue_by_channel(gold_layer(spark, data_dir).fact)
 
 
 def revenue_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and its share per payment method."""
     return reports.revenue_by_payment(gold_layer(spark, data_dir).fact)
 
 
 def wholesale_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wholesale against retail as shares of revenue and of orders."""
     return reports.wholesale_mix(gold_layer(spark, data_dir).fact)
 
 
 def processing_time_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per processing-day count of their shipment, with the delay flag."""
     g = gold_layer(spark, data_dir)
     return reports.processing_time_histogram(g.fact, g.dim_logistics)
 
 
 def feedback_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per customer feedback rating."""
     return reports.feedback_histogram(gold_layer(spark, data_dir).fact)
 
 
 def geo_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and orders at national, state, city and store level of the store hierarchy."""
     g = gold_layer(spark, data_dir)
     return reports.geo_rollup(g.fact, g.dim_stores)
 
 
 def filtered_kpis_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, orders, mean order and returns for every slice of state, channel, year and wholesale."""
     g = gold_layer(spark, data_dir)
     return reports.filtered_kpis_cube(g.fact, g.dim_customers, g.dim_date)
 
@@ -265,14 +301,17 @@ def filtered_kpis_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated values of the declared primary and unique keys of the gold tables."""
     return quality.check_unique_keys(gold_layer(spark, data_dir).tables())
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact keys missing from their dimension, and NULL fact keys."""
     return quality.check_foreign_keys(gold_layer(spark, data_dir).tables())
 
 
 def check_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows breaking the declared not-NULL, length and range rules; nothing is dropped."""
     return quality.check_column_rules(gold_layer(spark, data_dir).tables())
 
 
@@ -339,14 +378,17 @@ def gdpr_pii_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crm_customers_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of each CRM customer, with its number of versions."""
     return reference.crm_customers_current(read_source(spark, data_dir, "crm_customers"))
 
 
 def fx_daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate in force per currency on every day of the sales span, carried over weekends and gaps."""
     return reference.fx_daily_rates(read_source(spark, data_dir, "exchange_rates"))
 
 
 def actual_spend_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CAC and ROAS per lead source from real campaign spend converted to euro."""
     fact = gold_layer(spark, data_dir).fact
     return reference.actual_spend_attribution(
         analytics.marketing_attribution(fact),
@@ -356,6 +398,7 @@ def actual_spend_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_cover_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of stock cover per store and SKU, flagged when shorter than the supplier lead time."""
     return reference.stock_cover_days(
         read_source(spark, data_dir, "inventory_levels"),
         gold_layer(spark, data_dir).silver,
@@ -364,6 +407,7 @@ def stock_cover_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shipment_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current status and delivery time of each shipment; re-sent events count once."""
     return reference.shipment_latest_status(read_source(spark, data_dir, "logistics_transport"))
 
 
@@ -439,6 +483,7 @@ def incremental_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver kept current from the sales extract read as a stream, with checkpointed restart."""
     from ladenbuch.streaming import jobs as streams
 
     return streams.sales_stream_silver(spark, f"{data_dir.rstrip('/')}/sales_master.parquet",
@@ -446,6 +491,7 @@ def sales_stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_logistics_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay alerts raised and retracted from the sales stream at the fixed nine-day threshold."""
     from ladenbuch.streaming import jobs as streams
 
     return streams.stream_logistics_alerts(spark, f"{data_dir.rstrip('/')}/sales_master.parquet",
@@ -453,6 +499,7 @@ def stream_logistics_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue per channel from the sales stream, late arrivals routed to their own table."""
     from ladenbuch.streaming import jobs as streams
 
     return streams.stream_daily_channel_revenue(spark, f"{data_dir.rstrip('/')}/sales_master.parquet",
@@ -460,6 +507,7 @@ def stream_daily_channel_revenue(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_latest_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current stock per store and SKU from the stream of stock snapshots."""
     from ladenbuch.streaming import jobs as streams
 
     return streams.stream_latest_stock(spark, f"{data_dir.rstrip('/')}/inventory_levels.parquet",
@@ -467,12 +515,14 @@ def stream_latest_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def web_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clickstream sessions per cookie, split at 30 minutes of inactivity; copies dropped, late events set aside."""
     from ladenbuch.streaming import jobs as streams
 
     return streams.web_sessions(spark, f"{data_dir.rstrip('/')}/web_traffic.parquet", _run_folder(spark, "web"))
 
 
 def web_conversion_by_lead_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly web sessions, conversions, conversion rate and purchase value per lead source."""
     from ladenbuch.operators.web import web_conversion_by_lead_source as conversion
 
     return conversion(web_sessions(spark, data_dir))
@@ -482,6 +532,7 @@ def web_conversion_by_lead_source(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct customers (HyperLogLog++) and exact orders per month and lead source."""
     from ladenbuch.operators import approx
 
     g = gold_layer(spark, data_dir)
@@ -489,6 +540,7 @@ def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_processing_p90(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 90th percentile of processing days per month and channel."""
     from ladenbuch.operators import approx
 
     g = gold_layer(spark, data_dir)
@@ -496,6 +548,7 @@ def approx_processing_p90(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_clv_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High or low value segment per customer against an approximate median."""
     from ladenbuch.operators import approx
 
     return approx.approx_clv_segments(gold_layer(spark, data_dir).fact)
@@ -505,6 +558,7 @@ def approx_clv_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_forecast_sku(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily units per product for the 28 days after the last sale day; written."""
     from ladenbuch.operators import forecasting
 
     g = gold_layer(spark, data_dir)
@@ -516,6 +570,7 @@ RETURN_MODEL_CUTOFF = "2025-09-01"
 
 
 def return_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return probability of each sale from September 2025 on, from a model fitted on earlier sales."""
     import os
 
     from ladenbuch.operators import forecasting
@@ -529,6 +584,7 @@ def return_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted next-180-day revenue and lifetime value per customer."""
     from ladenbuch.operators import forecasting
 
     g = gold_layer(spark, data_dir)

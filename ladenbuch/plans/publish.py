@@ -63,11 +63,21 @@ def gold_refresh(spark: SparkSession, data_dir: str, database: str = "ladenbuch_
     return _counts(spark, counts)
 
 
-def export_gold_layer(spark: SparkSession, gold: GoldLayer, output_dir: str) -> DataFrame:
-    """Eleven header-bearing comma-delimited folders; row counts read back from the files."""
+def export_gold_layer(
+    spark: SparkSession, gold: GoldLayer, output_dir: str, database: str = "ladenbuch_export"
+) -> DataFrame:
+    """Eleven header-bearing comma-delimited folders; row counts read back from the files.
+
+    Each export is a new folder; the catalog tables of ``database`` are
+    re-pointed to it, so a rerun replaces what the names resolve to.
+    """
     analytics = gold.analytics or analytical_tables(gold.fact)
     tables = {**gold.tables(), **analytics}
     folders = export_delimited(tables, output_dir)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name, folder in folders.items():
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        spark.catalog.createTable(f"{database}.{name}", path=folder, source="csv", header="true")
     back = {
         name: spark.read.option("header", True).option("multiLine", True).csv(folder)
         for name, folder in folders.items()
