@@ -61,8 +61,7 @@ def build_silver(spark: SparkSession, raw: DataFrame, store: TableStore) -> Data
 def build_gold_from_silver(spark: SparkSession, silver: DataFrame, store: TableStore) -> GoldLayer:
     built = dimensions.sales_dimensions(silver)
     built["dim_date"] = dimensions.dim_date(silver)
-    dims = {name: store.write(name, built[name]) for name in
-            ["dim_customers", "dim_products", "dim_stores", "dim_date", "dim_logistics"]}
+    dims = store.write_many(built)
     fact = store.write(
         "fact_sales",
         fact_sales(silver, buckets=settings.salt_buckets(spark), **dims),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ladenbuch.operators import analytics
 from ladenbuch.plans.gold import GoldLayer, build_gold, remember_gold_layer
@@ -57,8 +58,9 @@ def gold_refresh(spark: SparkSession, data_dir: str, database: str = "ladenbuch_
     gold = build_gold(spark, data_dir, store)
     remember_gold_layer(spark, data_dir, gold)
     written = dict(gold.tables())
-    for name, df in analytical_tables(gold.fact).items():
-        written[name] = gold.analytics[name] = store.write(name, df)
+    analytics = store.write_many(analytical_tables(gold.fact))
+    gold.analytics.update(analytics)
+    written.update(analytics)
     counts = {r["table_name"]: r["row_count"] for r in read_back_counts(written).collect()}
     return _counts(spark, counts)
 
@@ -75,11 +77,16 @@ def export_gold_layer(
     tables = {**gold.tables(), **analytics}
     folders = export_delimited(tables, output_dir)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    text_schemas = {
+        name: T.StructType([T.StructField(f.name, T.StringType()) for f in df.schema.fields])
+        for name, df in tables.items()
+    }
     for name, folder in folders.items():
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-        spark.catalog.createTable(f"{database}.{name}", path=folder, source="csv", header="true")
+        spark.catalog.createTable(f"{database}.{name}", path=folder, source="csv", schema=text_schemas[name],
+                                  header="true")
     back = {
-        name: spark.read.option("header", True).option("multiLine", True).csv(folder)
+        name: spark.read.schema(text_schemas[name]).option("header", True).option("multiLine", True).csv(folder)
         for name, folder in folders.items()
     }
     counts = {r["table_name"]: r["row_count"] for r in read_back_counts(back).collect()}

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +45,25 @@ class TableStore:
         if self.database:
             qualified = f"`{self.database}`.`{name}`"
             self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-            self.spark.catalog.createTable(f"{self.database}.{name}", path=path, source="parquet")
-        return self.spark.read.parquet(path)
+            self.spark.catalog.createTable(f"{self.database}.{name}", path=path, source="parquet", schema=df.schema)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def write_many(self, tables: dict[str, DataFrame], parallelism: int = 4) -> dict[str, DataFrame]:
+        """Writes independent tables as concurrent Spark jobs; returns them read back."""
+        return run_concurrently({name: (lambda n=name, d=df: self.write(n, d)) for name, df in tables.items()},
+                                parallelism)
+
+
+def run_concurrently(tasks: dict, parallelism: int = 4) -> dict:
+    """Runs independent Spark actions from a few threads so their jobs overlap.
+
+    Each task is a no-argument callable; results come back by name.
+    """
+    if parallelism <= 1 or len(tasks) <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
@@ -60,19 +78,19 @@ def export_delimited(
     folder, so the newest folder is the current export. Returns the folders.
     """
     run = run_id or settings.new_run_id()
-    folders = {}
-    for name, df in tables.items():
-        folder = os.path.join(output_dir.rstrip("/"), f"export={run}", name)
-        text_cols = [
-            F.col(f.name).cast("string").alias(f.name) for f in df.schema.fields
-        ]
+    folders = {name: os.path.join(output_dir.rstrip("/"), f"export={run}", name) for name in tables}
+
+    def write(name: str) -> str:
+        df = tables[name]
+        text_cols = [F.col(f.name).cast("string").alias(f.name) for f in df.schema.fields]
         (
             df.select(text_cols)
             .write.mode("errorifexists")
             .option("header", True)
             .option("nullValue", "")
             .option("emptyValue", '""')
-            .csv(folder)
+            .csv(folders[name])
         )
-        folders[name] = folder
-    return folders
+        return folders[name]
+
+    return run_concurrently({name: (lambda n=name: write(n)) for name in tables})
