@@ -68,8 +68,11 @@ def winner_order() -> list:
 def with_row_ids(raw: DataFrame) -> DataFrame:
     """Tags each raw row with an identity fixed by its position in the input files.
 
-    Must be applied straight on the scan, whose splits are deterministic, so a
-    recomputed partition gets the same identities.
+    Must be applied straight on a file scan, whose splits and row order are
+    deterministic, so every branch of a plan and every recomputed partition
+    sees the same identities. After a shuffle the order of rows within a
+    partition depends on fetch order; write such data out and read it back
+    before tagging it.
     """
     return raw.select(*RAW_COLUMNS, F.monotonically_increasing_id().alias(ROW_ID))
 
