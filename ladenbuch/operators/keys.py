@@ -25,7 +25,9 @@ def dense_index(
     """Adds ``name`` numbering the rows ``start``.. in ``order``, which must be total."""
     spark = df.sparkSession
     settings.checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    # As many range partitions as the input has splits, and at least the
+    # configured shuffle parallelism, so each numbered partition stays small.
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), df.rdd.getNumPartitions())
     # Range partitioning samples its input in one job and shuffles it in the
     # next; keeping the input for both avoids computing it twice.
     source = df.persist()

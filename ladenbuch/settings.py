@@ -64,8 +64,17 @@ def pseudonym_salt(spark: SparkSession) -> str:
 
 
 def salt_buckets(spark: SparkSession) -> int:
-    """Number of buckets a hot join key (the NULL member) is spread over."""
-    return int(spark.conf.get(SALT_BUCKETS_CONF, "32") or 32)
+    """Number of buckets a hot join key (the NULL member) is spread over.
+
+    ``spark.ladenbuch.saltBuckets`` if set, otherwise the shuffle parallelism
+    (at least 32): rows without a key can be a large share of the fact, and
+    spreading them over every reducer costs only that many copies of one
+    dimension row.
+    """
+    configured = spark.conf.get(SALT_BUCKETS_CONF, None)
+    if configured:
+        return int(configured)
+    return max(32, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
