@@ -51,7 +51,9 @@ class DailySilverLog:
 
     def apply(self, raw: DataFrame, max_days: int | None = None) -> list:
         """Applies pending ingest days in day order (all, or the first ``max_days``); returns them."""
-        days = raw.select(utc_day(F.col("Ingested_At")).alias("Ingest_Day"), *cleaning.RAW_COLUMNS, cleaning.ROW_ID)
+        # The free-text notes never reach silver, so the log does not keep them.
+        kept = [c for c in cleaning.SILVER_INPUT_COLUMNS if c != "Sale_Date"]
+        days = raw.select(utc_day(F.col("Ingested_At")).alias("Ingest_Day"), *kept, cleaning.ROW_ID)
         done = self.applied_days()
         pending = days.select("Ingest_Day").distinct()
         if done is not None:
