@@ -16,16 +16,16 @@ from ladenbuch.functions.money import MONEY_SUM_TYPE
 
 
 def round_half_away(num: Column, den: Column, places: int) -> Column:
-    """``round(num / den, places)`` with halves away from zero, exact for decimal inputs.
+    """``round(num / den, places)`` with halves away from zero, exact for integer and decimal inputs.
 
-    Integer division of exact decimals avoids the scale cut of decimal division.
-    NULL when ``den`` is 0 or NULL.
+    Uses exact integral division, floor((2|num| 10^places + |den|) / (2|den|)),
+    so no intermediate scale is cut. NULL when ``den`` is 0 or NULL.
     """
     scale = 10**places
-    a = F.abs(num).cast("decimal(38,6)")
-    b = F.abs(den).cast("decimal(38,6)")
-    q = (a * F.lit(2 * scale) + b) / (b * F.lit(2))
-    rounded = F.floor(q).cast("double") / F.lit(float(scale))
+    a = F.abs(num)
+    b = F.abs(den)
+    q = F.call_function("div", a * F.lit(2 * scale) + b, b * F.lit(2))
+    rounded = q.cast("double") / F.lit(float(scale))
     sign = F.signum(num.cast("double")) * F.signum(den.cast("double"))
     return F.when(den.isNotNull() & (den != 0) & num.isNotNull(), F.when(sign < 0, -rounded).otherwise(rounded))
 
