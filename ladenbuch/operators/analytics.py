@@ -22,8 +22,8 @@ def daily_units(fact: DataFrame) -> DataFrame:
     )
 
 
-def inventory_resilience(fact: DataFrame) -> DataFrame:
-    """Daily units with trailing 7- and 30-row means and the out-of-stock risk flag.
+def moving_averages(daily: DataFrame) -> DataFrame:
+    """Trailing means of daily units over 7 and 30 rows per product, partial frames allowed.
 
     Windows count rows (days with sales), not calendar days. A product has at
     most one row per calendar day, so each window partition is bounded.
@@ -31,10 +31,15 @@ def inventory_resilience(fact: DataFrame) -> DataFrame:
     by_product = Window.partitionBy("Product_Key").orderBy("Date_Key")
     short = by_product.rowsBetween(-(settings.SHORT_WINDOW_ROWS - 1), 0)
     long = by_product.rowsBetween(-(settings.LONG_WINDOW_ROWS - 1), 0)
+    return daily.withColumn("MA_7d", F.avg("Units_Sold").over(short)).withColumn(
+        "MA_30d", F.avg("Units_Sold").over(long)
+    )
+
+
+def inventory_resilience(fact: DataFrame) -> DataFrame:
+    """Daily units with trailing 7- and 30-row means and the out-of-stock risk flag."""
     return (
-        daily_units(fact)
-        .withColumn("MA_7d", F.avg("Units_Sold").over(short))
-        .withColumn("MA_30d", F.avg("Units_Sold").over(long))
+        moving_averages(daily_units(fact))
         .withColumn("OOS_Risk", F.col("MA_7d") > F.col("MA_30d") * F.lit(settings.OOS_SPIKE_RATIO))
         .select("Product_Key", "Date_Key", "Units_Sold", "MA_7d", "MA_30d", "OOS_Risk")
     )

@@ -21,7 +21,7 @@ label every raw row with the stage that removed it.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladenbuch import settings
@@ -83,47 +83,90 @@ def latest_per_transaction(raw: DataFrame, within: list[str] | None = None) -> D
     return raw.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def dedup_full_rows(raw: DataFrame) -> DataFrame:
+    """Stage 1 alone: one row per set of rows equal in every column (NULL equals NULL).
+
+    The earliest-read copy is kept. A grouping over all columns, so a large
+    group of copies is reduced within each input partition before the shuffle.
+    """
+    return raw.groupBy(*RAW_COLUMNS).agg(F.min(ROW_ID).alias(ROW_ID))
+
+
+def parse_dates(rows: DataFrame) -> DataFrame:
+    """Stage 3: ``Sale_Date`` parsed strictly from the raw date text, NULL when invalid."""
+    return rows.withColumn("Sale_Date", parse_sale_date(F.col("Date")))
+
+
+def drop_invalid_dates(rows: DataFrame) -> DataFrame:
+    """Stage 3: keeps only rows with a valid sale day."""
+    return rows.where(F.col("Sale_Date").isNotNull())
+
+
 def dedup_valid(raw: DataFrame) -> DataFrame:
     """Stages 1-3: one row per surviving transaction, raw columns plus ``Sale_Date``.
 
     ``raw`` carries row identities (see :func:`with_row_ids`), which stay on.
     """
-    latest = latest_per_transaction(raw)
-    return latest.withColumn("Sale_Date", parse_sale_date(F.col("Date"))).where(
-        F.col("Sale_Date").isNotNull()
-    )
+    return drop_invalid_dates(parse_dates(latest_per_transaction(raw)))
 
 
-def pricing_columns(rows: DataFrame) -> DataFrame:
-    """Postal code, discount, numeric price and quantity, net, VAT, gross and revenue."""
-    postal = truncate_toward_zero(F.coalesce(number_or_null(F.col("Postal_Code")), F.when(
-        F.col("Postal_Code").isNull(), F.lit(0.0))))
-    rate_map = F.create_map(*[x for k, v in settings.DISCOUNT_RATES.items() for x in (F.lit(k), F.lit(v))])
-    rate = F.coalesce(F.try_element_at(rate_map, F.col("Discount_Code")), F.lit(0.0))
-    price = number_or_null(F.col("Unit_Price_EUR"))
-    qty = number_or_null(F.col("Quantity"))
-    out = rows.withColumns(
-        {
-            "Postal_Code_Clean": F.when(
-                postal.between(1000, 99999), F.lpad(postal.cast("int").cast("string"), 5, "0")
-            ).otherwise(F.lit("INVALID")),
-            "Discount_Rate": rate.cast("double"),
-            "Unit_Price_EUR": price,
-            "Quantity": qty,
-            "Tax_Rate_MwSt": F.lit(settings.VAT_RATE),
-        }
+def postal_code_clean(postal: Column) -> Column:
+    """Five-digit postal code from a number printed as text; anything else is ``INVALID``.
+
+    The number is truncated toward zero (a missing code counts as 0); values from
+    1000 to 99999 are zero-padded to five digits, all others and junk are invalid.
+    """
+    value = truncate_toward_zero(F.coalesce(number_or_null(postal), F.when(postal.isNull(), F.lit(0.0))))
+    return F.when(value.between(1000, 99999), F.lpad(value.cast("int").cast("string"), 5, "0")).otherwise(
+        F.lit("INVALID")
     )
+
+
+def discount_rate(code: Column) -> Column:
+    """Rate of an exactly matching, case-sensitive discount code; 0 for anything else."""
+    rates = F.create_map(*[x for k, v in settings.DISCOUNT_RATES.items() for x in (F.lit(k), F.lit(v))])
+    return F.coalesce(F.try_element_at(rates, code), F.lit(0.0)).cast("double")
+
+
+def numeric_coerce(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Price and quantity text as doubles; junk becomes NULL and the row stays."""
+    return rows.withColumns({c: number_or_null(F.col(c)) for c in columns})
+
+
+def vat_pricing(rows: DataFrame) -> DataFrame:
+    """Net price, net total, VAT and gross in cents, in the order the business rules fix.
+
+    Net price = price x (1 - discount), unrounded; net = r2(net price x quantity);
+    VAT = r2(net x 0.19); gross = r2(net + VAT). A missing operand gives NULL.
+    """
+    out = rows.withColumn("Tax_Rate_MwSt", F.lit(settings.VAT_RATE))
     out = out.withColumn("Net_Price_EUR", F.col("Unit_Price_EUR") * (F.lit(1.0) - F.col("Discount_Rate")))
     out = out.withColumn("Net_Total_Calc", r2(F.col("Net_Price_EUR") * F.col("Quantity")))
     out = out.withColumn("VAT_Amount", r2(F.col("Net_Total_Calc") * F.lit(settings.VAT_RATE)))
-    out = out.withColumn("Gross_Total_Calc", r2(F.col("Net_Total_Calc") + F.col("VAT_Amount")))
-    return out.withColumns(
+    return out.withColumn("Gross_Total_Calc", r2(F.col("Net_Total_Calc") + F.col("VAT_Amount")))
+
+
+def currency_normalise(rows: DataFrame) -> DataFrame:
+    """All sales are in euro: revenue is the gross total (VAT and returned sales included)."""
+    return rows.withColumns(
         {
-            "Revenue_EUR": F.col("Gross_Total_Calc"),
             "Currency_Normalised": F.lit("EUR"),
             "FX_Rate_Applied": F.lit(1.0),
+            "Revenue_EUR": F.col("Gross_Total_Calc"),
+        }
+    )
+
+
+def pricing_columns(rows: DataFrame) -> DataFrame:
+    """Postal code, discount, numeric price and quantity, net, VAT, gross and revenue."""
+    out = rows.withColumns(
+        {
+            "Postal_Code_Clean": postal_code_clean(F.col("Postal_Code")),
+            "Discount_Rate": discount_rate(F.col("Discount_Code")),
         }
     )
+    out = numeric_coerce(out, ["Unit_Price_EUR", "Quantity"])
+    return currency_normalise(vat_pricing(out))
 
 
 def column_modes(rows: DataFrame, columns: list[str]) -> dict[str, str | None]:
@@ -135,6 +178,27 @@ def column_modes(rows: DataFrame, columns: list[str]) -> dict[str, str | None]:
     return {c: (row[c] if row is not None else None) for c in columns}
 
 
+def impute_mode(rows: DataFrame, modes: dict[str, str | None]) -> DataFrame:
+    """Fills NULLs of each column with its mode; no trimming or case folding."""
+    return rows.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast("string")) for c, v in modes.items()})
+
+
+def return_status_default(status: Column) -> Column:
+    """Return status as an integer truncated toward zero; missing or junk is 0."""
+    return F.coalesce(truncate_toward_zero(number_or_null(status)).try_cast("int"), F.lit(0))
+
+
+def wholesale_flag(flag: Column) -> Column:
+    """True only for ``true`` after stripping white space and lower-casing; ``1``, ``yes`` and NULL are false."""
+    return F.coalesce(F.lower(strip_space(flag)) == F.lit("true"), F.lit(False))
+
+
+def state_standardise(state: Column) -> Column:
+    """Abbreviated state names written out; other values and NULL pass unchanged."""
+    names = F.create_map(*[x for k, v in settings.STATE_NAMES.items() for x in (F.lit(k), F.lit(v))])
+    return F.coalesce(F.try_element_at(names, state), state)
+
+
 def manager_codes(rows: DataFrame) -> DataFrame:
     """Zero-based position of each distinct non-NULL manager name in code-point order.
 
@@ -146,6 +210,12 @@ def manager_codes(rows: DataFrame) -> DataFrame:
     return names.withColumn("Regional_Manager_ID", position.cast("int"))
 
 
+def category_codes(rows: DataFrame, managers: DataFrame) -> DataFrame:
+    """Adds ``Regional_Manager_ID``: the manager's code, -1 for a missing name."""
+    out = rows.join(managers, "Regional_Manager", "left")
+    return out.withColumn("Regional_Manager_ID", F.coalesce(F.col("Regional_Manager_ID"), F.lit(-1)))
+
+
 def standardise_columns(
     rows: DataFrame, salt: str, modes: dict[str, str | None] | None = None, managers: DataFrame | None = None
 ) -> DataFrame:
@@ -155,22 +225,18 @@ def standardise_columns(
     """
     modes = modes if modes is not None else column_modes(rows, IMPUTED_COLUMNS)
     managers = managers if managers is not None else manager_codes(rows)
-    state_map = F.create_map(*[x for k, v in settings.STATE_NAMES.items() for x in (F.lit(k), F.lit(v))])
-    returned = truncate_toward_zero(number_or_null(F.col("Return_Status"))).try_cast("int")
-    out = rows.withColumns(
+    out = impute_mode(rows, modes).withColumns(
         {
-            **{c: F.coalesce(F.col(c), F.lit(modes.get(c)).cast("string")) for c in IMPUTED_COLUMNS},
-            "Return_Status": F.coalesce(returned, F.lit(0)),
-            "Is_Wholesale": F.coalesce(F.lower(strip_space(F.col("Is_Wholesale"))) == F.lit("true"), F.lit(False)),
-            "State_Full": F.coalesce(F.try_element_at(state_map, F.col("State")), F.col("State")),
+            "Return_Status": return_status_default(F.col("Return_Status")),
+            "Is_Wholesale": wholesale_flag(F.col("Is_Wholesale")),
+            "State_Full": state_standardise(F.col("State")),
             "Customer_Hash": customer_hash(F.col("Customer_Ref"), salt),
             "Internal_Note_GDPR": F.lit(settings.REDACTED_NOTE),
             "Customer_Feedback": integer_or_null(F.col("Customer_Feedback")),
             "Processing_Time_Days": integer_or_null(F.col("Processing_Time_Days")),
         }
     )
-    out = out.join(managers, "Regional_Manager", "left")
-    return out.withColumn("Regional_Manager_ID", F.coalesce(F.col("Regional_Manager_ID"), F.lit(-1)))
+    return category_codes(out, managers)
 
 
 def silver_from_valid(valid: DataFrame, salt: str) -> DataFrame:
@@ -203,7 +269,7 @@ def classify_raw(raw: DataFrame) -> DataFrame:
     group of copies holding a large share of the rows is reduced before the
     shuffle. The labels are joined back on the row identity, a unique key.
     """
-    keepers = raw.groupBy(*RAW_COLUMNS).agg(F.min(ROW_ID).alias(ROW_ID)).select(ROW_ID)
+    keepers = dedup_full_rows(raw).select(ROW_ID)
     winners = latest_per_transaction(raw.select("Transaction_ID", "Date", "Ingested_At", ROW_ID)).select(
         ROW_ID, parse_sale_date(F.col("Date")).isNotNull().alias("_valid")
     )
