@@ -302,22 +302,30 @@ AUDIT_METRICS = [
 
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:
-    """One row per metric accounting for every raw row; counts are exact."""
-    classified = classify_raw(raw)
-    priced = pricing_columns(classified)
-    clean = F.col("Reject_Reason").isNull()
+    """One row per metric accounting for every raw row; counts are exact.
+
+    Only counts are needed, so no raw row is joined back to a label: the
+    distinct rows, the transaction groups and the surviving rows are counted
+    by three aggregations, combined as scalar subqueries in one plan.
+    """
+    distinct_rows = dedup_full_rows(raw).agg(F.count(F.lit(1))).scalar()
+    groups = raw.select("Transaction_ID").distinct().agg(F.count(F.lit(1))).scalar()
     valid_codes = list(settings.DISCOUNT_RATES)
-    counts = priced.agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(F.col("Reject_Reason") == REJECT_DUPLICATE).alias("full_duplicates_removed"),
-        F.count_if(F.col("Reject_Reason") == REJECT_SUPERSEDED).alias("id_duplicates_removed"),
-        F.count_if(F.col("Reject_Reason") == REJECT_INVALID_DATE).alias("invalid_dates_removed"),
-        F.count_if(clean).alias("clean_rows"),
-        F.count_if(clean & (F.col("Postal_Code_Clean") == "INVALID")).alias("invalid_postal_codes"),
-        F.count_if(
-            clean & F.col("Discount_Code").isNotNull() & ~F.col("Discount_Code").isin(valid_codes)
-        ).alias("invalid_discount_codes"),
-        F.count_if(clean & F.col("Revenue_EUR").isNull()).alias("null_revenue_rows"),
+    clean = pricing_columns(dedup_valid(raw)).agg(
+        F.count(F.lit(1)).alias("clean_rows"),
+        F.count_if(F.col("Postal_Code_Clean") == "INVALID").alias("invalid_postal_codes"),
+        F.count_if(F.col("Discount_Code").isNotNull() & ~F.col("Discount_Code").isin(valid_codes)).alias(
+            "invalid_discount_codes"
+        ),
+        F.count_if(F.col("Revenue_EUR").isNull()).alias("null_revenue_rows"),
+    )
+    counts = raw.agg(F.count(F.lit(1)).alias("raw_rows")).select(
+        "raw_rows",
+        (F.col("raw_rows") - distinct_rows).alias("full_duplicates_removed"),
+        (distinct_rows - groups).alias("id_duplicates_removed"),
+        (groups - clean.select("clean_rows").scalar()).alias("invalid_dates_removed"),
+        *[clean.select(c).scalar().alias(c) for c in
+          ["clean_rows", "invalid_postal_codes", "invalid_discount_codes", "null_revenue_rows"]],
     )
     counts = counts.withColumn(
         "retention_pct",

@@ -83,3 +83,16 @@ def test_audit_and_quarantine_account_for_every_row(spark):
     distinct_ids = raw.select("Transaction_ID").distinct().count()
     assert audit["full_duplicates_removed"] == raw.count() - distinct_rows
     assert audit["id_duplicates_removed"] == distinct_rows - distinct_ids
+
+
+def test_mode_ties_go_to_the_smallest_value(spark):
+    raw = sales(spark, [
+        {"Transaction_ID": "A", "Date": "2024-05-01", "Payment_Method": "PayPal", "Lead_Source": "SEO"},
+        {"Transaction_ID": "B", "Date": "2024-05-01", "Payment_Method": "Klarna", "Lead_Source": "Ads"},
+        {"Transaction_ID": "C", "Date": "2024-05-01", "Payment_Method": None, "Lead_Source": None},
+        {"Transaction_ID": "D", "Date": "2024-05-01", "Payment_Method": "klarna", "Lead_Source": "ads"},
+    ])
+    got = {r["Transaction_ID"]: r for r in cleaning.silver_sales(raw, "salt").collect()}
+    # Upper-case letters come before lower-case ones in code-point order.
+    assert got["C"]["Payment_Method"] == "Klarna" and got["C"]["Lead_Source"] == "Ads"
+    assert got["C"]["Channel"] is None  # no value to impute from
