@@ -41,3 +41,27 @@ def test_exact_quantile_interpolates(spark):
     assert abs(quantile_value(df, "v", 0.9) - 7.9) < 1e-9
     assert quantile_value(df, "v", 0.5) == 2.5
     assert quantile_value(df.where("v is null"), "v", 0.5) is None
+
+
+def test_quantile_paths_agree_with_sorted_values(spark, monkeypatch):
+    import ladenbuch.operators.stats as stats
+
+    rng = random.Random(11)
+    # Many ties (a third of the values are 0) and a long tail.
+    values = [0.0] * 700 + [round(rng.expovariate(0.01), 2) for _ in range(1400)]
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(5)
+    ordered = sorted(values)
+
+    def expected(q):
+        h = q * (len(ordered) - 1)
+        lo = int(h)
+        hi = min(lo + 1, len(ordered) - 1)
+        return ordered[lo] + (h - lo) * (ordered[hi] - ordered[lo])
+
+    for limit in (10_000_000, 10):  # Spark's exact percentile, then the sketch bracket
+        monkeypatch.setattr(stats, "EXACT_BUFFER_LIMIT", limit)
+        for q in (0.1, 0.3, 0.5, 0.9):
+            assert abs(stats.quantile_value(df, "v", q) - expected(q)) < 1e-9
+    # A very coarse sketch: the bracket is wide or misses, and the result stays exact either way.
+    monkeypatch.setattr(stats, "SKETCH_ACCURACY", 10)
+    assert abs(stats.quantile_value(df, "v", 0.5) - expected(0.5)) < 1e-9
