@@ -51,9 +51,7 @@ def gold_refresh(spark: SparkSession, data_dir: str, database: str = "ladenbuch_
     versions and re-points the catalog tables of ``database`` to them, so a
     rerun replaces what the names resolve to. Returns rows read back per table.
     """
-    sources = read_sources(spark, data_dir)
-    for df in sources.values():
-        df.schema  # every source must resolve with its declared columns
+    read_sources(spark, data_dir)  # every source must resolve with its declared columns
     store = TableStore(spark, database=database)
     gold = build_gold(spark, data_dir, store)
     remember_gold_layer(spark, data_dir, gold)

@@ -66,5 +66,8 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """All nine sources by name."""
-    return {name: read_source(spark, data_dir, name) for name in SOURCE_SCHEMAS}
+    """All nine sources by name; their files are listed and checked concurrently."""
+    from ladenbuch.sources.sinks import run_concurrently
+
+    tasks = {name: (lambda n=name: read_source(spark, data_dir, n)) for name in SOURCE_SCHEMAS}
+    return run_concurrently(tasks, parallelism=8)
