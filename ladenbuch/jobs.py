@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ladenbuch import settings
 from ladenbuch.operators import analytics, cleaning, quality, reference, reports, views
 from ladenbuch.plans.gold import gold_layer, raw_sales
-from ladenbuch.sources import read_source
+from ladenbuch.sources import read_source, read_sources
 from ladenbuch.sources.schemas import SOURCE_SCHEMAS
 
 # ---------------------------------------------------------------- sources and cleaning
@@ -22,8 +22,9 @@ from ladenbuch.sources.schemas import SOURCE_SCHEMAS
 def source_extract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and declared columns of each of the nine sources."""
     frames = []
+    sources = read_sources(spark, data_dir)
     for name, schema in SOURCE_SCHEMAS.items():
-        df = read_source(spark, data_dir, name)
+        df = sources[name]
         frames.append(
             df.agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("source"), "row_count", F.lit(len(schema.fields)).alias("column_count")

@@ -20,7 +20,6 @@ label every raw row with the stage that removed it.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -247,13 +246,13 @@ def silver_from_valid(valid: DataFrame, salt: str) -> DataFrame:
 
 
 def silver_sales(raw: DataFrame, salt: str) -> DataFrame:
-    """The silver table from raw sales (with row identities).
+    """The silver table from raw sales (with row identities), as a lazy plan.
 
     The surviving rows feed three aggregates (modes, manager codes, the final
-    projection), so they are persisted once for the duration of the build.
+    projection); a build that writes silver persists them for its duration
+    (see ``ladenbuch.plans.gold.build_silver``).
     """
-    valid = dedup_valid(raw).select(*SILVER_INPUT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    return silver_from_valid(valid, salt)
+    return silver_from_valid(dedup_valid(raw).select(*SILVER_INPUT_COLUMNS), salt)
 
 
 REJECT_DUPLICATE = "duplicate_row"

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the batch jobs return.
+"""DuckDB statements of what the batch jobs return.
 
 ``gold_chain.sql`` derives silver, the dimensions and the fact from the raw
 tables as a chain of common table expressions; each other file is the final

@@ -14,7 +14,7 @@ from .conftest import data_dir
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_job_matches_reference_sql(spark, name):
+def test_job_matches_duckdb_statement(spark, name):
     folder = data_dir("sf0.01")
     con = duck(folder)
     statement = sql.statement(name)
