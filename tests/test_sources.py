@@ -39,3 +39,27 @@ def test_profile_and_export_round_trip(spark):
     exported = {r["table_name"]: r["row_count"] for r in jobs.export_gold_layer(spark, folder).collect()}
     g = jobs.gold_layer(spark, folder)
     assert exported["fact_sales"] == g.fact.count() and len(exported) == 11
+
+
+def test_refresh_rerun_repoints_catalog_tables(spark):
+    folder = data_dir("sf0.001")
+    first = {r["table_name"]: r["row_count"] for r in jobs.gold_refresh(spark, folder).collect()}
+    location_before = spark.sql("DESCRIBE TABLE EXTENDED ladenbuch_gold.fact_sales").where(
+        "col_name = 'Location'").first()["data_type"]
+    second = {r["table_name"]: r["row_count"] for r in jobs.gold_refresh(spark, folder).collect()}
+    location_after = spark.sql("DESCRIBE TABLE EXTENDED ladenbuch_gold.fact_sales").where(
+        "col_name = 'Location'").first()["data_type"]
+    assert first == second and len(first) == 11
+    assert location_before != location_after
+    assert spark.table("ladenbuch_gold.fact_sales").count() == second["fact_sales"]
+    assert spark.table("ladenbuch_gold.analytics_marketing").count() == second["analytics_marketing"]
+
+
+def test_export_reads_back_as_the_same_text(spark):
+    folder = data_dir("sf0.001")
+    jobs.export_gold_layer(spark, folder).collect()
+    exported = spark.table("ladenbuch_export.dim_stores")
+    source = jobs.dim_stores(spark, folder)
+    as_text = source.select([source[c].cast("string").alias(c) for c in source.columns])
+    assert exported.columns == source.columns
+    assert exported.exceptAll(as_text).count() == 0 and as_text.exceptAll(exported).count() == 0
