@@ -72,5 +72,8 @@ def test_stream_alerts_and_daily_revenue_match_silver(spark, scratch_dir):
     daily = streams.stream_daily_channel_revenue(spark, source, os.path.join(scratch_dir, "daily"))
     totals = daily.agg(F.sum("On_Time_Orders") + F.sum("Late_Orders")).first()[0]
     assert totals == silver.count()
-    late_rows = spark.read.parquet(os.path.join(scratch_dir, "daily", "late_arrivals"))
+    late_rows = streams.read_late_arrivals(spark, os.path.join(scratch_dir, "daily"))
     assert late_rows.count() >= daily.agg(F.sum("Late_Orders")).first()[0]
+    changes = streams.read_alert_changes(spark, os.path.join(scratch_dir, "alerts"))
+    raised = changes.where("Is_Alert").select("Transaction_ID").distinct()
+    assert expected.exceptAll(raised).count() == 0  # every final alert was raised on the way
