@@ -104,7 +104,9 @@ def return_model() -> Pipeline:
         inputCols=[f"{c}_oh" for c in RETURN_CATEGORICAL] + [f"{c}_im" for c in RETURN_NUMERIC],
         outputCol="features", handleInvalid="keep",
     )
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001,
+    # A firm ridge penalty: the signal is a few strong effects (low ratings, channel),
+    # and small training sets otherwise overfit the one-hot levels.
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.1,
                                standardization=True)
     return Pipeline(stages=[*indexers, encoder, imputer, assembler, model])
 
