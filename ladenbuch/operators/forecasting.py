@@ -167,7 +167,12 @@ def clv_forecast(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
         fact.join(dates, "Date_Key").where(F.col("Date") > F.lit(cutoff))
         .groupBy("Customer_Key").agg(exact_sum(F.col("Revenue_EUR")).alias("label"))
     )
-    train = customer_history(fact, dim_date, cutoff).join(future, "Customer_Key", "left").fillna(0.0, ["label"])
+    # Revenue is heavy-tailed (a few key accounts buy in bulk): the model learns
+    # log(1 + revenue), whose back-transform tracks typical customers, not the tail.
+    train = (
+        customer_history(fact, dim_date, cutoff).join(future, "Customer_Key", "left").fillna(0.0, ["label"])
+        .withColumn("label", F.log1p(F.greatest(F.col("label"), F.lit(0.0))))
+    )
     imputer = Imputer(inputCols=CLV_FEATURES, outputCols=[f"{c}_im" for c in CLV_FEATURES], strategy="median")
     assembler = VectorAssembler(inputCols=[f"{c}_im" for c in CLV_FEATURES], outputCol="features")
     model = Pipeline(stages=[imputer, assembler, GBTRegressor(labelCol="label", maxIter=30, maxDepth=4, seed=7)]).fit(
@@ -175,7 +180,7 @@ def clv_forecast(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     )
     current = customer_history(fact, dim_date, last_day)
     scored = model.transform(current)
-    predicted = F.greatest(F.col("prediction"), F.lit(0.0))
+    predicted = F.greatest(F.expm1(F.col("prediction")), F.lit(0.0))
     return scored.select(
         "Customer_Key",
         F.col("Revenue").alias("Historic_Revenue_EUR"),

@@ -45,3 +45,24 @@ def test_demand_forecast_beats_recent_mean_in_backtest(spark):
     err = scored.agg(F.avg(F.abs(F.col("Forecast_Units") - F.col("Units"))),
                      F.avg(F.abs(F.col("Mean") - F.col("Units")))).first()
     assert err[0] <= err[1]
+
+
+def test_clv_forecast_beats_run_rate_on_held_out_half_year(spark):
+    g = jobs.gold_layer(spark, data_dir("sf0.01"))
+    last = g.dim_date.agg(F.max("Date")).first()[0]
+    cut = last - dt.timedelta(days=180)
+    keep = g.dim_date.where(F.col("Date") <= F.lit(cut))
+    history = g.fact.join(keep.select("Date_Key"), "Date_Key", "left_semi")
+    predicted = forecasting.clv_forecast(history, keep)
+    assert predicted.where("Predicted_180d_Revenue_EUR < 0").count() == 0
+    actual = g.fact.join(g.dim_date.select("Date_Key", "Date"), "Date_Key").where(F.col("Date") > F.lit(cut)).groupBy(
+        "Customer_Key").agg(F.sum("Revenue_EUR").alias("actual"))
+    run_rate = forecasting.customer_history(history, keep, cut).select(
+        "Customer_Key", (F.col("Revenue") / F.greatest(F.col("Tenure_Days"), F.lit(1.0)) * 180).alias("run_rate"))
+    scored = predicted.join(actual, "Customer_Key", "left").fillna(0.0, ["actual"]).join(run_rate, "Customer_Key")
+    err = scored.agg(
+        F.avg(F.abs(F.col("Predicted_180d_Revenue_EUR") - F.col("actual"))),
+        F.avg(F.abs(F.col("run_rate") - F.col("actual"))),
+        F.avg(F.abs(F.col("actual"))),
+    ).first()
+    assert err[0] < err[1] and err[0] < err[2]
