@@ -590,3 +590,26 @@ def clv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
     g = gold_layer(spark, data_dir)
     return forecasting.clv_forecast(g.fact, g.dim_date)
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def revenue_per_store_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, orders and revenue per square metre per store, with the store master's attributes."""
+    g = gold_layer(spark, data_dir)
+    return reports.revenue_per_store_area(g.fact, g.dim_stores, read_source(spark, data_dir, "store_metadata"))
+
+
+def campaign_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly spend in euro, impressions, clicks, click-through rate and cost per click per campaign."""
+    return reference.campaign_efficiency(
+        read_source(spark, data_dir, "marketing_spend"),
+        reference.fx_daily_rates(read_source(spark, data_dir, "exchange_rates")),
+    )
+
+
+def shipment_cost_per_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier cost per sales channel, each shipment's cost shared by its sales."""
+    g = gold_layer(spark, data_dir)
+    return reports.shipment_cost_per_sale(g.fact, g.dim_logistics, read_source(spark, data_dir, "logistics_transport"))

@@ -153,3 +153,30 @@ def shipment_latest_status(events: DataFrame) -> DataFrame:
         "Carrier",
     )
 
+
+
+def campaign_efficiency(spend: DataFrame, fx_daily: DataFrame) -> DataFrame:
+    """Monthly spend in euro, impressions, clicks, click-through rate and cost per click per campaign.
+
+    Amounts convert with the rate in force on the spend day; rows without a rate
+    are left out of the spend and counted.
+    """
+    rated = spend.join(
+        fx_daily.select(F.col("Day").alias("Spend_Date"), "Currency", "Rate_To_EUR"), ["Spend_Date", "Currency"], "left"
+    )
+    rate = F.when(F.col("Currency") == "EUR", F.lit(1.0)).otherwise(F.col("Rate_To_EUR"))
+    converted = rated.withColumn("_eur", F.col("Spend_Amount") * rate)
+    out = converted.groupBy(F.trunc("Spend_Date", "month").alias("Month"), "Campaign_Code", "Lead_Source").agg(
+        F.sum(F.col("_eur").try_cast(CONVERTED_SUM_TYPE)).cast("double").alias("Spend_EUR"),
+        F.sum("Impressions").alias("Impressions"),
+        F.sum("Clicks").alias("Clicks"),
+        F.count_if(F.col("_eur").isNull()).alias("Unconverted_Rows"),
+    )
+    return out.select(
+        "Month", "Campaign_Code", "Lead_Source",
+        F.coalesce(F.col("Spend_EUR"), F.lit(0.0)).alias("Spend_EUR"),
+        "Impressions", "Clicks",
+        F.try_divide(F.col("Clicks") * F.lit(100.0), F.col("Impressions").cast("double")).alias("CTR_Pct"),
+        F.try_divide(F.coalesce(F.col("Spend_EUR"), F.lit(0.0)), F.col("Clicks").cast("double")).alias("CPC_EUR"),
+        "Unconverted_Rows",
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ladenbuch import settings
 from ladenbuch.functions import exact_mean, exact_sum, r2
+from ladenbuch.functions.money import MONEY_SUM_TYPE
 from ladenbuch.operators.reference import latest_catalog
 
 
@@ -131,12 +132,18 @@ def wholesale_mix(fact: DataFrame) -> DataFrame:
 
 
 def processing_time_histogram(fact: DataFrame, dim_logistics: DataFrame) -> DataFrame:
+    """Sales per shipment processing days and delay flag.
+
+    Sales are counted per shipment key before the join, so the join is
+    dimension-sized and a hot key (the missing-shipment member) arrives as one
+    row per input partition.
+    """
     ships = dim_logistics.select("Logistics_Key", "Processing_Time_Days", "Is_Delayed")
+    per_key = fact.groupBy("Logistics_Key").agg(F.count(F.lit(1)).alias("_n"))
     return (
-        fact.select("Logistics_Key")
-        .join(ships, "Logistics_Key")
+        per_key.join(ships, "Logistics_Key")
         .groupBy("Processing_Time_Days", "Is_Delayed")
-        .agg(F.count(F.lit(1)).alias("Sales"))
+        .agg(F.sum("_n").alias("Sales"))
     )
 
 
@@ -147,13 +154,17 @@ def feedback_histogram(fact: DataFrame) -> DataFrame:
 def geo_rollup(fact: DataFrame, dim_stores: DataFrame) -> DataFrame:
     """National, state, city and store totals of the store hierarchy."""
     stores = dim_stores.select("Store_Key", "State_Full", "City", "Store_Code")
+    # Exact per-store partial sums first: the roll-up then works on one row per store.
+    per_store = fact.groupBy("Store_Key").agg(
+        F.sum(F.col("Revenue_EUR").try_cast(MONEY_SUM_TYPE)).alias("_rev"),
+        F.count("Transaction_ID").alias("_orders"),
+    )
     rolled = (
-        fact.select("Store_Key", "Revenue_EUR", "Transaction_ID")
-        .join(stores, "Store_Key")
+        per_store.join(stores, "Store_Key")
         .rollup("State_Full", "City", "Store_Code")
         .agg(
-            exact_sum(F.col("Revenue_EUR")).alias("Revenue_EUR"),
-            F.count("Transaction_ID").alias("Orders"),
+            F.coalesce(F.sum("_rev").cast("double"), F.lit(0.0)).alias("Revenue_EUR"),
+            F.coalesce(F.sum("_orders"), F.lit(0)).alias("Orders"),
             F.grouping_id().alias("_gid"),
         )
     )
@@ -168,15 +179,24 @@ def geo_rollup(fact: DataFrame, dim_stores: DataFrame) -> DataFrame:
 
 def filtered_kpis_cube(fact: DataFrame, dim_customers: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Revenue, orders, mean order and returns for every slice of state, channel, year, wholesale."""
-    joined = fact.join(dim_customers.select("Customer_Key", "State_Full"), "Customer_Key").join(
-        F.broadcast(dim_date.select("Date_Key", "Year")), "Date_Key"
+    # Exact partial measures per customer, year, channel and flag first; the
+    # customer join and the cube then work on far fewer rows, and a hot customer
+    # key arrives pre-aggregated.
+    per_customer = fact.join(F.broadcast(dim_date.select("Date_Key", "Year")), "Date_Key").groupBy(
+        "Customer_Key", "Year", "Channel", "Is_Wholesale"
+    ).agg(
+        F.sum(F.col("Revenue_EUR").try_cast(MONEY_SUM_TYPE)).alias("_rev"),
+        F.count("Revenue_EUR").alias("_rev_n"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum("Return_Status").alias("_ret"),
     )
+    joined = per_customer.join(dim_customers.select("Customer_Key", "State_Full"), "Customer_Key")
     dims = ["State_Full", "Channel", "Year", "Is_Wholesale"]
     cubed = joined.cube(*dims).agg(
-        exact_sum(F.col("Revenue_EUR")).alias("Revenue_EUR"),
-        F.count(F.lit(1)).alias("Orders"),
-        exact_mean(F.col("Revenue_EUR")).alias("Avg_Order_EUR"),
-        F.coalesce(F.sum("Return_Status"), F.lit(0)).cast("long").alias("Returns"),
+        F.coalesce(F.sum("_rev").cast("double"), F.lit(0.0)).alias("Revenue_EUR"),
+        F.sum("_rows").alias("Orders"),
+        F.try_divide(F.sum("_rev").cast("double"), F.sum("_rev_n").cast("double")).alias("Avg_Order_EUR"),
+        F.coalesce(F.sum("_ret"), F.lit(0)).cast("long").alias("Returns"),
         *[F.grouping(d).cast("boolean").alias(f"_all_{d}") for d in dims],
     )
     return cubed.select(
@@ -216,3 +236,62 @@ def executive_kpis(
         "Avg_Feedback",
         uplift_totals.select("Total_Uplift_EUR").scalar().alias("Uplift_Target_EUR"),
     )
+
+
+def revenue_per_store_area(fact: DataFrame, dim_stores: DataFrame, stores: DataFrame) -> DataFrame:
+    """Revenue and orders per store code with the store master's name, city, type and floor area.
+
+    Revenue per square metre is NULL where the area is unknown or zero (the web
+    store has none); store codes missing from the master keep their sales with
+    NULL master attributes.
+    """
+    per_store = (
+        fact.select("Store_Key", "Revenue_EUR", "Transaction_ID")
+        .join(dim_stores.select("Store_Key", "Store_Code"), "Store_Key")
+        .groupBy("Store_Code")
+        .agg(exact_sum(F.col("Revenue_EUR")).alias("Revenue_EUR"), F.count("Transaction_ID").alias("Orders"))
+    )
+    master = stores.select(
+        "Store_Code", "Store_Name", F.col("City").alias("Store_City"), "Store_Type", "Floor_Area_M2"
+    )
+    area = F.col("Floor_Area_M2").cast("double")
+    return per_store.join(master, "Store_Code", "left").select(
+        "Store_Code", "Store_Name", "Store_City", "Store_Type", "Floor_Area_M2", "Revenue_EUR", "Orders",
+        F.when(area > 0, F.col("Revenue_EUR") / area).alias("Revenue_per_m2"),
+    )
+
+
+def shipment_cost_per_sale(fact: DataFrame, dim_logistics: DataFrame, events: DataFrame) -> DataFrame:
+    """Carrier cost per sales channel: each shipment's cost shared equally by its sales.
+
+    A shipment's cost is repeated on its events, so one value per shipment is
+    taken; shipments the carrier feed never reports carry no cost and are
+    counted apart.
+    """
+    cost = events.groupBy(F.col("Shipping_ID").alias("_ship")).agg(F.max("Cost_EUR").alias("_cost"))
+    sales = fact.select("Transaction_ID", "Channel", "Revenue_EUR", "Logistics_Key").join(
+        dim_logistics.select("Logistics_Key", "Shipping_ID"), "Logistics_Key"
+    )
+    # Sales without a shipping ID share no shipment and match no cost; giving each a
+    # key of its own (a NUL-prefixed text no ID can equal) keeps them off one task.
+    own_key = F.concat(F.lit("\u0000"), F.coalesce(F.col("Transaction_ID"), F.lit("")))
+    sales = sales.withColumn("_ship", F.coalesce(F.col("Shipping_ID"), own_key))
+    per_shipment = sales.groupBy("_ship").agg(F.count(F.lit(1)).alias("_lines"))
+    shared = (
+        sales.join(per_shipment, "_ship", "left")
+        .join(cost, "_ship", "left")
+        .withColumn("_share", F.col("_cost") / F.col("_lines"))
+    )
+    out = shared.groupBy("Channel").agg(
+        F.count(F.lit(1)).alias("Sales"),
+        F.count_distinct("Shipping_ID").alias("Shipments"),
+        F.count_if(F.col("_cost").isNull()).alias("Sales_Without_Carrier_Cost"),
+        F.sum(F.col("_share").try_cast("decimal(38,10)")).cast("double").alias("Carrier_Cost_EUR"),
+        exact_sum(F.col("Revenue_EUR")).alias("Revenue_EUR"),
+    )
+    costed = F.col("Sales") - F.col("Sales_Without_Carrier_Cost")
+    return out.select(
+        "Channel", "Sales", "Shipments", "Sales_Without_Carrier_Cost", "Carrier_Cost_EUR",
+        F.try_divide(F.col("Carrier_Cost_EUR"), costed.cast("double")).alias("Cost_per_Sale_EUR"),
+        F.try_divide(F.col("Carrier_Cost_EUR") * F.lit(100.0), F.col("Revenue_EUR")).alias("Cost_Share_of_Revenue_Pct"),
+    )

@@ -47,15 +47,29 @@ def v_monthly_revenue(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 
 def v_state_performance(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    joined = fact.join(dim_customers.select("Customer_Key", "State_Full"), "Customer_Key")
-    rate = round_half_away(F.sum("Return_Status") * F.lit(100), F.count("Return_Status"), 2)
+    """Measures per customer state (NULL its own group).
+
+    Exact partial measures are taken per customer key before the join, so the
+    join is dimension-sized and each customer is one row of its state.
+    """
+    per_customer = fact.groupBy("Customer_Key").agg(
+        F.count("Transaction_ID").alias("_orders"),
+        F.sum(F.col("Revenue_EUR").try_cast(MONEY_SUM_TYPE)).alias("_rev"),
+        F.count("Revenue_EUR").alias("_rev_n"),
+        F.sum("Customer_Feedback").alias("_fb"),
+        F.count("Customer_Feedback").alias("_fb_n"),
+        F.sum("Return_Status").alias("_ret"),
+        F.count("Return_Status").alias("_ret_n"),
+    )
+    joined = per_customer.join(dim_customers.select("Customer_Key", "State_Full"), "Customer_Key")
+    rate = round_half_away(F.sum("_ret") * F.lit(100), F.sum("_ret_n"), 2)
     return joined.groupBy("State_Full").agg(
-        F.count_distinct("Customer_Key").alias("Unique_Customers"),
-        F.count("Transaction_ID").alias("Total_Orders"),
-        exact_sum(F.col("Revenue_EUR"), zero_if_empty=False).alias("Revenue_EUR"),
-        exact_mean(F.col("Revenue_EUR")).alias("Avg_Order_EUR"),
-        F.avg("Customer_Feedback").alias("Avg_Feedback"),
-        F.sum("Return_Status").cast("long").alias("Returns"),
+        F.count(F.lit(1)).alias("Unique_Customers"),
+        F.sum("_orders").alias("Total_Orders"),
+        F.sum("_rev").cast("double").alias("Revenue_EUR"),
+        F.try_divide(F.sum("_rev").cast("double"), F.sum("_rev_n").cast("double")).alias("Avg_Order_EUR"),
+        F.try_divide(F.sum("_fb").cast("double"), F.sum("_fb_n").cast("double")).alias("Avg_Feedback"),
+        F.sum("_ret").cast("long").alias("Returns"),
         rate.alias("Return_Rate_Pct"),
     )
 
