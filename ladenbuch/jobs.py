@@ -207,7 +207,7 @@ def v_clv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def bottleneck_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delayed-shipment alerts and mean processing days per channel, most alerts first."""
     g = gold_layer(spark, data_dir)
-    return views.bottleneck_by_channel(views.v_logistics_alerts(g.fact, g.dim_logistics))
+    return views.bottleneck_from_fact(g.fact, g.dim_logistics)
 
 
 # ---------------------------------------------------------------- report tables

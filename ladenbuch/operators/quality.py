@@ -52,11 +52,15 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     checks = []
     for column, dim in FOREIGN_KEYS:
         keys = tables[dim].select(column)
-        orphans = fact.select(column).where(F.col(column).isNotNull()).join(keys, column, "left_anti")
+        # Rows per key first: the anti-join is dimension-sized and a hot key is one row.
+        per_key = fact.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+        orphans = per_key.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
         checks.append(
-            orphans.agg(F.count(F.lit(1)).alias("orphans")).select(
+            orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("orphans")).select(
                 F.lit(column).alias("column_name"), F.lit(dim).alias("dimension"), "orphans",
-                fact.agg(F.count_if(F.col(column).isNull())).scalar().alias("null_keys"),
+                per_key.where(F.col(column).isNull()).agg(F.coalesce(F.sum("_n"), F.lit(0))).scalar().alias(
+                    "null_keys"
+                ),
             )
         )
     return _union_all(checks)
@@ -166,8 +170,9 @@ def gdpr_pii_scan(tables: dict[str, DataFrame], managers: DataFrame) -> DataFram
     """Findings of personal data per table, text column and kind.
 
     All text values of all tables are stacked into one relation (table, column,
-    value) so the manager-name match is a single join and the pattern counts a
-    single aggregation.
+    value) and reduced to distinct values with their row counts, so patterns
+    run once per distinct value, the manager-name match is a single join of
+    distinct values, and a very common value cannot skew it.
     """
     stacked = []
     for name, df in tables.items():
@@ -176,7 +181,10 @@ def gdpr_pii_scan(tables: dict[str, DataFrame], managers: DataFrame) -> DataFram
             continue
         cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in text_cols]))
         stacked.append(df.select(F.lit(name).alias("table_name"), cells.alias("_c")).select("table_name", "_c.*"))
-    cells = _union_all(stacked).where(F.col("value").isNotNull())
+    cells = (
+        _union_all(stacked).where(F.col("value").isNotNull())
+        .groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("_rows"))
+    )
     names = managers.where(F.col("Regional_Manager").isNotNull()).select(
         F.col("Regional_Manager").alias("value")
     ).distinct().withColumn("_is_manager", F.lit(True))
@@ -184,8 +192,8 @@ def gdpr_pii_scan(tables: dict[str, DataFrame], managers: DataFrame) -> DataFram
     kinds = [F.struct(F.lit(k).alias("kind"), F.col("value").rlike(p).alias("hit")) for k, p in PII_PATTERNS.items()]
     kinds.append(F.struct(F.lit("manager_name").alias("kind"), F.coalesce(F.col("_is_manager"), F.lit(False)).alias("hit")))
     return (
-        marked.select("table_name", "column_name", F.explode(F.array(*kinds)).alias("_k"))
+        marked.select("table_name", "column_name", "_rows", F.explode(F.array(*kinds)).alias("_k"))
         .where(F.col("_k.hit"))
         .groupBy("table_name", "column_name", F.col("_k.kind").alias("kind"))
-        .agg(F.count(F.lit(1)).alias("findings"))
+        .agg(F.sum("_rows").alias("findings"))
     )

@@ -127,6 +127,28 @@ def v_clv_summary(fact: DataFrame) -> DataFrame:
     return out.withColumn("CLV_Segment", F.when(high, F.lit("High-CLV")).otherwise(F.lit("Low-CLV")))
 
 
+def bottleneck_from_fact(fact: DataFrame, dim_logistics: DataFrame) -> DataFrame:
+    """The bottleneck table straight from the fact, without materialising alert rows.
+
+    Sales are counted per shipment key and channel first, so the join with the
+    delayed shipments is dimension-sized; the mean uses the shipment's days
+    weighted by its sales, which equals the mean over alert rows.
+    """
+    delayed = dim_logistics.where(F.col("Is_Delayed")).select("Logistics_Key", "Processing_Time_Days")
+    per_key = fact.groupBy("Logistics_Key", "Channel").agg(F.count(F.lit(1)).alias("_n"))
+    joined = per_key.join(delayed, "Logistics_Key")
+    days = F.col("Processing_Time_Days").cast("long") * F.col("_n")
+    with_days = F.when(F.col("Processing_Time_Days").isNotNull(), F.col("_n"))
+    return (
+        joined.groupBy("Channel")
+        .agg(
+            F.sum("_n").alias("Alert_Count"),
+            F.try_divide(F.sum(days).cast("double"), F.sum(with_days).cast("double")).alias("Avg_Delay"),
+        )
+        .orderBy(F.col("Alert_Count").desc(), F.col("Channel").asc())
+    )
+
+
 def bottleneck_by_channel(alerts: DataFrame) -> DataFrame:
     """Delayed-shipment alerts and mean days per channel, most alerts first."""
     return (

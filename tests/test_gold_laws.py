@@ -44,3 +44,14 @@ def test_sql_views_are_queryable(spark):
     assert "v_monthly_revenue" in names
     by_sql = spark.sql("SELECT sum(Orders) AS n FROM v_monthly_revenue").first()["n"]
     assert by_sql == spark.sql("SELECT count(Transaction_ID) AS n FROM fact_sales").first()["n"]
+
+
+def test_bottleneck_from_fact_equals_grouped_alert_rows(spark):
+    from ladenbuch.operators import views
+
+    g = jobs.gold_layer(spark, data_dir("odd"))
+    direct = views.bottleneck_from_fact(g.fact, g.dim_logistics)
+    grouped = views.bottleneck_by_channel(views.v_logistics_alerts(g.fact, g.dim_logistics))
+    a = {r["Channel"]: (r["Alert_Count"], round(r["Avg_Delay"], 9)) for r in direct.collect()}
+    b = {r["Channel"]: (r["Alert_Count"], round(r["Avg_Delay"], 9)) for r in grouped.collect()}
+    assert a == b
