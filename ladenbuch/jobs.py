@@ -613,3 +613,9 @@ def shipment_cost_per_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carrier cost per sales channel, each shipment's cost shared by its sales."""
     g = gold_layer(spark, data_dir)
     return reports.shipment_cost_per_sale(g.fact, g.dim_logistics, read_source(spark, data_dir, "logistics_transport"))
+
+
+def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each first-purchase month's customers who buy again in each later month."""
+    g = gold_layer(spark, data_dir)
+    return analytics.customer_retention_cohorts(g.fact, g.dim_date)

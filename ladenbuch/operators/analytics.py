@@ -198,3 +198,25 @@ def oos_product_count(inventory: DataFrame) -> DataFrame:
         "Flagged_Share_Pct",
         F.try_divide(F.col("Flagged_Products") * F.lit(100.0), F.col("Total_Products").cast("double")),
     )
+
+
+def customer_retention_cohorts(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Share of each first-purchase month's customers who buy in each month since.
+
+    One row per (cohort month, activity month) with buyers; Months_Since counts
+    calendar months from the cohort month. Customers are reduced to their active
+    months before any join, so the work is customers x active months.
+    """
+    dates = F.broadcast(dim_date.select("Date_Key", F.trunc("Date", "month").alias("Activity_Month")))
+    active = fact.join(dates, "Date_Key").select("Customer_Key", "Activity_Month").distinct()
+    first = active.groupBy("Customer_Key").agg(F.min("Activity_Month").alias("Cohort_Month"))
+    sizes = first.groupBy("Cohort_Month").agg(F.count(F.lit(1)).alias("Cohort_Customers"))
+    counts = active.join(first, "Customer_Key").groupBy("Cohort_Month", "Activity_Month").agg(
+        F.count(F.lit(1)).alias("Active_Customers")
+    )
+    return counts.join(sizes, "Cohort_Month").select(
+        "Cohort_Month", "Activity_Month",
+        F.months_between("Activity_Month", "Cohort_Month").cast("int").alias("Months_Since"),
+        "Cohort_Customers", "Active_Customers",
+        (F.col("Active_Customers") * F.lit(100.0) / F.col("Cohort_Customers")).alias("Retention_Pct"),
+    )
