@@ -619,3 +619,9 @@ def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each first-purchase month's customers who buy again in each later month."""
     g = gold_layer(spark, data_dir)
     return analytics.customer_retention_cohorts(g.fact, g.dim_date)
+
+
+def basket_size_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders (shipments), mean lines and mean basket value per month and channel."""
+    g = gold_layer(spark, data_dir)
+    return reports.basket_size_by_channel(g.fact, g.dim_logistics, g.dim_date)

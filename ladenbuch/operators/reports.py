@@ -295,3 +295,26 @@ def shipment_cost_per_sale(fact: DataFrame, dim_logistics: DataFrame, events: Da
         F.try_divide(F.col("Carrier_Cost_EUR"), costed.cast("double")).alias("Cost_per_Sale_EUR"),
         F.try_divide(F.col("Carrier_Cost_EUR") * F.lit(100.0), F.col("Revenue_EUR")).alias("Cost_Share_of_Revenue_Pct"),
     )
+
+
+def basket_size_by_channel(fact: DataFrame, dim_logistics: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Orders, mean lines and mean basket value per month and channel.
+
+    An order is a shipment: the sales sharing a shipping ID. Each order is dated
+    by its first sale day and takes the channel of its first line (the shipment
+    dimension's). Sales without a shipping ID form no order. Lines and revenue
+    are summed per shipment key first, so the joins are dimension-sized.
+    """
+    per_order = fact.groupBy("Logistics_Key").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum(F.col("Revenue_EUR").try_cast(MONEY_SUM_TYPE)).alias("_rev"),
+        F.min("Date_Key").alias("Date_Key"),
+    )
+    orders = per_order.join(
+        dim_logistics.where(F.col("Shipping_ID").isNotNull()).select("Logistics_Key", "Channel"), "Logistics_Key"
+    ).join(F.broadcast(dim_date.select("Date_Key", F.trunc("Date", "month").alias("Month"))), "Date_Key")
+    return orders.groupBy("Month", "Channel").agg(
+        F.count(F.lit(1)).alias("Orders"),
+        F.avg("_lines").alias("Avg_Lines"),
+        (F.coalesce(F.sum("_rev"), F.lit(0)).cast("double") / F.count(F.lit(1))).alias("Avg_Basket_EUR"),
+    )
