@@ -53,7 +53,9 @@ def build_silver(spark: SparkSession, raw: DataFrame, store: TableStore) -> Data
     valid = cleaning.dedup_valid(raw).select(*cleaning.SILVER_INPUT_COLUMNS).persist()
     try:
         silver = cleaning.silver_from_valid(valid, settings.pseudonym_salt(spark))
-        return store.write("silver_sales", silver)
+        # Sorted by day within each file, so Parquet statistics skip row groups
+        # for date-bounded reads.
+        return store.write("silver_sales", silver.sortWithinPartitions("Date"))
     finally:
         valid.unpersist()
 
@@ -64,7 +66,7 @@ def build_gold_from_silver(spark: SparkSession, silver: DataFrame, store: TableS
     dims = store.write_many(built)
     fact = store.write(
         "fact_sales",
-        fact_sales(silver, buckets=settings.salt_buckets(spark), **dims),
+        fact_sales(silver, buckets=settings.salt_buckets(spark), **dims).sortWithinPartitions("Date_Key"),
     )
     return GoldLayer(silver=silver, fact=fact, store=store, **dims)
 
