@@ -361,16 +361,10 @@ def gdpr_pii_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data left in silver, gold and analytical tables."""
     g = gold_layer(spark, data_dir)
     fact = g.fact
+    from ladenbuch.plans.publish import analytical_tables
+
     tables = {"silver_sales": g.silver, **g.tables()}
-    tables.update(
-        {
-            "analytics_inventory": analytics.inventory_resilience(fact),
-            "analytics_marketing": analytics.marketing_attribution(fact),
-            "analytics_logistics_alerts": analytics.logistics_alerts(fact),
-            "analytics_revenue_simulation": analytics.revenue_uplift(fact),
-            "analytics_clv_cac": analytics.clv_cac_quadrant(fact),
-        }
-    )
+    tables.update(g.analytics or analytical_tables(fact))
     managers = read_source(spark, data_dir, "sales_master").select("Regional_Manager")
     return quality.gdpr_pii_scan(tables, managers)
 

@@ -123,8 +123,9 @@ def typed_fact(fact: DataFrame) -> DataFrame:
 def typed_gold_tables(spark: SparkSession, gold: GoldLayer, database: str = "ladenbuch_typed") -> DataFrame:
     """Stores the typed fact and the five dimensions (keys as int) in the catalog; returns the fact."""
     store = TableStore(spark, database=database)
+    typed = {"fact_sales": typed_fact(gold.fact)}
     for name, df in gold.tables().items():
         if name != "fact_sales":
             keys = [c for c in df.columns if c.endswith("_Key")]
-            store.write(name, df.select(*[F.col(c).cast("int").alias(c) if c in keys else F.col(c) for c in df.columns]))
-    return store.write("fact_sales", typed_fact(gold.fact))
+            typed[name] = df.select(*[F.col(c).cast("int").alias(c) if c in keys else F.col(c) for c in df.columns])
+    return store.write_many(typed)["fact_sales"]
