@@ -47,6 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in job_names():
         parser.error(f"unknown job {args.job}; see --list")
 
+    existing = SparkSession.getActiveSession()
     builder = SparkSession.builder.appName(f"ladenbuch-{args.job}").config("spark.sql.session.timeZone", "UTC")
     if args.master:
         builder = builder.master(args.master)
@@ -62,7 +63,8 @@ def main(argv: list[str] | None = None) -> int:
             writer.parquet(args.output)
     else:
         result.show(args.rows, truncate=False)
-    spark.stop()
+    if existing is None:
+        spark.stop()
     return 0
 
 
