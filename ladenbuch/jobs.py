@@ -319,6 +319,7 @@ def check_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine headline figures computed from the fact and from the tables that serve them."""
     from ladenbuch.functions import exact_sum
+    from ladenbuch.sources.sinks import run_concurrently
 
     g = gold_layer(spark, data_dir)
     fact = g.fact
@@ -330,26 +331,33 @@ def kpi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = analytics.logistics_alerts(fact)
     p90 = analytics.processing_p90(fact)
 
-    def one(df: DataFrame, expr) -> float | None:
-        v = df.agg(expr.alias("v")).first()["v"]
-        return None if v is None else float(v)
-
-    pairs = [
-        ("total_revenue", one(fact, exact_sum(F.col("Revenue_EUR"))), one(uplift, exact_sum(F.col("Baseline_Revenue_EUR")))),
-        ("orders", one(fact, F.count("Transaction_ID")), one(analytics.marketing_attribution(fact), F.sum("Orders"))),
-        ("monthly_revenue", one(fact, exact_sum(F.col("Revenue_EUR"))),
-         one(views.v_monthly_revenue(fact, g.dim_date), exact_sum(F.col("Revenue_EUR")))),
-        ("customers", one(g.dim_customers, F.count(F.lit(1))), one(quadrants, F.count(F.lit(1)))),
-        ("at_risk_products", one(oos, F.max("Flagged_Products")),
-         one(reports.oos_risk_tiers(inventory), F.count_if(F.col("Risk_Tier") != "Normal"))),
-        ("alerts", one(alerts, F.count(F.lit(1))), one(reports.alerts_by_channel(alerts), F.sum("Alert_Count"))),
-        ("p90_days", one(p90, F.max("P90_Days")),
-         one(reports.processing_time_stats(fact, alerts, p90), F.max("P90_Days"))),
-        ("uplift_target", one(totals, F.max("Total_Uplift_EUR")),
-         one(reports.executive_kpis(fact, oos, quadrants, totals), F.max("Uplift_Target_EUR"))),
-        ("avg_clv", one(quadrants, F.avg("CLV_EUR")),
-         one(reports.executive_kpis(fact, oos, quadrants, totals), F.max("Avg_CLV_EUR"))),
-    ]
+    def one(df: DataFrame, expr):
+        def run() -> float | None:
+            v = df.agg(expr.alias("v")).first()["v"]
+            return None if v is None else float(v)
+
+        return run
+
+    kpis = reports.executive_kpis(fact, oos, quadrants, totals)
+    specs = {
+        "total_revenue": (one(fact, exact_sum(F.col("Revenue_EUR"))),
+                          one(uplift, exact_sum(F.col("Baseline_Revenue_EUR")))),
+        "orders": (one(fact, F.count("Transaction_ID")), one(analytics.marketing_attribution(fact), F.sum("Orders"))),
+        "monthly_revenue": (one(fact, exact_sum(F.col("Revenue_EUR"))),
+                            one(views.v_monthly_revenue(fact, g.dim_date), exact_sum(F.col("Revenue_EUR")))),
+        "customers": (one(g.dim_customers, F.count(F.lit(1))), one(quadrants, F.count(F.lit(1)))),
+        "at_risk_products": (one(oos, F.max("Flagged_Products")),
+                             one(reports.oos_risk_tiers(inventory), F.count_if(F.col("Risk_Tier") != "Normal"))),
+        "alerts": (one(alerts, F.count(F.lit(1))), one(reports.alerts_by_channel(alerts), F.sum("Alert_Count"))),
+        "p90_days": (one(p90, F.max("P90_Days")),
+                     one(reports.processing_time_stats(fact, alerts, p90), F.max("P90_Days"))),
+        "uplift_target": (one(totals, F.max("Total_Uplift_EUR")), one(kpis, F.max("Uplift_Target_EUR"))),
+        "avg_clv": (one(quadrants, F.avg("CLV_EUR")), one(kpis, F.max("Avg_CLV_EUR"))),
+    }
+    # Eighteen independent one-row aggregates: run them as concurrent Spark jobs.
+    tasks = {(k, side): fn for k, pair in specs.items() for side, fn in zip(("gold", "served"), pair)}
+    values = run_concurrently(tasks, parallelism=6)
+    pairs = [(k, values[(k, "gold")], values[(k, "served")]) for k in specs]
     rows = [
         (k, a, b, (a is not None and b is not None and abs(a - b) <= 0.005) or (a is None and b is None))
         for k, a, b in pairs
