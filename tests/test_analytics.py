@@ -12,6 +12,7 @@ FACT_SCHEMA = (
 
 
 def fact(spark, rows):
+    """Fact rows from dicts, made up for the tests; missing columns take defaults."""
     cols = [c.split()[0] for c in FACT_SCHEMA.split(", ")]
     defaults = {"Return_Status": 0, "Is_Wholesale": False, "Channel": "App", "Payment_Method": "PayPal"}
     return spark.createDataFrame([tuple(r.get(c, defaults.get(c)) for c in cols) for r in rows], FACT_SCHEMA)

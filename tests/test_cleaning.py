@@ -9,7 +9,10 @@ from .conftest import data_dir
 
 
 def sales(spark, rows):
-    """Raw sales rows from dicts; unspecified text columns are NULL."""
+    """Raw sales rows from dicts; unspecified text columns are NULL.
+
+    The rows, including their deliberately dirty values, are made up for the tests.
+    """
     schema = SOURCE_SCHEMAS["sales_master"]
     base = dt.datetime(2025, 1, 1)
     full = [tuple(r.get(f.name, base if f.name == "Ingested_At" else None) for f in schema.fields) for r in rows]

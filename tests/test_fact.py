@@ -6,7 +6,7 @@ from ladenbuch.operators.fact import attach_key
 
 
 def test_salted_lookup_matches_null_safe_join(spark):
-    # A third of the rows lack the natural key; one non-NULL key is also hot.
+    # Made-up keys: a third of the rows lack the natural key; one non-NULL key is also hot.
     rows = [(f"T{i}", None if i % 3 == 0 else ("K0" if i % 3 == 1 else f"K{i % 17}")) for i in range(3000)]
     rows.append((None, None))
     facts = spark.createDataFrame(rows, "Transaction_ID string, Nat string")

@@ -10,7 +10,7 @@ from ladenbuch.operators.stats import quantile_value
 
 def test_dense_index_matches_sorted_positions(spark):
     rng = random.Random(3)
-    # One value holds a third of the rows, so range partitions must stay correct under skew.
+    # Made-up rows: one value holds a third of them, so range partitions must stay correct under skew.
     rows = [(i, "hot" if i % 3 == 0 else f"k{rng.randint(0, 50):02d}") for i in range(3000)]
     df = spark.createDataFrame(rows, "id long, k string").repartition(7)
     got = dense_index(df, [F.col("k").asc(), F.col("id").asc()], "n", partitions=5)

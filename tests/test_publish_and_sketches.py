@@ -99,7 +99,7 @@ def test_audit_with_a_hot_group_of_copies(spark, scratch_dir):
         values = {"Transaction_ID": tid, "Date": date, "Quantity": qty, "Ingested_At": base}
         return tuple(values.get(f.name) for f in schema.fields)
 
-    # One re-delivered row makes up a third of the extract; a NULL-ID group is hot as well.
+    # Made-up extract: one re-delivered row is a third of it; a NULL-ID group is hot as well.
     rows = [row("T0", "2024-01-01", "1")] * 300 + [row(None, "2024-01-0" + str(1 + i % 9), "1") for i in range(300)]
     rows += [row(f"T{i}", "2024-02-01", "1") for i in range(1, 301)]
     # Row identities come from the file scan, as for a real extract.

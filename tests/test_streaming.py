@@ -50,6 +50,7 @@ def test_latest_stock_ignores_late_older_snapshots(spark, scratch_dir):
     import datetime as dt
 
     schema = SOURCE_SCHEMAS["inventory_levels"]
+    # Two made-up snapshots: a newer one, then an older one recorded late.
     newer = [(1, dt.date(2025, 1, 5), "S", "P", 10, 0, dt.datetime(2025, 1, 5, 20))]
     older_late = [(2, dt.date(2025, 1, 1), "S", "P", 99, 0, dt.datetime(2025, 1, 9, 20))]
     parts = [os.path.join(scratch_dir, "a"), os.path.join(scratch_dir, "b")]
