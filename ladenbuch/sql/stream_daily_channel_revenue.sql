@@ -1,0 +1,7 @@
+SELECT "Date", Channel,
+       coalesce(sum(CAST(Revenue_EUR AS DECIMAL(38,2))) FILTER (WHERE NOT late), 0)::DOUBLE AS On_Time_Revenue_EUR,
+       count(*) FILTER (WHERE NOT late) AS On_Time_Orders,
+       coalesce(sum(CAST(Revenue_EUR AS DECIMAL(38,2))) FILTER (WHERE late), 0)::DOUBLE AS Late_Revenue_EUR,
+       count(*) FILTER (WHERE late) AS Late_Orders
+FROM (SELECT *, epoch_us(Ingested_At) >= epoch_us(CAST("Date" + 8 AS TIMESTAMP)) AS late FROM silver)
+GROUP BY 1, 2
