@@ -53,3 +53,30 @@ def test_stable_customer_keys(spark):
     merged = incremental_customer_keys(earlier, silver)
     assert merged.where("Customer_Ref = 'DE-CUST-X'").first()["Customer_Key"] == 1
     assert merged.where("Is_New").agg(F.min("Customer_Key")).first()[0] == 2
+
+
+def test_stable_keys_against_duckdb(spark):
+    import duckdb
+
+    from ladenbuch import sql
+
+    from .compare import duck
+
+    folder = data_dir("sf0.01")
+    before = duckdb.connect()
+    before.execute("SET TimeZone = 'UTC'")
+    before.execute(f"""CREATE VIEW sales_master AS SELECT * FROM read_parquet('{folder}/sales_master.parquet')
+                       WHERE Ingested_At < TIMESTAMPTZ '2025-06-01 00:00:00+00'""")
+    earlier = {r[0]: (r[1], r[2], r[3]) for r in before.sql(sql.statement("dim_customers")).fetchall()}
+    current = duck(folder)
+    first_pos = current.sql(sql.chain() + " SELECT Customer_Ref, min(silver_pos) FROM ordered GROUP BY 1").fetchall()
+    new_refs = [ref for ref, _ in sorted(((r, p) for r, p in first_pos if r not in earlier), key=lambda x: x[1])]
+    top = max(v[2] for v in earlier.values())
+    expected_new = {ref: top + i + 1 for i, ref in enumerate(new_refs)}
+    got = {r["Customer_Ref"]: r for r in jobs.incremental_dimension_keys(spark, folder).collect()}
+    assert set(got) == set(earlier) | set(expected_new)
+    for ref, (city, state, key) in earlier.items():
+        assert (got[ref]["City"], got[ref]["State_Full"], got[ref]["Customer_Key"], got[ref]["Is_New"]) == (
+            city, state, key, False)
+    for ref, key in expected_new.items():
+        assert got[ref]["Customer_Key"] == key and got[ref]["Is_New"] is True
