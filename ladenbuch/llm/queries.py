@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladenbuch.llm.benchmarks import benchmark_overlap
+from ladenbuch.llm.chat import format_trees, read_conversation, threads, unescape
 from ladenbuch.llm.licenses import scan_licenses
+from ladenbuch.llm.near_duplicates import near_duplicates
+from ladenbuch.llm.neighbours import nearest_neighbours
 from ladenbuch.llm.packing import packed, tokenised_pieces
 from ladenbuch.llm.storage import written
-from ladenbuch.llm.toxicity import fit_toxicity_chain
+from ladenbuch.llm.toxicity import fit_toxicity_chain, toxicity_probabilities
 from ladenbuch.llm.windows import remove_repeated_windows
 
 
@@ -43,7 +48,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
         return documents.select(
             "doc_id", *[unknown.alias(f"{c}_probability") for c in categories], F.lit(False).alias("toxic")
         )
-    return chain.score(documents).withColumn("toxic", F.col("toxic_probability") >= 0.5)
+    return toxicity_probabilities(documents, chain).withColumn("toxic", F.col("toxic_probability") >= 0.5)
 
 
 def license_matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,3 +66,36 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer_path: str | Non
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold most of a benchmark item."""
     return benchmark_overlap(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), count=20)
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Conversations written out as chat training texts, with checksums of what reading them back gives."""
+    formatted = format_trees(threads(turns))
+
+    def digest(batches):
+        for batch in batches:
+            rows = []
+            for text, spans in zip(batch["formatted"].to_pylist(), batch["loss_spans"].to_pylist()):
+                turns = read_conversation(text)
+                said = "".join(f"{role}\n{content}\n" for role, content in turns)
+                learned = "".join(unescape(text[span["start"]:span["end"]]) for span in spans)
+                rows.append((len(turns), sha256(said.encode()).hexdigest(), len(learned), sha256(learned.encode()).hexdigest(), len(text)))
+            columns = list(zip(*rows)) or [()] * 5
+            kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+            names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+            yield pa.RecordBatch.from_arrays([batch["tree_id"], *map(pa.array, columns, kinds)], names)
+
+    return formatted.mapInArrow(
+        digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs."""
+    return near_duplicates(table(spark, folder, "documents"), width=2, percent=80)
