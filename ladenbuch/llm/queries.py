@@ -15,6 +15,7 @@ from ladenbuch.llm.licenses import scan_licenses
 from ladenbuch.llm.near_duplicates import near_duplicates
 from ladenbuch.llm.neighbours import nearest_neighbours
 from ladenbuch.llm.packing import packed, tokenised_pieces
+from ladenbuch.llm.repeated_bytes import remove_repeated_bytes
 from ladenbuch.llm.storage import written
 from ladenbuch.llm.toxicity import fit_toxicity_chain, toxicity_probabilities
 from ladenbuch.llm.windows import remove_repeated_windows
@@ -56,10 +57,15 @@ def license_matches(spark: SparkSession, folder: str) -> DataFrame:
     return scan_licenses(table(spark, folder, "documents"))
 
 
-def packed_sequences(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
-    """Place of every document piece in training sequences of 2048 tokens, with a checksum of its IDs."""
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of all document pieces in training sequences of 2048 tokens."""
+    return pack_documents(table(spark, folder, "documents"))
+
+
+def pack_documents(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Place of every document piece, with a checksum of its IDs; the vocabulary is from TOKENIZER_DIR unless given."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = tokenised_pieces(table(spark, folder, "documents"), path, capacity=2048)
+    pieces = tokenised_pieces(documents, path, capacity=2048)
     return packed(written(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces"), capacity=2048)
 
 
@@ -99,3 +105,11 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return near_duplicates(table(spark, folder, "documents"), width=2, percent=80)
+
+
+def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 50 bytes that an earlier document has."""
+    found = remove_repeated_bytes(table(spark, folder, "documents"), length=50)
+    return found.select(
+        "doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
