@@ -94,7 +94,9 @@ def sequence_plan(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int
     """Make-ups of sequences and how many there are of each, using up all ``counts`` pieces per length.
 
     Every step uses up a length, or all open sequences of one make-up, so the number of
-    make-ups depends on the capacity and not on the number of pieces.
+    make-ups depends on the capacity and not on the number of pieces. Where few lengths
+    have complements, exact fits can use up the short pieces that others need; if best fit
+    alone then takes fewer sequences, its plan counts.
     """
     left = np.zeros(capacity + 1, np.int64)
     for length, count in counts.items():
@@ -115,7 +117,11 @@ def sequence_plan(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int
             plan.append((makeup, times))
             for x in makeup:
                 left[x] -= times
-    return plan + _best_fit(residual, capacity)
+    plan += _best_fit(residual, capacity)
+    every = np.zeros(capacity + 1, np.int64)
+    for length, count in counts.items():
+        every[length] = count
+    return min(plan, _best_fit(every, capacity), key=lambda p: sum(times for _, times in p))
 
 
 def _best_fit(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
