@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from ladenbuch import settings
 
 # A number: optional sign, ASCII digits, optional decimal point followed by digits.
-NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # An integer: optional sign and ASCII digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A calendar day written year-month-day, month and day with one or two digits.
-ISO_DAY_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+ISO_DAY_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def number_or_null(c: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ladenbuch import settings
 from ladenbuch.operators import analytics, cleaning, quality, reference, reports, views
 from ladenbuch.plans.gold import gold_layer, raw_sales
-from ladenbuch.sources import read_source, read_sources
+from ladenbuch.sources import TableStore, read_source, read_sources
 from ladenbuch.sources.schemas import SOURCE_SCHEMAS
 
 # ---------------------------------------------------------------- sources and cleaning
@@ -65,7 +65,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows that do not reach silver, with the reason, written to a quarantine table."""
     rejects = cleaning.reject_rows(raw_sales(spark, data_dir))
-    return gold_layer(spark, data_dir).store.write("sales_reject_quarantine", rejects)
+    return TableStore(spark).write("sales_reject_quarantine", rejects)
 
 
 # ---------------------------------------------------------------- star schema
@@ -451,11 +451,18 @@ def _run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(settings.table_root(spark), name, f"run={settings.new_run_id()}")
 
 
+def _source_folder(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Where a job keeps its state for one source folder; calling it again goes on from there."""
+    from hashlib import sha256
+
+    return "/".join([settings.table_root(spark), name, f"source={sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"])
+
+
 def incremental_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges the extract into a stored silver table one ingest day at a time."""
     from ladenbuch.plans.incremental import DailySilverLog
 
-    log = DailySilverLog(spark, _run_folder(spark, "incremental_silver"))
+    log = DailySilverLog(spark, _source_folder(spark, "incremental_silver", data_dir))
     log.apply(raw_sales(spark, data_dir))
     from ladenbuch.streaming.jobs import STREAM_SILVER_COLUMNS
 
@@ -470,7 +477,6 @@ def incremental_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer keys kept stable from an earlier run; new members numbered after them."""
     from ladenbuch.functions.calendar import utc_instant_micros
     from ladenbuch.plans.incremental import earlier_customer_dimension, incremental_customer_keys
-    from ladenbuch.sources import TableStore
 
     store = TableStore(spark, root=_run_folder(spark, "customer_keys"))
     raw = raw_sales(spark, data_dir)
@@ -490,7 +496,7 @@ def sales_stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     from ladenbuch.streaming import jobs as streams
 
     return streams.sales_stream_silver(spark, f"{data_dir.rstrip('/')}/sales_master.parquet",
-                                       _run_folder(spark, "stream_silver"))
+                                       _source_folder(spark, "stream_silver", data_dir))
 
 
 def stream_logistics_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -498,7 +504,7 @@ def stream_logistics_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     from ladenbuch.streaming import jobs as streams
 
     return streams.stream_logistics_alerts(spark, f"{data_dir.rstrip('/')}/sales_master.parquet",
-                                           _run_folder(spark, "stream_alerts"))
+                                           _source_folder(spark, "stream_alerts", data_dir))
 
 
 def stream_daily_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -506,7 +512,7 @@ def stream_daily_channel_revenue(spark: SparkSession, data_dir: str) -> DataFram
     from ladenbuch.streaming import jobs as streams
 
     return streams.stream_daily_channel_revenue(spark, f"{data_dir.rstrip('/')}/sales_master.parquet",
-                                                _run_folder(spark, "stream_daily_revenue"))
+                                                _source_folder(spark, "stream_daily_revenue", data_dir))
 
 
 def stream_latest_stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -514,14 +520,14 @@ def stream_latest_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     from ladenbuch.streaming import jobs as streams
 
     return streams.stream_latest_stock(spark, f"{data_dir.rstrip('/')}/inventory_levels.parquet",
-                                       _run_folder(spark, "stream_stock"))
+                                       _source_folder(spark, "stream_stock", data_dir))
 
 
 def web_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clickstream sessions per cookie, split at 30 minutes of inactivity; copies dropped, late events set aside."""
     from ladenbuch.streaming import jobs as streams
 
-    return streams.web_sessions(spark, f"{data_dir.rstrip('/')}/web_traffic.parquet", _run_folder(spark, "web"))
+    return streams.web_sessions(spark, f"{data_dir.rstrip('/')}/web_traffic.parquet", _source_folder(spark, "web", data_dir))
 
 
 def web_conversion_by_lead_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -211,7 +211,7 @@ def manager_codes(rows: DataFrame) -> DataFrame:
 
 def category_codes(rows: DataFrame, managers: DataFrame) -> DataFrame:
     """Adds ``Regional_Manager_ID``: the manager's code, -1 for a missing name."""
-    out = rows.join(managers, "Regional_Manager", "left")
+    out = rows.join(F.broadcast(managers), "Regional_Manager", "left")  # one row per member of staff
     return out.withColumn("Regional_Manager_ID", F.coalesce(F.col("Regional_Manager_ID"), F.lit(-1)))
 
 

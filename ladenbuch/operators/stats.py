@@ -1,14 +1,10 @@
 """Exact order statistics that scale with the data.
 
 Spark's exact ``percentile`` keeps one counter per distinct value in a single
-aggregation buffer: right for a low-cardinality column such as processing
-days, or for up to a million values, but not for a per-customer measure over
-hundreds of millions of customers. For those, a percentile sketch first
-brackets the wanted ranks (its rank error is at most n / accuracy); the values
-below the bracket are counted and only the distinct values inside it, a number
-bounded by the sketch's error, come back to the Spark driver to be walked in
-order. Should the bracket miss (it cannot when the sketch keeps its bound), the
-values are numbered across range partitions instead.
+aggregation buffer: right for a low-cardinality column such as processing days,
+but not for a measure with a value per customer. For those, the values are
+numbered in order across range partitions, and only the two values around the
+wanted rank leave the cluster.
 """
 
 from __future__ import annotations
@@ -20,24 +16,6 @@ from pyspark.sql import functions as F
 
 from ladenbuch.operators.keys import dense_index
 
-# Up to this many values, Spark's exact percentile is used directly.
-EXACT_BUFFER_LIMIT = 1_000_000
-# Accuracy of the bracketing sketch: rank error at most n / accuracy.
-SKETCH_ACCURACY = 100_000
-
-
-def _interpolate(lo_value: float, hi_value: float, h: float) -> float:
-    return lo_value + (h - math.floor(h)) * (hi_value - lo_value)
-
-
-def _by_numbering(values: DataFrame, n: int, q: float) -> float:
-    numbered = dense_index(values, [F.col("_v").asc()], "_i", start=0)
-    h = q * (n - 1)
-    lo = math.floor(h)
-    hi = min(lo + 1, n - 1)
-    picked = {r["_i"]: r["_v"] for r in numbered.where(F.col("_i").isin(lo, hi)).collect()}
-    return _interpolate(picked[lo], picked[hi], h)
-
 
 def quantile_value(df: DataFrame, column: str, q: float) -> float | None:
     """The linearly interpolated ``q`` quantile of the non-NULL values of ``column``.
@@ -46,29 +24,12 @@ def quantile_value(df: DataFrame, column: str, q: float) -> float | None:
     v[floor h] + (h - floor h)(v[floor h + 1] - v[floor h]); None when n is 0.
     """
     values = df.select(F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    margin = 3.0 / SKETCH_ACCURACY
-    head = values.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_v", [max(0.0, q - margin), min(1.0, q + margin)], SKETCH_ACCURACY).alias("b"),
-    ).first()
-    n = head["n"]
+    numbered = dense_index(values, [F.col("_v").asc()], "_i", start=0)
+    n = numbered.count()
     if n == 0:
         return None
-    if n <= EXACT_BUFFER_LIMIT:
-        return values.agg(F.percentile("_v", q)).first()[0]
     h = q * (n - 1)
-    r0 = math.floor(h)
-    r1 = min(r0 + 1, n - 1)
-    lo, hi = head["b"]
-    below = values.where(F.col("_v") < F.lit(lo)).count()
-    inside = values.where(F.col("_v").between(lo, hi)).groupBy("_v").count().orderBy("_v").collect()
-    found: dict[int, float] = {}
-    position = below
-    for row in inside:
-        for rank in (r0, r1):
-            if position <= rank < position + row["count"]:
-                found[rank] = row["_v"]
-        position += row["count"]
-    if r0 in found and r1 in found:
-        return _interpolate(found[r0], found[r1], h)
-    return _by_numbering(values, n, q)
+    low = math.floor(h)
+    high = min(low + 1, n - 1)
+    found = {row["_i"]: row["_v"] for row in numbered.where(F.col("_i").isin(low, high)).collect()}
+    return found[low] + (h - low) * (found[high] - found[low])

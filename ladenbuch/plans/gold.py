@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ladenbuch import settings
 from ladenbuch.operators import cleaning, dimensions
 from ladenbuch.operators.fact import fact_sales
-from ladenbuch.sources import TableStore, read_source
+from ladenbuch.sources import TableStore, read_source, source_state
 
 GOLD_TABLES = ["fact_sales", "dim_customers", "dim_products", "dim_stores", "dim_date", "dim_logistics"]
 
@@ -78,15 +78,17 @@ def build_gold(spark: SparkSession, data_dir: str, store: TableStore | None = No
     return build_gold_from_silver(spark, silver, store)
 
 
-_BUILT: dict[tuple[str, str, str], GoldLayer] = {}
+_BUILT: dict[tuple[str, ...], GoldLayer] = {}
 
 
-def _key(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), settings.pseudonym_salt(spark))
+def _key(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
+    """What a built gold layer depends on: session, folder, state of its sales files and salt."""
+    state = source_state(spark, data_dir, "sales_master")
+    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), state, settings.pseudonym_salt(spark))
 
 
 def gold_layer(spark: SparkSession, data_dir: str) -> GoldLayer:
-    """The gold layer of ``data_dir``, built once per session and reused by later jobs."""
+    """The gold layer of ``data_dir``, built once per session and state of the sales files."""
     key = _key(spark, data_dir)
     if key not in _BUILT:
         _BUILT[key] = build_gold(spark, data_dir)

@@ -3,8 +3,8 @@
 Daily silver merge
     Each ingest day (UTC) of the raw extract is one batch. A batch appends its
     rows, reduced to one candidate per transaction, to a log tagged with the
-    ingest day; a progress table records the days a run applied, written only
-    after that run's data. The stored silver as of any day is the winning
+    ingest day; a progress table records the days a run applied and up to which
+    instant, written only after that run's data. The stored silver as of any day is the winning
     candidate per transaction over the log up to that day, so a later row for
     a known transaction replaces or removes its silver row, and imputation
     follows the rows so far. A run that stops before recording its progress is
@@ -53,26 +53,38 @@ class DailySilverLog:
         """Applies pending ingest days in day order (all, or the first ``max_days``); returns them."""
         # The free-text notes never reach silver, so the log does not keep them.
         kept = [c for c in cleaning.SILVER_INPUT_COLUMNS if c != "Sale_Date"]
-        days = raw.select(utc_day(F.col("Ingested_At")).alias("Ingest_Day"), *kept, cleaning.ROW_ID)
+        days = raw.select(
+            utc_day(F.col("Ingested_At")).alias("Ingest_Day"), F.unix_micros("Ingested_At").alias("_at"), *kept, cleaning.ROW_ID
+        )
+        pending = days.groupBy("Ingest_Day").agg(F.max("_at").alias("Through"))
         done = self.applied_days()
-        pending = days.select("Ingest_Day").distinct()
-        if done is not None:
-            pending = pending.join(done.select("Ingest_Day"), "Ingest_Day", "left_anti")
-        pending = pending.orderBy("Ingest_Day")
+        if done is None:
+            pending = pending.withColumn("_after", F.lit(None).cast("long"))
+        else:
+            applied = done.groupBy("Ingest_Day").agg(F.max("Through").alias("_after"))
+            pending = pending.join(applied, "Ingest_Day", "left")
+        # A day that went on filling after its last run is applied again from where that run stopped.
+        pending = pending.where(F.col("_after").isNull() | (F.col("Through") > F.col("_after"))).orderBy("Ingest_Day")
         if max_days is not None:
             pending = pending.limit(max_days)
-        chosen = [r["Ingest_Day"] for r in pending.collect()]
+        rows = pending.collect()
+        chosen = [r["Ingest_Day"] for r in rows]
         if not chosen:
             return []
         run = settings.new_run_id()
-        batch = days.where(F.col("Ingest_Day").isin(chosen))
+        limits = self.spark.createDataFrame(
+            [(r["Ingest_Day"], r["_after"], r["Through"]) for r in rows], "Ingest_Day date, _after long, Through long"
+        )
+        batch = days.join(F.broadcast(limits), "Ingest_Day").where(  # one row per day
+            (F.col("_after").isNull() | (F.col("_at") > F.col("_after"))) & (F.col("_at") <= F.col("Through"))
+        ).drop("_at", "_after", "Through")
         # Within one day only the winning row of each transaction can matter later.
         candidates = cleaning.latest_per_transaction(batch, within=["Ingest_Day"])
         # Sorted by day so Parquet statistics prune files for reads as of a day.
         candidates.withColumn("Run", F.lit(run)).sortWithinPartitions("Ingest_Day").write.mode("append").parquet(
             self.log_path
         )
-        progress = self.spark.createDataFrame([(d, run) for d in chosen], "Ingest_Day date, Run string")
+        progress = limits.select("Ingest_Day", "Through", F.lit(run).alias("Run"))
         progress.write.mode("append").parquet(self.progress_path)
         return chosen
 

@@ -9,6 +9,7 @@ the declared types. A source lacking a declared column fails the read.
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,27 @@ def _conform(df: DataFrame, name: str, from_text: bool) -> DataFrame:
     return df.select(cols)
 
 
+def _status(spark: SparkSession, path: str):
+    """The file system's entry for a path, or None."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = found.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getFileStatus(found) if files.exists(found) else None
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, as large tables written by Spark are."""
+    status = _status(spark, path)
+    return status is not None and status.isDirectory()
+
+
+def source_state(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A text that changes when files of a source are added, removed or replaced."""
+    base = data_dir.rstrip("/")
+    entries = [_status(spark, f"{base}/{name}.{kind}") for kind in ("parquet", "csv")]
+    stamps = [f"{entry.getModificationTime()}-{entry.getLen()}" for entry in entries if entry is not None]
+    return sha256("\n".join([*stamps, *sorted(read_source(spark, data_dir, name).inputFiles())]).encode()).hexdigest()
+
+
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Reads source ``name`` from ``data_dir``: ``name.parquet`` or, failing that, ``name.csv``."""
     if name not in SOURCE_SCHEMAS:

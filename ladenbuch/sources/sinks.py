@@ -65,16 +65,14 @@ def run_concurrently(tasks: dict, parallelism: int = 4) -> dict:
         futures = {name: pool.submit(task) for name, task in tasks.items()}
         return {name: f.result() for name, f in futures.items()}
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
-
 
 def export_delimited(
     tables: dict[str, DataFrame], output_dir: str, run_id: str | None = None
 ) -> dict[str, str]:
     """Writes each table as comma-delimited text with a header, one folder per table.
 
-    NULL becomes an empty field. Each export goes to a fresh ``export=<run>``
+    NULL becomes an empty field, and text keeps its padding, quotes and line
+    breaks, a quote being written twice. Each export goes to a fresh ``export=<run>``
     folder, so the newest folder is the current export. Returns the folders.
     """
     run = run_id or settings.new_run_id()
@@ -89,6 +87,9 @@ def export_delimited(
             .option("header", True)
             .option("nullValue", "")
             .option("emptyValue", '""')
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(folders[name])
         )
         return folders[name]

@@ -43,7 +43,7 @@ def test_exact_quantile_interpolates(spark):
     assert quantile_value(df.where("v is null"), "v", 0.5) is None
 
 
-def test_quantile_paths_agree_with_sorted_values(spark, monkeypatch):
+def test_quantiles_agree_with_sorted_values(spark):
     import ladenbuch.operators.stats as stats
 
     rng = random.Random(11)
@@ -58,10 +58,5 @@ def test_quantile_paths_agree_with_sorted_values(spark, monkeypatch):
         hi = min(lo + 1, len(ordered) - 1)
         return ordered[lo] + (h - lo) * (ordered[hi] - ordered[lo])
 
-    for limit in (10_000_000, 10):  # Spark's exact percentile, then the sketch bracket
-        monkeypatch.setattr(stats, "EXACT_BUFFER_LIMIT", limit)
-        for q in (0.1, 0.3, 0.5, 0.9):
-            assert abs(stats.quantile_value(df, "v", q) - expected(q)) < 1e-9
-    # A very coarse sketch: the bracket is wide or misses, and the result stays exact either way.
-    monkeypatch.setattr(stats, "SKETCH_ACCURACY", 10)
-    assert abs(stats.quantile_value(df, "v", 0.5) - expected(0.5)) < 1e-9
+    for q in (0.0, 0.25, 0.5, 0.9, 1.0):
+        assert abs(stats.quantile_value(df, "v", q) - expected(q)) < 1e-9
