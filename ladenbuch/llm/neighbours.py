@@ -25,6 +25,8 @@ MOST_TRAINING_ROWS = 20_000
 # Vectors a list should hold, and the most lists there are.
 LIST_SIZE = 256
 MOST_LISTS = 2_048
+# A query looks at this many lists however far they are: its nearest centroid may stand for a few vectors only.
+LEAST_LISTS = 8
 # Lists are scanned in parts of about this many vectors.
 PART_SIZE = 4_096
 
@@ -129,8 +131,8 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The ``count`` vectors with the largest inner product with each query, the query's own ID excepted.
 
-    A query looks at up to ``lists`` lists whose centroid is at most ``ratio`` times as
-    far as the nearest; a vector is on up to ``replicas`` lists whose centroid is at most
+    A query looks at its ``LEAST_LISTS`` nearest lists, and at up to ``lists`` whose
+    centroid is at most ``ratio`` times as far as the nearest; a vector is on up to ``replicas`` lists whose centroid is at most
     ``border`` times as far as its nearest. Returns ``query_id``, ``rank`` (from 1, ties to
     the smaller ID), ``vec_id`` and ``score``, the exact inner product. ``usable`` says
     which vectors take part. Other columns are ignored.
@@ -158,7 +160,9 @@ def nearest_neighbours(
                     points = _matrix(part["vector"])
                     points = _directions(points) if as_query else _lifted(points, size["norm"])
                     found, distance = graph.value.nearest(points, most)
-                    row, at = np.nonzero(distance <= distance[:, :1] * reach ** 2 + 1e-12)
+                    near = distance <= distance[:, :1] * reach ** 2 + 1e-12
+                    near[:, :LEAST_LISTS if as_query else 1] = True
+                    row, at = np.nonzero(near)
                     chosen = part.take(pa.array(row))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(found[row, at], pa.int32()), chosen["vec_id"], chosen["vector"]], ["list", "vec_id", "vector"]
