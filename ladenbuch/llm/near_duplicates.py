@@ -8,7 +8,8 @@ corrected for chance, estimates their similarity, and their full sets decide.
 Documents with one and the same set count as one. In a band's bucket each member is
 first compared with the bucket's smallest ID, which joins groups of copies with as many
 comparisons as there are members. Only members that are still apart afterwards are
-compared with each other, in blocks of bounded size.
+compared with each other, in blocks of bounded size and by a longer signature of single
+bits, which tells pairs just below the wanted similarity from those above it.
 """
 
 from __future__ import annotations
@@ -29,11 +30,18 @@ BANDS, BAND_WIDTH = 48, 5
 VALUES = BANDS * BAND_WIDTH
 # Pairs estimated this far below the wanted similarity are not looked at: 5 standard errors at 0.8.
 SLACK = 0.13
+# Single bits of further minima for members that stay apart, with 5 standard errors at 0.8 likewise.
+FINE_BITS, FINE_SLACK = 4_096, 0.047
 BLOCK = 1_024
 
-_RANDOM = np.random.Generator(np.random.PCG64(240))
-_FACTORS = _RANDOM.integers(0, 1 << 31, VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_SHIFTS = _RANDOM.integers(0, 1 << 32, VALUES, dtype=np.uint32)
+
+def _hash_functions(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Odd factors and shifts of ``count`` hash functions of 32-bit values."""
+    random = np.random.Generator(np.random.PCG64(count))
+    factors = random.integers(0, 1 << 31, count, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    return factors, random.integers(0, 1 << 32, count, dtype=np.uint32)
+
+
 _LOWER = bytes(byte + 32 if 65 <= byte <= 90 else byte for byte in range(256))
 SIGNATURES = "doc_id long, n_shingles long, set_id binary, signature binary"
 
@@ -56,6 +64,20 @@ def _shingle_hashes(data: np.ndarray, offsets: np.ndarray, width: int) -> list[n
     return [np.unique(part) for part in np.split(shingles, np.searchsorted(begins[order], words.first[1:-1]))]
 
 
+def _low_bits(sets: list[np.ndarray], count: int, bits: int) -> np.ndarray:
+    """The low ``bits`` (at most 8) of the smallest value of ``count`` hash functions over each set; 0 for empty sets."""
+    sizes = np.array([len(s) for s in sets])
+    some = np.flatnonzero(sizes)
+    table = np.zeros((len(sets), count), np.uint8)
+    if len(some):
+        values = (np.concatenate([sets[k] for k in some]) >> np.uint64(32)).astype(np.uint32)
+        begins = np.concatenate([[0], np.cumsum(sizes[some])[:-1]])
+        for n, (factor, shift) in enumerate(zip(*_hash_functions(count))):
+            least = np.minimum.reduceat(values * factor + shift, begins)
+            table[some, n] = (least * np.uint32(0x9E3779B1)) >> np.uint32(32 - bits)
+    return table
+
+
 def signatures(documents: DataFrame, width: int) -> DataFrame:
     """Set size, set digest and b-bit signature of every document; ``documents`` has ``doc_id`` and ``text``."""
 
@@ -63,17 +85,9 @@ def signatures(documents: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             for row, data, offsets in blocks(batch["text"]):
                 sets = _shingle_hashes(data, offsets, width)
-                sizes = np.array([len(s) for s in sets])
-                some = np.flatnonzero(sizes)
-                table = np.zeros((len(sets), VALUES), np.uint8)
-                if len(some):
-                    values = (np.concatenate([sets[k] for k in some]) >> np.uint64(32)).astype(np.uint32)
-                    begins = np.concatenate([[0], np.cumsum(sizes[some])[:-1]])
-                    for n in range(VALUES):
-                        least = np.minimum.reduceat(values * _FACTORS[n] + _SHIFTS[n], begins)
-                        table[some, n] = (least * np.uint32(0x9E3779B1)) >> np.uint32(24)
+                table = _low_bits(sets, VALUES, bits=8)
                 yield pa.RecordBatch.from_arrays([
-                    batch["doc_id"].slice(row, len(sets)), pa.array(sizes, pa.int64()),
+                    batch["doc_id"].slice(row, len(sets)), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([md5(s.tobytes()).digest() for s in sets], pa.binary()),
                     pa.array([line.tobytes() for line in table], pa.binary()),
                 ], ["doc_id", "n_shingles", "set_id", "signature"])
@@ -81,9 +95,25 @@ def signatures(documents: DataFrame, width: int) -> DataFrame:
     return documents.mapInArrow(sign, SIGNATURES)
 
 
-def estimated_similarity(equal: np.ndarray) -> np.ndarray:
-    """Similarity from the number of equal low bytes; unlike minima share theirs once in 256 times."""
-    return (equal / VALUES - 1 / 256) / (1 - 1 / 256)
+def fine_signatures(documents: DataFrame, width: int) -> DataFrame:
+    """``doc_id`` and the packed single bits of every document."""
+
+    def sign(batches):
+        for batch in batches:
+            for row, data, offsets in blocks(batch["text"]):
+                packed = np.packbits(_low_bits(_shingle_hashes(data, offsets, width), FINE_BITS, bits=1), axis=1)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].slice(row, len(packed)), pa.array([line.tobytes() for line in packed], pa.binary())],
+                    ["doc_id", "fine"],
+                )
+
+    return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, fine binary")
+
+
+def estimated_similarity(equal: np.ndarray, count: int = VALUES, bits: int = 8) -> np.ndarray:
+    """Similarity from how many of ``count`` low parts are equal; unlike minima share theirs once in 2^bits times."""
+    chance = 0.5 ** bits
+    return (equal / count - chance) / (1 - chance)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -109,7 +139,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
     return pairs.join(sides[1], "b").join(sides[0], "a").mapInArrow(confirm, "a long, b long")
 
 
-def _apart(members: DataFrame, texts: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+def _apart(members: DataFrame, texts: DataFrame, labels: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs of bucket members in different components that may be similar enough."""
     placed = members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
@@ -117,17 +147,21 @@ def _apart(members: DataFrame, texts: DataFrame, labels: DataFrame, percent: int
         F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")
     ).where("low < high").select("bucket", F.ceil(F.col("size") / BLOCK).alias("parts"))
     own = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.col("parts"))
-    rows = placed.join(mixed, "bucket").withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
+    placed = written(placed.join(mixed, "bucket").withColumn("own", own), "apart")
+    fine = fine_signatures(texts.join(placed.select("doc_id").distinct(), "doc_id", "left_semi"), width)
+    signs = written(fine.join(texts.select("doc_id", "signature"), "doc_id"), "fine-signatures")
+    rows = placed.withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
     rows = rows.select(
         "bucket", "band", "doc_id", "component", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")
-    ).join(texts.select("doc_id", "signature"), "doc_id")
+    ).join(signs, "doc_id")
     groups = 4 * parallelism(members.sparkSession)
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("bucket", "ascending"), ("i", "ascending"), ("j", "ascending")])
         names = np.column_stack([table[c].to_numpy() for c in ("bucket", "i", "j")])
         ids, own, component, band = (table[c].to_numpy() for c in ("doc_id", "own", "component", "band"))
-        signs = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, VALUES)
+        signs = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, BANDS, BAND_WIDTH)
+        fine = np.frombuffer(b"".join(table["fine"].to_pylist()), np.uint64).reshape(-1, FINE_BITS // 64)
         cuts = np.flatnonzero((names[1:] != names[:-1]).any(1)) + 1
         found = []
         for begin, stop in zip(np.r_[0, cuts], np.r_[cuts, len(ids)]):
@@ -138,13 +172,13 @@ def _apart(members: DataFrame, texts: DataFrame, labels: DataFrame, percent: int
             minor = begin + np.flatnonzero(component[part] != kinds[sizes.argmax()])
             cross = names[begin, 1] != names[begin, 2]
             for some in np.array_split(minor, -(-len(minor) // 64)):
-                equal = signs[some][:, None, :] == signs[part][None, :, :]
-                close = estimated_similarity(equal.sum(2)) >= percent / 100 - SLACK
+                unlike = np.bitwise_count(fine[some][:, None, :] ^ fine[part][None, :, :]).sum(2, dtype=np.int64)
+                close = estimated_similarity(FINE_BITS - unlike, FINE_BITS, bits=1) >= percent / 100 - FINE_SLACK
                 close &= component[some][:, None] != component[part]
                 if cross:
                     close &= own[some][:, None] != own[part]
                 x, y = np.nonzero(close)
-                agreed = equal[x, y].reshape(len(x), BANDS, BAND_WIDTH).all(2)
+                agreed = (signs[some][x] == signs[part][y]).all(2)
                 first = agreed.argmax(1) == band[begin]  # a pair that shares several bands comes from its first one
                 a, b = ids[some][x[first]], ids[part][y[first]]
                 found.append(np.column_stack([np.minimum(a, b), np.maximum(a, b)]))
@@ -183,7 +217,7 @@ def near_duplicates(
     pairs = members.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = written(_confirmed(pairs, texts, width, percent), "links")
     labels = components(links)
-    more = written(_confirmed(_apart(members, texts, labels, percent), texts, width, percent), "more-links")
+    more = written(_confirmed(_apart(members, texts, labels, width, percent), texts, width, percent), "more-links")
     labels = components(links.unionByName(more)) if not more.isEmpty() else labels
     groups = classes.select("set_id", "doc_id").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "set_id", F.coalesce("component", "doc_id").alias("component_id")
