@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladenbuch import settings
-from ladenbuch.operators import analytics, cleaning, quality, reference, reports, views
+from ladenbuch.operators import analytics, assortment, cleaning, people, purchasing, quality, reference, reports, views, web
 from ladenbuch.plans.gold import gold_layer, raw_sales
 from ladenbuch.sources import TableStore, read_source, read_sources
 from ladenbuch.sources.schemas import SOURCE_SCHEMAS
@@ -633,3 +633,47 @@ def basket_size_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders (shipments), mean lines and mean basket value per month and channel."""
     g = gold_layer(spark, data_dir)
     return reports.basket_size_by_channel(g.fact, g.dim_logistics, g.dim_date)
+
+
+def recover_lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions missing from silver although one of their rows has a readable date."""
+    return cleaning.recover_lost_sales(raw_sales(spark, data_dir))
+
+
+def vat_by_tax_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly VAT due at each product's own rate against the flat rate booked."""
+    return assortment.vat_by_tax_class(gold_layer(spark, data_dir).silver, read_source(spark, data_dir, "product_catalog"))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that share orders, and their lift over chance."""
+    return assortment.products_bought_together(gold_layer(spark, data_dir).silver)
+
+
+def brand_stockout_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue at stock-out risk per brand and category."""
+    g = gold_layer(spark, data_dir)
+    tiers = reports.oos_risk_tiers(analytics.inventory_resilience(g.fact))
+    return assortment.brand_stockout_exposure(g.fact, tiers, g.dim_products, read_source(spark, data_dir, "product_catalog"))
+
+
+def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer references grouped into people by shared e-mail addresses, with revenue per person."""
+    return people.duplicate_customers(read_source(spark, data_dir, "crm_customers"), gold_layer(spark, data_dir).silver)
+
+
+def supplier_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measured lead times per product against the planned ones."""
+    tables = [read_source(spark, data_dir, name) for name in ("purchase_orders", "goods_receipts", "product_catalog")]
+    return purchasing.supplier_lead_times(*tables)
+
+
+def customer_journey_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by the lead sources of web visits in the 30 days before each sale."""
+    return web.customer_journey_attribution(gold_layer(spark, data_dir).silver, read_source(spark, data_dir, "web_traffic"))
+
+
+def stockout_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion of sessions that viewed a product, by lead source and stock in the web shop."""
+    tables = [read_source(spark, data_dir, name) for name in ("web_traffic", "inventory_levels", "store_metadata")]
+    return web.stockout_conversion(web_sessions(spark, data_dir), *tables)

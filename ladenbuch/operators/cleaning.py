@@ -82,6 +82,19 @@ def latest_per_transaction(raw: DataFrame, within: list[str] | None = None) -> D
     return raw.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def latest_dated_row(raw: DataFrame) -> DataFrame:
+    """Per Transaction_ID the row with the latest readable sale day, with ``Sale_Date``.
+
+    The dates-first alternative to stage 2: rows without a readable date are
+    dropped before a winner is chosen. Ties go to the later ingestion, then to the
+    smallest row, column by column.
+    """
+    order = [F.col("Sale_Date").desc(), F.col("Ingested_At").desc(), *[F.col(c).asc_nulls_first() for c in RAW_COLUMNS]]
+    dated = drop_invalid_dates(parse_dates(raw))
+    rank = F.row_number().over(Window.partitionBy("Transaction_ID").orderBy(*order))
+    return dated.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+
 def dedup_full_rows(raw: DataFrame) -> DataFrame:
     """Stage 1 alone: one row per set of rows equal in every column (NULL equals NULL).
 
@@ -101,12 +114,27 @@ def drop_invalid_dates(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("Sale_Date").isNotNull())
 
 
-def dedup_valid(raw: DataFrame) -> DataFrame:
+def dedup_valid(raw: DataFrame, dates_first: bool = False) -> DataFrame:
     """Stages 1-3: one row per surviving transaction, raw columns plus ``Sale_Date``.
 
+    With ``dates_first`` a transaction survives if any of its rows has a readable date.
+
     ``raw`` carries row identities (see :func:`with_row_ids`), which stay on.
     """
-    return drop_invalid_dates(parse_dates(latest_per_transaction(raw)))
+    return latest_dated_row(raw) if dates_first else drop_invalid_dates(parse_dates(latest_per_transaction(raw)))
+
+
+def recover_lost_sales(raw: DataFrame) -> DataFrame:
+    """Transactions that dates-first cleaning keeps and silver loses, with the unreadable date that blocked them."""
+    winners = latest_per_transaction(raw.select("Transaction_ID", "Date", "Ingested_At", ROW_ID))
+    lost = winners.where(parse_sale_date(F.col("Date")).isNull()).select(
+        F.col("Transaction_ID").alias("_id"), F.col("Date").alias("Blocking_Date")
+    )
+    kept = dedup_valid(raw, dates_first=True).join(lost, F.col("Transaction_ID").eqNullSafe(F.col("_id")))
+    return pricing_columns(kept).select(
+        "Transaction_ID", F.col("Sale_Date").alias("Date"), "Blocking_Date", "Customer_Ref", "Product_SKU", "Store_Code",
+        "Shipping_ID", "Quantity", "Revenue_EUR", return_status_default(F.col("Return_Status")).alias("Return_Status"), "Ingested_At",
+    )
 
 
 def postal_code_clean(postal: Column) -> Column:

@@ -58,7 +58,7 @@ def sales_dimensions(silver: DataFrame, names: list[str] | None = None) -> dict[
     for name in names:
         natural, key, attrs = MEMBER_SPECS[name]
         dim = keyed.where(F.col("_dim") == name).select(
-            F.col("_natural").alias(natural), *attrs, F.col("_key").alias(key)
+            F.col("_natural").alias(natural), *attrs, F.col("_key").cast("int").alias(key)
         )
         if name == "dim_logistics":
             delayed = F.coalesce(F.col("Processing_Time_Days") >= F.lit(settings.DELAY_DAYS), F.lit(False))

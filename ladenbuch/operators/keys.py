@@ -22,7 +22,7 @@ _POSITION_BITS = 33  # monotonically_increasing_id puts the partition index abov
 def dense_index(
     df: DataFrame, order: list[Column], name: str, start: int = 1, partitions: int | None = None
 ) -> DataFrame:
-    """Adds ``name`` numbering the rows ``start``.. in ``order``, which must be total."""
+    """Adds the long ``name`` numbering the rows ``start``.. in ``order``, which must be total."""
     spark = df.sparkSession
     settings.checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -43,7 +43,7 @@ def dense_index(
     in_part = F.col("_pos") - F.shiftleft(F.col("_part"), _POSITION_BITS)
     return (
         placed.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + in_part + F.lit(start)).cast("int"))
+        .withColumn(name, (F.col("_offset") + in_part + F.lit(start)).cast("long"))
         .drop("_pos", "_part", "_offset")
     )
 
@@ -86,5 +86,5 @@ def first_seen(silver: DataFrame, key: str, attrs: list[str]) -> DataFrame:
 def number_members(members: DataFrame, key_name: str, start: int = 1) -> DataFrame:
     """Numbers first-seen members ``start``.. in the silver order of their first rows."""
     order = [F.col(f"_first_{f}").asc() for f in SILVER_ORDER_FIELDS]
-    keyed = dense_index(members, order, key_name, start=start)
+    keyed = dense_index(members, order, key_name, start=start).withColumn(key_name, F.col(key_name).cast("int"))
     return keyed.drop(*[f"_first_{f}" for f in SILVER_ORDER_FIELDS])

@@ -16,6 +16,8 @@ from pyspark.sql import SparkSession
 DISCOUNT_RATES = {"BLACKFRIDAY": 0.20, "WELCOME5": 0.05, "SUMMER10": 0.10}
 # German standard VAT rate (MwSt) applied to every sale.
 VAT_RATE = 0.19
+# German VAT rates by the tax class of a product.
+VAT_RATES = {"standard": VAT_RATE, "reduced": 0.07}
 # State abbreviations written out in full in the silver table.
 STATE_NAMES = {"NRW": "Nordrhein-Westfalen"}
 # Constant put in place of free-text notes.

@@ -15,18 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ladenbuch.sources.schemas import SOURCE_SCHEMAS
+from ladenbuch.sources.schemas import PURCHASING_SCHEMAS, SOURCE_SCHEMAS
 
 # Field values of delimited text that mean "missing".
 MISSING_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A", "<NA>"]
 
+READABLE = SOURCE_SCHEMAS | PURCHASING_SCHEMAS
+
 
 class MissingColumnError(ValueError):
     """A source lacks a column its declared schema requires."""
 
 
 def _conform(df: DataFrame, name: str, from_text: bool) -> DataFrame:
-    schema = SOURCE_SCHEMAS[name]
+    schema = READABLE[name]
     present = set(df.columns)
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
@@ -67,7 +69,7 @@ def source_state(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Reads source ``name`` from ``data_dir``: ``name.parquet`` or, failing that, ``name.csv``."""
-    if name not in SOURCE_SCHEMAS:
+    if name not in READABLE:
         raise KeyError(f"unknown source {name}")
     base = data_dir.rstrip("/")
     try:

@@ -62,3 +62,11 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
 }
 
 SOURCE_NAMES = list(SOURCE_SCHEMAS)
+
+# Tables of the purchasing department, which are not part of the nightly extract.
+PURCHASING_SCHEMAS: dict[str, T.StructType] = {
+    "purchase_orders": _schema(
+        ("Order_Line_Id", L), ("Ordered_At", TS), ("Store_Code", S), ("Product_SKU", S), ("Ordered_Qty", L),
+    ),
+    "goods_receipts": _schema(("Receipt_Id", L), ("Order_Line_Id", L), ("Received_At", TS), ("Received_Qty", L)),
+}

@@ -10,7 +10,8 @@ import duckdb
 
 TABLES = [
     "sales_master", "crm_customers", "product_catalog", "store_metadata", "exchange_rates",
-    "logistics_transport", "marketing_spend", "inventory_levels", "web_traffic",
+    "logistics_transport", "marketing_spend", "inventory_levels", "web_traffic", "purchase_orders",
+    "goods_receipts",
 ]
 
 
