@@ -1,22 +1,8 @@
-"""Intermediate tables on shared storage."""
+"""How far a session spreads its work."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from ladenbuch import settings
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet below the shared checkpoint folder and read back.
-
-    Later steps then start from files that every executor can read, so a lost
-    executor costs only its own tasks. Each call uses a folder of its own.
-    """
-    spark = df.sparkSession
-    path = "/".join([settings.checkpoint_dir(spark).rstrip("/"), "corpus", settings.new_run_id(), name])
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+from pyspark.sql import SparkSession
 
 
 def parallelism(spark: SparkSession) -> int:
