@@ -95,13 +95,19 @@ def latest_dated_row(raw: DataFrame) -> DataFrame:
     return dated.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
+def row_digest() -> Column:
+    """SHA-256 over all raw columns; lengths keep values apart, and NULL differs from empty text."""
+    texts = [F.col(c) for c in SALES_TEXT_COLUMNS] + [F.unix_micros("Ingested_At").cast("string")]
+    return F.sha2(F.concat(*[F.coalesce(F.concat(F.length(t), F.lit(":"), t), F.lit("-")) for t in texts]), 256)
+
+
 def dedup_full_rows(raw: DataFrame) -> DataFrame:
-    """Stage 1 alone: one row per set of rows equal in every column (NULL equals NULL).
+    """Stage 1 alone: the row identity of one row per set of rows equal in every column (NULL equals NULL).
 
-    The earliest-read copy is kept. A grouping over all columns, so a large
-    group of copies is reduced within each input partition before the shuffle.
+    The earliest-read copy is kept. Only digests are shuffled, not the notes, and a
+    large group of copies is reduced within each input partition before that.
     """
-    return raw.groupBy(*RAW_COLUMNS).agg(F.min(ROW_ID).alias(ROW_ID))
+    return raw.groupBy(row_digest().alias("_digest")).agg(F.min(ROW_ID).alias(ROW_ID)).select(ROW_ID)
 
 
 def parse_dates(rows: DataFrame) -> DataFrame:
@@ -296,7 +302,7 @@ def classify_raw(raw: DataFrame) -> DataFrame:
     group of copies holding a large share of the rows is reduced before the
     shuffle. The labels are joined back on the row identity, a unique key.
     """
-    keepers = dedup_full_rows(raw).select(ROW_ID)
+    keepers = dedup_full_rows(raw)
     winners = latest_per_transaction(raw.select("Transaction_ID", "Date", "Ingested_At", ROW_ID)).select(
         ROW_ID, parse_sale_date(F.col("Date")).isNotNull().alias("_valid")
     )

@@ -20,8 +20,8 @@ from ladenbuch.functions import exact_sum
 
 FORECAST_HORIZON_DAYS = 28
 MIN_SALE_DAYS = 60
-# The forecast is the median daily demand of the same weekday over this many recent weeks.
-HISTORY_WEEKS = 8
+# A day's demand counts half as much as that of a day this much later.
+HALF_LIFE_DAYS = 180
 
 
 def daily_demand(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -35,38 +35,23 @@ def daily_demand(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 def demand_forecast(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Daily units for the 28 days after the last sale day, per product with 60+ sale days.
 
-    Demand is intermittent, and absolute error is minimised by a median, not
-    a mean: each forecast day gets the median units of the same weekday over
-    the last eight weeks, days without sales counted as zero. Each product's
-    series is at most 56 days long, so the per-product work is bounded.
+    The forecast is the expected demand, so that its total is what replenishment has
+    to order: the mean of all days since the first sale, days without sales counted
+    as zero and older days weighted less. The weights of all days add up to a
+    geometric series, so only days with sales are read.
     """
     last_day = dim_date.agg(F.max("Date")).scalar()
-    daily = daily_demand(fact, dim_date)
-    eligible = daily.groupBy("Product_Key").agg(
-        F.count(F.lit(1)).alias("_days"), F.min("Date").alias("_first")
+    keep = 0.5 ** (1 / HALF_LIFE_DAYS)
+    age = F.datediff(last_day, F.col("Date"))
+    demand = daily_demand(fact, dim_date).withColumn("_age", age).groupBy("Product_Key").agg(
+        F.count(F.lit(1)).alias("_days"),
+        F.sum(F.col("Units") * F.pow(F.lit(keep), F.col("_age"))).alias("_units"),
+        ((F.lit(1.0) - F.pow(F.lit(keep), F.max("_age") + 1)) / (1.0 - keep)).alias("_weights"),
     ).where(F.col("_days") >= MIN_SALE_DAYS)
-    span = HISTORY_WEEKS * 7
-    calendar = eligible.select(
+    return demand.select(
         "Product_Key",
-        F.explode(
-            F.sequence(F.greatest(F.col("_first"), F.date_sub(last_day, span - 1)), last_day)
-        ).alias("Date"),
-    )
-    series = calendar.join(daily, ["Product_Key", "Date"], "left").withColumn(
-        "Units", F.coalesce(F.col("Units"), F.lit(0.0))
-    )
-    by_weekday = series.groupBy("Product_Key", F.weekday("Date").alias("_wd")).agg(
-        F.median("Units").alias("_median")
-    )
-    horizon = eligible.select(
-        "Product_Key",
-        F.explode(F.sequence(F.date_add(last_day, 1), F.date_add(last_day, FORECAST_HORIZON_DAYS))).alias(
-            "Forecast_Date"
-        ),
-    ).withColumn("_wd", F.weekday("Forecast_Date"))
-    return horizon.join(by_weekday, ["Product_Key", "_wd"], "left").select(
-        "Product_Key", "Forecast_Date",
-        F.greatest(F.coalesce(F.col("_median"), F.lit(0.0)), F.lit(0.0)).alias("Forecast_Units"),
+        F.explode(F.sequence(F.date_add(last_day, 1), F.date_add(last_day, FORECAST_HORIZON_DAYS))).alias("Forecast_Date"),
+        F.greatest(F.col("_units") / F.col("_weights"), F.lit(0.0)).alias("Forecast_Units"),
     )
 
 

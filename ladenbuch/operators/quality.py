@@ -160,7 +160,7 @@ def master_key_coverage(dims: dict[str, DataFrame], masters: dict[str, DataFrame
 
 # Personal data patterns that must not survive pseudonymisation.
 PII_PATTERNS = {
-    "customer_ref": r"^DE-CUST-[0-9]+$",
+    "customer_ref": r"^DE-CUST-[0-9]+\z",
     "email": r"[^\s@]+@[^\s@]+\.[A-Za-z]+",
     "phone": r"\+49(\s*[0-9])+",
 }
@@ -169,31 +169,23 @@ PII_PATTERNS = {
 def gdpr_pii_scan(tables: dict[str, DataFrame], managers: DataFrame) -> DataFrame:
     """Findings of personal data per table, text column and kind.
 
-    All text values of all tables are stacked into one relation (table, column,
-    value) and reduced to distinct values with their row counts, so patterns
-    run once per distinct value, the manager-name match is a single join of
-    distinct values, and a very common value cannot skew it.
+    Each table is scanned in place and only its counts leave the scan. The names
+    of the regional managers, who are staff and few, travel to the rows.
     """
-    stacked = []
+    names = managers.agg(F.collect_set("Regional_Manager")).scalar()
+    scans = []
     for name, df in tables.items():
         text_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
         if not text_cols:
             continue
-        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in text_cols]))
-        stacked.append(df.select(F.lit(name).alias("table_name"), cells.alias("_c")).select("table_name", "_c.*"))
-    cells = (
-        _union_all(stacked).where(F.col("value").isNotNull())
-        .groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("_rows"))
-    )
-    names = managers.where(F.col("Regional_Manager").isNotNull()).select(
-        F.col("Regional_Manager").alias("value")
-    ).distinct().withColumn("_is_manager", F.lit(True))
-    marked = cells.join(names, "value", "left")
-    kinds = [F.struct(F.lit(k).alias("kind"), F.col("value").rlike(p).alias("hit")) for k, p in PII_PATTERNS.items()]
-    kinds.append(F.struct(F.lit("manager_name").alias("kind"), F.coalesce(F.col("_is_manager"), F.lit(False)).alias("hit")))
-    return (
-        marked.select("table_name", "column_name", "_rows", F.explode(F.array(*kinds)).alias("_k"))
-        .where(F.col("_k.hit"))
-        .groupBy("table_name", "column_name", F.col("_k.kind").alias("kind"))
-        .agg(F.sum("_rows").alias("findings"))
-    )
+        counts = []
+        for c in text_cols:
+            hits = {kind: F.col(c).rlike(pattern) for kind, pattern in PII_PATTERNS.items()}
+            hits["manager_name"] = F.array_contains(F.col("_names"), F.col(c))
+            counts += [
+                F.struct(F.lit(c).alias("column_name"), F.lit(kind).alias("kind"), F.count_if(hit).alias("findings"))
+                for kind, hit in hits.items()
+            ]
+        found = df.select(*text_cols, names.alias("_names")).agg(F.array(*counts).alias("_found"))
+        scans.append(found.select(F.lit(name).alias("table_name"), F.inline("_found")))
+    return _union_all(scans).where("findings > 0")

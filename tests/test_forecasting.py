@@ -43,8 +43,10 @@ def test_demand_forecast_beats_recent_mean_in_backtest(spark):
     scored = actual.join(forecast.withColumnRenamed("Forecast_Date", "Date"), ["Product_Key", "Date"]).join(
         base, "Product_Key", "left").fillna(0.0, ["Mean"])
     err = scored.agg(F.avg(F.abs(F.col("Forecast_Units") - F.col("Units"))),
-                     F.avg(F.abs(F.col("Mean") - F.col("Units")))).first()
+                     F.avg(F.abs(F.col("Mean") - F.col("Units"))),
+                     F.sum("Forecast_Units"), F.sum("Units")).first()
     assert err[0] <= err[1]
+    assert abs(err[2] / err[3] - 1) <= 0.2
 
 
 def test_clv_forecast_beats_run_rate_on_held_out_half_year(spark):
