@@ -1,8 +1,10 @@
 """Recognition of software and content licences in texts by their sentences.
 
 Known licence sentences have identifiers; a rule is an ordered sequence of them. A
-text's sentences are normalised and looked up, and a rule matches where its
-identifiers follow one another, with other sentences in between allowed up to a gap.
+text is cut wherever a sentence may begin or end, and a known sentence is found as a
+run of such parts, so it does not matter where its lines are wrapped. A rule matches
+where its identifiers follow one another, with other sentences in between allowed up to
+a gap.
 """
 
 from __future__ import annotations
@@ -22,8 +24,10 @@ SENTENCES = {
     "licensed under the mit license": "mit-reference",
     "this project is licensed under the mit license": "mit-reference",
     "licensed under the apache license version 2 0": "apache-2-reference",
+    "licensed under the apache license version 2 0 the license": "apache-2-reference",
     "you may not use this file except in compliance with the license": "apache-2-compliance",
     "you may obtain a copy of the license at http www apache org licenses license 2 0": "apache-2-copy",
+    "you may obtain a copy of the license at http www apache org licenses license 2 0 unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied": "apache-2-copy",
     "this work is licensed under the gnu general public license version 3": "gpl-3-reference",
     "licensed under the gnu general public license version 3": "gpl-3-reference",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl-3-later-grant",
@@ -58,14 +62,74 @@ LARGEST_GAP = 3
 MATCHES = "doc_id long, license string, first_sentence int, last_sentence int, sentence_ids array<string>"
 
 
-def sentences_of(text: str) -> list[str]:
-    """Sentences of a text; they end at a line break, or at . ! ? ; or : before white space."""
-    return re.split(r"[\r\n]+|(?<=[.!?;:])\s+", text)
+# Where a part ends: at . ! ? ; or : before white space, and at every line break.
+_BREAK = re.compile(r"(?<=[.!?;:])\s+|[\r\n]\s*")
+_LINE_END = re.compile(r"\r\n?|\n")
+# Number or letter of a list item, such as "1.", "2)" or "(a)", with its text on the same line.
+_ITEM = re.compile(r"[^\w\r\n]*(?:\d{1,3}|[a-z]|[ivx]+)(?:\)|\.(?=\s))[^\S\r\n]+(?=\S)", re.IGNORECASE)
 
 
-def normalised(sentence: str) -> str:
+def normalised(text: str) -> str:
     """Lower-case runs of letters and digits, joined by single spaces."""
-    return " ".join(re.findall(r"[^\W_]+", sentence.lower()))
+    return " ".join(re.findall(r"[^\W_]+", text.lower()))
+
+
+def parts_of(text: str) -> list[tuple[str, bool, bool]]:
+    """Normalised parts of a text, each with whether it counts as text and whether a sentence ends with it.
+
+    A single line break may be a wrapped line and ends no sentence; an empty line does.
+    Numbers of list items are parts that do not count.
+    """
+    parts, at = [], 0
+    while at < len(text):
+        item = _ITEM.match(text, at)
+        if item:
+            parts.append((normalised(item[0]), False, False))
+            at = item.end()
+        gap = _BREAK.search(text, at)
+        end, stop = gap.span() if gap else (len(text), len(text))
+        words = normalised(text[at:end])
+        closed = text[end - 1:end] in tuple(".!?;:") or len(_LINE_END.findall(text[end:stop])) > 1
+        if words:
+            parts.append((words, not words.isdigit(), closed))
+        elif parts:
+            parts[-1] = (*parts[-1][:2], True)
+        at = stop
+    return parts
+
+
+def _known_from(parts: list[tuple[str, bool, bool]], at: int, sentences: dict[str, str]) -> tuple[int, str] | None:
+    """End and identifier of the longest known sentence that begins with a part."""
+    words, found = "", None
+    for end in range(at, len(parts)):
+        words = f"{words} {parts[end][0]}" if words else parts[end][0]
+        if words in sentences:
+            found = end + 1, sentences[words]
+        if not any(sentence.startswith(words) for sentence in sentences):
+            break
+    return found
+
+
+def known_sentences(text: str, sentences: dict[str, str]) -> list[tuple[int, str]]:
+    """Number (from 0) and identifier of every known sentence of a text."""
+    whole = normalised(text)
+    if not any(sentence in whole for sentence in sentences):
+        return []
+    parts, known = parts_of(text), []
+    number, begun, at = 0, False, 0
+    while at < len(parts):
+        found = _known_from(parts, at, sentences)
+        if found:
+            number += begun  # what stands on the lines before is a sentence of its own
+            known.append((number, found[1]))
+            number, begun, at = number + 1, False, found[0]
+            continue
+        _, counts, closed = parts[at]
+        begun |= counts
+        if closed and begun:
+            number, begun = number + 1, False
+        at += 1
+    return known
 
 
 def recognised(text: str, sentences: dict[str, str], rules: list[tuple[str, tuple[str, ...]]]) -> list[tuple]:
@@ -74,7 +138,7 @@ def recognised(text: str, sentences: dict[str, str], rules: list[tuple[str, tupl
     Known sentences are read from the front; at each, the longest rule that matches from
     there on wins, and reading goes on behind it.
     """
-    known = [(n, sentences[key]) for n, part in enumerate(sentences_of(text)) if (key := normalised(part)) in sentences]
+    known = known_sentences(text, sentences)
     found, at = [], 0
     while at < len(known):
         best = max((r for r in rules if _matches(known, at, r[1])), key=lambda r: len(r[1]), default=None)
@@ -99,7 +163,8 @@ def scan_licenses(
 
     Returns ``doc_id``, ``license``, ``first_sentence`` and ``last_sentence`` (counted
     from 0) and ``sentence_ids``. ``sentences`` maps normalised sentences to
-    identifiers. A text that repeats a notice has a row for each; null and empty texts
+    identifiers. Wrapped lines count as one sentence, a known sentence as one even if it
+    holds a colon or semicolon, and numbers of list items as none. A text that repeats a notice has a row for each; null and empty texts
     have none. Other columns are ignored.
     """
 

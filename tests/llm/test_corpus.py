@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from ladenbuch.llm import induced, queries, toxicity, warc
 from ladenbuch.llm.benchmarks import benchmark_overlap
 from ladenbuch.llm.chat import format_conversation, format_trees, read_conversation, threads, unescape
-from ladenbuch.llm.licenses import scan_licenses
+from ladenbuch.llm.licenses import RULES, SENTENCES, recognised, scan_licenses
 from ladenbuch.llm.near_duplicates import near_duplicates, shingle_set
 from ladenbuch.llm.neighbours import nearest_neighbours
 from ladenbuch.llm.packing import packed, sequence_plan
@@ -141,6 +142,74 @@ def test_license_sentences_follow_ordered_rules(spark, none):
     assert scan_licenses(none).isEmpty()
 
 
+NOTICES = {
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License.""",
+    "GPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.""",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.""",
+    "BSD-3-Clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.""",
+}
+
+
+@pytest.mark.parametrize("license_name", NOTICES)
+def test_public_notices_are_recognised_however_they_are_wrapped(license_name):
+    notice = NOTICES[license_name]
+    paragraphs = "\n\n".join(" ".join(part.split()) for part in notice.split("\n\n"))
+    commented = "\n".join(f" * {line}" for line in notice.split("\n"))
+    narrow = "\n\n".join(textwrap.fill(part, 40) for part in paragraphs.split("\n\n"))
+    numbered = notice.replace("1. ", "(a) ").replace("2. ", "(b) ").replace("3. ", "(c) ")
+    found = [recognised(f"Copyright 2020 A\n\n{text}\n\nEnd", SENTENCES, RULES)
+             for text in (notice, paragraphs, " ".join(notice.split()), commented, narrow, numbered)]
+    assert [match[0] for match in found[0]] == [license_name]
+    assert len(found[0][0][3]) == max(len(ids) for name, ids in RULES if name == license_name)
+    assert all(other == found[0] for other in found)
+
+
 def test_packing_uses_every_piece_once(spark):
     rng = random.Random(2)
     pieces = [(n, 0, rng.choice([64, 64, 64, 1, 7, 20, 30, 33, 50, 63])) for n in range(700)]
