@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ladenbuch.llm.identity import ROW, known_id, numbered
 from ladenbuch.llm.storage import parallelism
 from ladenbuch.llm.text import blocks, run_hashes, words_of
 from ladenbuch.operators.graph import components
@@ -198,9 +199,13 @@ def near_duplicates(
     Shingles are runs of ``width`` words. Returns one row per document: ``doc_id``,
     ``n_shingles``, ``component_id`` (the smallest ID that links lead to) and ``kept``,
     true for that one document of each group. Null, empty and word-less texts are linked
-    with nothing. IDs must be unique. Other columns are ignored.
+    with nothing. IDs must be unique, but may be missing: documents without one are
+    grouped like all others and come after them, so one of them is kept only if no
+    document of its group has an ID, and ``component_id`` is null then. Other columns are
+    ignored.
     """
-    chosen = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
+    rows, top = numbered(documents.select(id_column, F.col(text_column).cast("string").alias("_text")), id_column, unique=False)
+    chosen = rows.select(F.col(ROW).alias("doc_id"), F.col("_text").alias("text"))
     signed = written(signatures(chosen, width), "signatures")
     some = signed.where("n_shingles > 0")
     classes = written(some.groupBy("set_id").agg(F.min(F.struct("doc_id", "signature")).alias("first")).select(
@@ -226,4 +231,7 @@ def near_duplicates(
     found = some.join(groups, "set_id").select("doc_id", "n_shingles", "component_id").unionByName(
         signed.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     )
-    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return found.select(
+        known_id("doc_id", top).alias("doc_id"), "n_shingles", known_id("component_id", top).alias("component_id"),
+        (F.col("doc_id") == F.col("component_id")).alias("kept"),
+    )

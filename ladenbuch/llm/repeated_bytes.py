@@ -16,8 +16,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ladenbuch.llm import exchange
+from ladenbuch.llm.identity import ROW, known_id, numbered
 from ladenbuch.llm.induced import END, suffix_order
 from ladenbuch.llm.storage import parallelism
 from ladenbuch.llm.text import blocks, joined, run_hashes
@@ -101,9 +103,12 @@ def remove_repeated_bytes(
     Returns one row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``removed``
     (maximal removed spans, end exclusive) and ``kept`` (the other bytes, which may hold
     parts of characters). Null and empty texts, and those shorter than ``length``, lose
-    nothing; nor do documents that share an ID with each other. Other columns are ignored.
+    nothing; nor do documents that share an ID with each other. Documents without an ID
+    come after all others, in any order, and lose what an earlier one has. Other columns
+    are ignored.
     """
-    chunks = exchange.chunked(documents, id_column, text_column)
+    rows, top = numbered(documents.select(id_column, F.col(text_column).alias("_text")), id_column, unique=False)
+    chunks = exchange.chunked(rows, ROW, "_text")
     shards = exchange.CHUNKS_PER_PARTITION * parallelism(documents.sparkSession)
 
     def keys_of(table: pa.Table) -> np.ndarray:
@@ -191,7 +196,8 @@ def remove_repeated_bytes(
         slices, "shard int, chunk int, ids binary, starts binary, sizes binary, bytes binary"
     )
     matches = dealt.groupBy("shard").applyInArrow(match, "chunk int, found binary")
-    return chunks.groupBy("chunk").cogroup(matches.groupBy("chunk")).applyInArrow(cut, SCHEMA)
+    found = chunks.groupBy("chunk").cogroup(matches.groupBy("chunk")).applyInArrow(cut, SCHEMA)
+    return found.withColumn("doc_id", known_id("doc_id", top))
 
 
 def whole_characters(found: DataFrame) -> DataFrame:

@@ -119,6 +119,20 @@ def test_near_duplicates(documents, none, texts, width):
     assert near_duplicates(none).isEmpty()
 
 
+def test_documents_without_an_id_spoil_no_others(spark):
+    rng = random.Random(8)
+    a, b, c = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(40)) for _ in range(3))
+    rows = [(1, a), (2, a), (None, a), (3, b), (4, b), (None, c), (None, c), (None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    groups = sorted(map(str, map(tuple, near_duplicates(documents).select("doc_id", "component_id", "kept").collect())))
+    assert groups == sorted(map(str, [
+        (1, 1, True), (2, 1, False), (None, 1, False), (3, 3, True), (4, 3, False),
+        (None, None, True), (None, None, False), (None, None, True)]))
+    kept = [(r["doc_id"], bytes(r["kept"]).decode()) for r in remove_repeated_bytes(documents).collect()]
+    assert sorted(kept, key=str) == sorted(
+        [(1, a), (2, ""), (None, ""), (3, b), (4, ""), (None, c), (None, ""), (None, "")], key=str)
+
+
 def test_benchmark_items_in_any_order(spark, documents, none):
     item = [f"wort{n}" for n in range(24)]
     items = spark.createDataFrame([(1, " ".join(item)), (2, None), (3, "a b"), (1, " ".join(item))], "item_id long, text string")
