@@ -37,19 +37,22 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def score_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Score all documents; ``toxic`` tells which are more likely toxic than not.
 
-    Without any labelled document, nothing is toxic and the probabilities are null.
+    Labels belong to documents by ``doc_id``; the result's ``doc_id`` is from
+    ``id_column``. Without any labelled document, nothing is toxic and the probabilities
+    are null.
     """
     categories = ["low_quality", "toxic"]
     chain = fit_toxicity_chain(documents, labels.withColumn("low_quality", 1 - F.col("quality")), categories)
     if chain is None:
         unknown = F.lit(None).cast("double")
         return documents.select(
-            "doc_id", *[unknown.alias(f"{c}_probability") for c in categories], F.lit(False).alias("toxic")
+            F.col(id_column).alias("doc_id"), *[unknown.alias(f"{c}_probability") for c in categories],
+            F.lit(False).alias("toxic"),
         )
-    return toxicity_probabilities(documents, chain).withColumn("toxic", F.col("toxic_probability") >= 0.5)
+    return toxicity_probabilities(documents, chain, id_column=id_column).withColumn("toxic", F.col("toxic_probability") >= 0.5)
 
 
 def license_matches(spark: SparkSession, folder: str) -> DataFrame:
