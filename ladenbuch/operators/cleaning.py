@@ -95,9 +95,9 @@ def latest_dated_row(raw: DataFrame) -> DataFrame:
     return dated.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
-def row_digest() -> Column:
-    """SHA-256 over all raw columns; lengths keep values apart, and NULL differs from empty text."""
-    texts = [F.col(c) for c in SALES_TEXT_COLUMNS] + [F.unix_micros("Ingested_At").cast("string")]
+def row_digest(columns: list[str] = SALES_TEXT_COLUMNS) -> Column:
+    """SHA-256 over raw text columns and the ingestion time; lengths keep values apart, and NULL differs from empty text."""
+    texts = [F.col(c) for c in columns] + [F.unix_micros("Ingested_At").cast("string")]
     return F.sha2(F.concat(*[F.coalesce(F.concat(F.length(t), F.lit(":"), t), F.lit("-")) for t in texts]), 256)
 
 

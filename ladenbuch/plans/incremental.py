@@ -3,8 +3,9 @@
 Daily silver merge
     Each ingest day (UTC) of the raw extract is one batch. A batch appends its
     rows, reduced to one candidate per transaction, to a log tagged with the
-    ingest day; a progress table records the days a run applied and up to which
-    instant, written only after that run's data. The stored silver as of any day is the winning
+    ingest day; a progress table records the days a run applied, written only after
+    that run's data. Rows are new if the log does not hold them, so files may arrive
+    in any order. The stored silver as of any day is the winning
     candidate per transaction over the log up to that day, so a later row for
     a known transaction replaces or removes its silver row, and imputation
     follows the rows so far. A run that stops before recording its progress is
@@ -29,6 +30,12 @@ from ladenbuch.operators import cleaning, dimensions
 from ladenbuch.operators.keys import first_seen, number_members
 
 
+def _of_runs(rows: DataFrame, progress: DataFrame) -> DataFrame:
+    """Rows whose ingest day and run are in ``progress``; rows without an ingestion time form a day too."""
+    done = progress.select(F.col("Ingest_Day").alias("_day"), F.col("Run").alias("_run"))
+    return rows.join(done, F.col("Ingest_Day").eqNullSafe(F.col("_day")) & (F.col("Run") == F.col("_run")), "left_semi")
+
+
 class DailySilverLog:
     """Day-partitioned log of transaction candidates with a progress table."""
 
@@ -50,49 +57,51 @@ class DailySilverLog:
         return self._read(self.progress_path)
 
     def apply(self, raw: DataFrame, max_days: int | None = None) -> list:
-        """Applies pending ingest days in day order (all, or the first ``max_days``); returns them."""
+        """Applies pending ingest days in day order (all, or the first ``max_days``); returns them.
+
+        A day is pending while a transaction's winning row of that day is not in the log,
+        however late the row arrived and whatever its ingestion time.
+        """
         # The free-text notes never reach silver, so the log does not keep them.
         kept = [c for c in cleaning.SILVER_INPUT_COLUMNS if c != "Sale_Date"]
-        days = raw.select(
-            utc_day(F.col("Ingested_At")).alias("Ingest_Day"), F.unix_micros("Ingested_At").alias("_at"), *kept, cleaning.ROW_ID
-        )
-        pending = days.groupBy("Ingest_Day").agg(F.max("_at").alias("Through"))
+        days = raw.select(utc_day(F.col("Ingested_At")).alias("Ingest_Day"), *kept, cleaning.ROW_ID)
+        # Within one day only the winning row of each transaction can matter later.
+        fresh = cleaning.latest_per_transaction(days, within=["Ingest_Day"])
+        log = self._applied_rows()
+        if log is not None:
+            digest = cleaning.row_digest([c for c in kept if c != "Ingested_At"])
+            fresh = fresh.withColumn("_digest", digest).join(log.select(digest.alias("_digest")), "_digest", "left_anti")
+            fresh = fresh.drop("_digest")
+        fresh = fresh.persist()
+        try:
+            pending = fresh.select("Ingest_Day").distinct().orderBy("Ingest_Day")
+            if max_days is not None:
+                pending = pending.limit(max_days)
+            chosen = [r["Ingest_Day"] for r in pending.collect()]
+            if not chosen:
+                return []
+            run = settings.new_run_id()
+            progress = self.spark.createDataFrame([(day, run) for day in chosen], "Ingest_Day date, Run string")
+            batch = _of_runs(fresh.withColumn("Run", F.lit(run)), progress)
+            # Sorted by day so Parquet statistics prune files for reads as of a day.
+            batch.sortWithinPartitions("Ingest_Day").write.mode("append").parquet(
+                self.log_path
+            )
+            progress.write.mode("append").parquet(self.progress_path)
+            return chosen
+        finally:
+            fresh.unpersist()
+
+    def _applied_rows(self) -> DataFrame | None:
+        """Log rows of the runs that recorded their progress."""
         done = self.applied_days()
         if done is None:
-            pending = pending.withColumn("_after", F.lit(None).cast("long"))
-        else:
-            applied = done.groupBy("Ingest_Day").agg(F.max("Through").alias("_after"))
-            pending = pending.join(applied, "Ingest_Day", "left")
-        # A day that went on filling after its last run is applied again from where that run stopped.
-        pending = pending.where(F.col("_after").isNull() | (F.col("Through") > F.col("_after"))).orderBy("Ingest_Day")
-        if max_days is not None:
-            pending = pending.limit(max_days)
-        rows = pending.collect()
-        chosen = [r["Ingest_Day"] for r in rows]
-        if not chosen:
-            return []
-        run = settings.new_run_id()
-        limits = self.spark.createDataFrame(
-            [(r["Ingest_Day"], r["_after"], r["Through"]) for r in rows], "Ingest_Day date, _after long, Through long"
-        )
-        batch = days.join(F.broadcast(limits), "Ingest_Day").where(  # one row per day
-            (F.col("_after").isNull() | (F.col("_at") > F.col("_after"))) & (F.col("_at") <= F.col("Through"))
-        ).drop("_at", "_after", "Through")
-        # Within one day only the winning row of each transaction can matter later.
-        candidates = cleaning.latest_per_transaction(batch, within=["Ingest_Day"])
-        # Sorted by day so Parquet statistics prune files for reads as of a day.
-        candidates.withColumn("Run", F.lit(run)).sortWithinPartitions("Ingest_Day").write.mode("append").parquet(
-            self.log_path
-        )
-        progress = limits.select("Ingest_Day", "Through", F.lit(run).alias("Run"))
-        progress.write.mode("append").parquet(self.progress_path)
-        return chosen
+            return None
+        return _of_runs(self.spark.read.parquet(self.log_path), done)
 
     def winners(self, as_of=None) -> DataFrame:
         """Winning raw row per transaction over the applied days (up to ``as_of``)."""
-        log = self.spark.read.parquet(self.log_path)
-        done = self.applied_days()
-        log = log.join(done.select("Ingest_Day", "Run"), ["Ingest_Day", "Run"], "left_semi")
+        log = self._applied_rows()
         if as_of is not None:
             log = log.where(F.col("Ingest_Day") <= F.lit(as_of))
         return cleaning.latest_per_transaction(log)

@@ -57,6 +57,23 @@ def test_half_filled_day_is_completed(spark, scratch_dir):
     assert left.count() == right.count() and left.exceptAll(right).isEmpty()
 
 
+def test_late_sales_file_reaches_the_merged_silver(spark, scratch_dir):
+    rows = spark.read.parquet(f"{data_dir('sf0.001')}/sales_master.parquet")
+    # Halves of every ingest day: the one delivered last is the older.
+    newer = F.hour("Ingested_At") >= 12
+    late = F.coalesce(~newer, F.lit(True))
+    rows.where(newer).coalesce(1).write.parquet(f"{scratch_dir}/new")
+    rows.where(late).coalesce(1).write.parquet(f"{scratch_dir}/old")
+    folder = f"{scratch_dir}/raw"
+    _add_parts(f"{scratch_dir}/new", f"{folder}/sales_master.parquet")
+    before = jobs.incremental_silver_upsert(spark, folder).count()
+    _add_parts(f"{scratch_dir}/old", f"{folder}/sales_master.parquet")
+    merged = jobs.incremental_silver_upsert(spark, folder)
+    columns = ["Transaction_ID", "Date", "Revenue_EUR"]
+    left, right = merged.select(columns), jobs.silver_sales(spark, folder).select(columns)
+    assert before < left.count() == right.count() and left.exceptAll(right).isEmpty()
+
+
 def test_new_source_files_change_the_gold_layer(spark, scratch_dir):
     rows, old, new = _split(spark, scratch_dir, "sales_master", "Ingested_At")
     folder = f"{scratch_dir}/raw"
