@@ -6,12 +6,13 @@ import os
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladenbuch.llm.benchmarks import benchmark_overlap
 from ladenbuch.llm.chat import format_trees, read_conversation, threads, unescape
 from ladenbuch.llm.licenses import scan_licenses
+from ladenbuch.llm.manifest import folded, manifest, row_digest, siblings
 from ladenbuch.llm.near_duplicates import near_duplicates
 from ladenbuch.llm.neighbours import nearest_neighbours
 from ladenbuch.llm.packing import packed, tokenised_pieces
@@ -116,3 +117,22 @@ def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proofs of all documents, each checked on the row as received.
+
+    To show that a proof finds changed rows, half of the documents (by a checksum of
+    their ID) count as received without their line breaks.
+    """
+
+    def digest(text: Column) -> Column:
+        return row_digest(*[F.col(name) for name in ("doc_id", "source", "lang", "n_chars")], text)
+
+    changed = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    received = digest(F.when(changed, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text")))
+    proved = manifest(table(spark, folder, "documents"), digest(F.col("text")), carried={"received": received})
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings(F.col("proof")), 256).alias("proof_sha256"),
+        folded(F.col("received"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
