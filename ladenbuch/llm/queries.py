@@ -9,8 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ladenbuch.llm.alignment import aligned, with_link_counts
 from ladenbuch.llm.benchmarks import benchmark_overlap
 from ladenbuch.llm.chat import format_trees, read_conversation, threads, unescape
+from ladenbuch.llm.languages import fit_languages, predicted_languages
 from ladenbuch.llm.licenses import scan_licenses
 from ladenbuch.llm.manifest import folded, manifest, row_digest, siblings
 from ladenbuch.llm.near_duplicates import near_duplicates
@@ -136,3 +138,23 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", F.sha2(siblings(F.col("proof")), 256).alias("proof_sha256"),
         folded(F.col("received"), F.col("proof")).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, with the vocabularies of TOKENIZER_DIR."""
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    found = aligned(table(spark, folder, "documents"), *paths).select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", "n_groups",
+        F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"), "links",
+    )
+    scored = with_link_counts(written(found, "alignments"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones and held out from the rest."""
+    documents = table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    network = fit_languages(documents.where(~held_out))
+    found = predicted_languages(documents, network, carried={"held_out": held_out})
+    return found.select("doc_id", "held_out", F.col("language").alias("lang_pred"), "score")

@@ -17,7 +17,7 @@ CLOSING = string.punctuation.replace("'", "")
 BEYOND_LATIN = "ɐ"
 
 
-def _byte_letters() -> dict[int, int]:
+def byte_letters() -> dict[int, int]:
     """The letter that byte-level vocabularies write for each byte.
 
     Printable Latin-1 characters stand for themselves, the other bytes for the
@@ -41,7 +41,7 @@ class WordTokenizer(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_buffer(vocabulary)
         self.model = self.tokenizer.model
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         self.stems: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
