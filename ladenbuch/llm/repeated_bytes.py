@@ -6,6 +6,8 @@ around them. Around the others, slices just long enough for every string with th
 are dealt into shards by anchor, so equal strings always meet in one shard. There, the
 suffixes of all distinct slices are put in order by induced sorting; neighbours that
 share enough bytes are occurrences of one string, and all but the first document lose it.
+A shard is gathered in a file and sorted from there, so that an anchor that a large part of
+the corpus holds needs disk, not memory; of a distinct slice only a few numbers stay in memory.
 
 Anchors are 64-bit hashes and only choose what is compared; matches are exact but for
 slices taken to be equal by a 64-bit hash.
@@ -13,6 +15,9 @@ slices taken to be equal by a 64-bit hash.
 
 from __future__ import annotations
 
+import tempfile
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,12 +25,14 @@ from pyspark.sql import functions as F
 
 from ladenbuch.llm import exchange
 from ladenbuch.llm.identity import ROW, known_id, numbered
-from ladenbuch.llm.induced import END, suffix_order
+from ladenbuch.llm.induced import END, on_disk, suffix_order
 from ladenbuch.llm.storage import parallelism
 from ladenbuch.llm.text import blocks, joined, run_hashes
 from ladenbuch.llm.windows import interval_lists, intervals
 
 GRAM = 20
+# Bytes of documents per shard.
+SHARD_BYTES = 6 << 20
 SCHEMA = "doc_id long, n_bytes long, n_removed long, removed array<struct<start:long,end:long>>, kept binary"
 _BYTES = np.random.Generator(np.random.PCG64(50)).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -67,20 +74,20 @@ def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - begins, sizes) + np.arange(sizes.sum())
 
 
-def _earliest(strings: np.ndarray, documents: np.ndarray, room: np.ndarray, length: int) -> np.ndarray:
-    """For every position with ``room`` for a string: whether a smaller document has that string.
+def _earliest(text: np.ndarray, begins: np.ndarray, documents: np.ndarray, length: int) -> np.ndarray:
+    """For every position of ``text``: whether a smaller document has the string of ``length`` bytes that starts there.
 
-    ``documents`` and ``room`` are given per position of ``strings``.
+    ``text`` is as ``suffix_order`` takes it; ``begins`` and ``documents`` are given per slice in it.
     """
-    found = np.zeros(len(strings), bool)
+    found = on_disk(len(text), bool)
     waiting = np.zeros(0, np.int32)
 
     def settle(positions: np.ndarray, firsts: np.ndarray) -> None:
-        own = documents[positions]
+        own = documents[np.searchsorted(begins, positions, "right") - 1]
         least = np.minimum.reduceat(own, firsts)
         found[positions] = own > np.repeat(least, np.diff(np.r_[firsts, len(positions)]))
 
-    for positions, prefixes in suffix_order(strings, length):
+    for positions, prefixes in suffix_order(text, length):
         firsts = np.flatnonzero(prefixes < length)
         if not len(firsts):
             waiting = np.r_[waiting, positions]
@@ -91,7 +98,70 @@ def _earliest(strings: np.ndarray, documents: np.ndarray, room: np.ndarray, leng
         waiting = positions[firsts[-1]:]
     if len(waiting):
         settle(waiting, np.zeros(1, np.int64))
-    return found & room
+    return found
+
+
+def _first_of_equal(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first of each group of equal slices, in order, and for every slice the number of its group."""
+    _, first, same = np.unique(hashes, return_index=True, return_inverse=True)
+    order = np.argsort(first)
+    rank = np.empty(len(first), np.int64)
+    rank[order] = np.arange(len(first))
+    return first[order], rank[same]
+
+
+class Shard:
+    """Slices of text that share anchors, gathered in temporary files as they arrive."""
+
+    def __init__(self, length: int) -> None:
+        self.length, self.file, self.end = length, tempfile.TemporaryFile(), 0
+        self.known: dict[int, int] = {}
+        self.begins, self.sizes, self.firsts = [], [], []
+        self.rows: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]] = []
+
+    def add(self, row: dict) -> None:
+        """One chunk's slices; those equal to one that is there already take no room."""
+        sizes, data = np.frombuffer(row["sizes"], np.int32), np.frombuffer(row["bytes"], np.uint8)
+        ends = np.cumsum(sizes, dtype=np.int64)
+        hashes = np.concatenate([np.zeros(0, np.uint64), *[
+            run_hashes(_BYTES[data[a[0]:b[-1]]], a - a[0], b - a[0])
+            for a, b in ((ends[at:at + 4096] - sizes[at:at + 4096], ends[at:at + 4096]) for at in range(0, len(sizes), 4096))
+        ]])
+        ids, same = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["same"], np.int32)
+        least = np.full(len(sizes), np.iinfo(np.int64).max)
+        np.minimum.at(least, same, ids)
+        numbers = np.empty(len(sizes), np.int32)
+        for n, (key, first) in enumerate(zip(hashes.tolist(), least.tolist())):
+            number = self.known.setdefault(key, len(self.begins))
+            numbers[n] = number
+            if number == len(self.begins):
+                self.begins.append(self.end)
+                self.sizes.append(int(sizes[n]))
+                self.firsts.append(first)
+                self.file.write(data[ends[n] - sizes[n]:ends[n]].tobytes() + bytes([END]))
+                self.end += int(sizes[n]) + 1
+            elif first < self.firsts[number]:
+                self.firsts[number] = first
+        self.rows.append((row["chunk"], ids, np.frombuffer(row["starts"], np.int64), numbers[same]))
+
+    def matches(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Per row added, its chunk and the found runs of strings: document, first and last (exclusive) start."""
+        self.known.clear()
+        self.file.write(bytes(self.length + 1))
+        self.file.flush()
+        text = np.memmap(self.file, np.uint8, "r")
+        begins, sizes, firsts = np.array(self.begins), np.array(self.sizes), np.array(self.firsts)
+        earlier = _earliest(text, begins, firsts, self.length)
+        for chunk, ids, starts, same in self.rows:
+            for at in range(0, len(ids), 1 << 15):
+                part = slice(at, at + (1 << 15))
+                own = same[part]
+                # all but the first document with a slice lose its strings, the first those that are earlier elsewhere
+                counts = sizes[own] - self.length + 1
+                lost = np.repeat(ids[part] > firsts[own], counts) | earlier[_spread(begins[own], counts)]
+                row, begin, end = intervals(lost, np.r_[0, np.cumsum(counts)])
+                if len(row):
+                    yield chunk, np.column_stack([ids[part][row], starts[part][row] + begin, starts[part][row] + end])
 
 
 def remove_repeated_bytes(
@@ -109,65 +179,57 @@ def remove_repeated_bytes(
     """
     rows, top = numbered(documents.select(id_column, F.col(text_column).alias("_text")), id_column, unique=False)
     chunks = exchange.chunked(rows, ROW, "_text")
-    shards = exchange.CHUNKS_PER_PARTITION * parallelism(documents.sparkSession)
+    size = rows.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
+    shards = max(parallelism(documents.sparkSession), size // SHARD_BYTES)
 
     def keys_of(table: pa.Table) -> np.ndarray:
         return joined([_anchors(data, offsets, length)[2] for _, data, offsets in blocks(table["text"])])
 
     def slices(table: pa.Table, answers: pa.Table) -> pa.Table:
         repeated = exchange.answered(answers)
-        out = []
+        found = []
         for row, data, offsets in blocks(table["text"]):
             starts, ends, anchors = _anchors(data, offsets, length)
             keep = exchange.contained(anchors, repeated)
             starts, sizes = starts[keep], (ends - starts)[keep] + length - 1
-            shard = ((anchors[keep] >> np.uint64(20)) % np.uint64(shards)).astype(np.int64)
-            order = np.argsort(shard, kind="stable")
-            starts, sizes, shard = starts[order], sizes[order], shard[order]
             owner = np.searchsorted(offsets, starts, "right") - 1
             ids = table["doc_id"].slice(row, len(offsets) - 1).to_numpy()[owner]
-            cuts = np.flatnonzero(np.diff(shard)) + 1
-            for part in np.split(np.arange(len(shard)), cuts) if len(shard) else []:
-                out.append((
-                    int(shard[part[0]]), ids[part].tobytes(), (starts - offsets[owner])[part].tobytes(),
-                    sizes[part].astype(np.int32).tobytes(), data[_spread(starts[part], sizes[part])].tobytes(),
-                ))
-        columns = list(zip(*out)) or [()] * 5
+            shard = ((anchors[keep] >> np.uint64(20)) % np.uint64(shards)).astype(np.int32)
+            hashes = run_hashes(_BYTES[data], starts, starts + sizes)
+            first, _ = _first_of_equal(hashes)
+            found.append((shard, ids, starts - offsets[owner], hashes, hashes[first], sizes[first], data[_spread(starts[first], sizes[first])]))
+        shard, ids, starts, hashes, distinct, sizes, data = (
+            joined([part[n] for part in found], kind)
+            for n, kind in enumerate((np.int32, np.int64, np.int64, np.uint64, np.uint64, np.int64, np.uint8))
+        )
+        del found
+        # of equal slices in the chunk, only one's bytes are sent
+        held = np.argsort(distinct, kind="stable")
+        ends = np.cumsum(sizes)
+        order = np.argsort(shard, kind="stable")
+        cuts = np.flatnonzero(np.diff(shard[order])) + 1
+        out = []
+        for part in np.split(order, cuts) if len(order) else []:
+            first, same = _first_of_equal(hashes[part])
+            own = held[np.searchsorted(distinct, hashes[part[first]], sorter=held)]
+            out.append((
+                int(shard[part[0]]), ids[part].tobytes(), starts[part].tobytes(), same.astype(np.int32).tobytes(),
+                sizes[own].astype(np.int32).tobytes(), data[_spread(ends[own] - sizes[own], sizes[own])].tobytes(),
+            ))
+        columns = list(zip(*out)) or [()] * 6
         return pa.table({
             "shard": pa.array(columns[0], pa.int32()),
             "chunk": pa.array([table["chunk"][0].as_py()] * len(out) if out else [], pa.int32()),
-            **{name: pa.array(c, pa.binary()) for name, c in zip(("ids", "starts", "sizes", "bytes"), columns[1:])},
+            **{name: pa.array(c, pa.binary()) for name, c in zip(("ids", "starts", "same", "sizes", "bytes"), columns[1:])},
         })
 
-    def match(table: pa.Table) -> pa.Table:
-        def column(name: str, kind) -> np.ndarray:
-            return joined([np.frombuffer(x.as_buffer(), kind) for x in table[name]], kind)
-
-        ids, starts, sizes, data = column("ids", np.int64), column("starts", np.int64), column("sizes", np.int32), column("bytes", np.uint8)
-        begins = np.cumsum(sizes, dtype=np.int64) - sizes
-        _, first, same = np.unique(run_hashes(_BYTES[data], begins, begins + sizes), return_index=True, return_inverse=True)
-        least = np.full(len(first), np.iinfo(np.int64).max)
-        np.minimum.at(least, same, ids)
-        strings = np.full(int(sizes[first].sum()) + len(first), END, np.uint8)
-        own = np.cumsum(sizes[first] + 1) - sizes[first] - 1
-        strings[_spread(own, sizes[first])] = data[_spread(begins[first], sizes[first])]
-        room = np.zeros(len(strings), bool)
-        room[_spread(own, sizes[first] - length + 1)] = True
-        earlier = _earliest(strings, np.repeat(least, sizes[first] + 1), room, length)
-        # an occurrence in a later document than the slice's first loses all strings, the first those that are earlier elsewhere
-        counts = sizes - length + 1
-        lost = np.repeat(ids > least[same], counts) | earlier[_spread(own[same], counts)]
-        row, begin, end = intervals(lost, np.r_[0, np.cumsum(counts)])
-        chunk = np.repeat(table["chunk"].to_numpy(), [len(x.as_buffer()) // 8 for x in table["ids"]])[row]
-        order = np.argsort(chunk, kind="stable")
-        found = np.column_stack([ids[row], starts[row] + begin, starts[row] + end])[order]
-        chunk = chunk[order]
-        cuts = np.flatnonzero(np.diff(chunk)) + 1
-        parts = np.split(found, cuts) if len(found) else []
-        return pa.table({
-            "chunk": pa.array(chunk[np.r_[0, cuts]] if len(found) else [], pa.int32()),
-            "found": pa.array([part.tobytes() for part in parts], pa.binary()),
-        })
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = Shard(length)
+        for batch in batches:
+            for n in range(batch.num_rows):
+                shard.add(batch.slice(n, 1).to_pylist()[0])
+        for chunk, found in shard.matches():
+            yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.int32()), pa.array([found.tobytes()], pa.binary())], ["chunk", "found"])
 
     def cut(table: pa.Table, matches: pa.Table) -> pa.Table:
         found = joined([np.frombuffer(x.as_buffer(), np.int64) for x in matches["found"]], np.int64).reshape(-1, 3)
@@ -193,7 +255,7 @@ def remove_repeated_bytes(
 
     answers = exchange.repeated_keys(chunks, keys_of)
     dealt = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        slices, "shard int, chunk int, ids binary, starts binary, sizes binary, bytes binary"
+        slices, "shard int, chunk int, ids binary, starts binary, same binary, sizes binary, bytes binary"
     )
     matches = dealt.groupBy("shard").applyInArrow(match, "chunk int, found binary")
     found = chunks.groupBy("chunk").cogroup(matches.groupBy("chunk")).applyInArrow(cut, SCHEMA)

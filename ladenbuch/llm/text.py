@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SEPARATORS = b" \t\n\v\f\r"
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -39,7 +39,7 @@ def powers(base: int, count: int) -> np.ndarray:
         known = np.full(size, base, np.uint64)
         known[0] = 1
         known = np.multiply.accumulate(known)
-        if size <= 4 * BLOCK_BYTES:
+        if size <= BLOCK_BYTES + 1:  # larger ones would stay in memory for a few long texts
             _powers[base] = known
     return known[:count]
 

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import textwrap
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -88,21 +89,40 @@ def test_repeated_bytes(documents, none, texts):
     assert remove_repeated_bytes(none).isEmpty()
 
 
-def test_induced_order_with_queues_on_disk(monkeypatch):
-    monkeypatch.setattr(induced, "MOST_IN_MEMORY", 20)
+def test_induced_order_with_queues_on_disk():
     rng = np.random.default_rng(1)
     for _ in range(60):
         depth, letters = int(rng.integers(3, 12)), int(rng.integers(1, 5))
         strings = [bytes(rng.integers(97, 97 + letters, rng.integers(0, 30)).astype(np.uint8)) for _ in range(rng.integers(1, 8))]
         text = b"\xff".join(strings) + b"\xff"
-        order, shared = map(np.concatenate, zip(*induced.suffix_order(np.frombuffer(text, np.uint8), depth)))
         padded = text + bytes(depth + 1)
+        found = induced.suffix_order(np.frombuffer(padded, np.uint8), depth, allowance=int(rng.integers(1, 2_000)))
+        order, shared = map(np.concatenate, zip(*found))
         keys = [padded[at:at + depth] for at in order]
         assert sorted(order) == list(range(len(text))) and keys == sorted(keys, reverse=True)
         for n in range(1, len(keys)):
             assert shared[n] == len(os.path.commonprefix([keys[n - 1], keys[n]]))
 
 
+def test_a_text_far_larger_than_the_allowance():
+    rng = np.random.default_rng(2)
+    text = induced.on_disk(3_000_051, np.uint8)
+    text[:3_000_000] = rng.choice(np.frombuffer(b"aaab \xff", np.uint8), 3_000_000)
+    text[1_000_000:1_200_000] = text[:200_000]
+    text[2_999_999] = induced.END
+    tracemalloc.start()
+    seen, last = np.zeros(3_000_000, bool), None
+    for positions, prefixes in induced.suffix_order(text, 50, allowance=200_000):
+        seen[positions] = True
+        around = positions if last is None else np.r_[last, positions]
+        for n in range(1, len(around), 499):
+            a, b = (text[at:at + 50].tobytes() for at in around[n - 1:n + 1])
+            assert a >= b and prefixes[n - 1 + (last is None)] == len(os.path.commonprefix([a, b]))
+        last = positions[-1]
+    assert seen.all() and tracemalloc.get_traced_memory()[1] < 60_000_000
+    tracemalloc.stop()
+
+
 @pytest.mark.parametrize("width", [2, 5])
 def test_near_duplicates(documents, none, texts, width):
     sets = {n: shingle_set(text or "", width) for n, text in texts.items()}
