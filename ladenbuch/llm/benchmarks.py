@@ -25,7 +25,7 @@ FILTER_SLOTS = 1 << 23
 
 
 def _seeds(frame: DataFrame, shortest: int, possible=None) -> DataFrame:
-    """Every sequence of ``shortest`` words per row: ``id``, ``at`` (first word), ``words`` (of the row), ``seed``.
+    """Every sequence of ``shortest`` words per row: ``id``, ``row`` (a number that tells rows apart), ``at`` (first word), ``words`` (of the row), ``seed``.
 
     ``possible``, a broadcast bit table, leaves out seeds that the benchmark cannot hold.
     """
@@ -45,13 +45,14 @@ def _seeds(frame: DataFrame, shortest: int, possible=None) -> DataFrame:
                     seeds, starts = seeds[keep], starts[keep]
                 owner = np.searchsorted(words.first, starts, "right") - 1
                 yield pa.RecordBatch.from_arrays([
-                    batch["id"].slice(row, len(offsets) - 1).take(pa.array(owner)),
+                    *[batch[name].slice(row, len(offsets) - 1).take(pa.array(owner)) for name in ("id", "row")],
                     pa.array(starts - words.first[owner], pa.int32()),
                     pa.array(np.diff(words.first)[owner], pa.int32()),
                     pa.array(seeds.view(np.int64)),
-                ], ["id", "at", "words", "seed"])
+                ], ["id", "row", "at", "words", "seed"])
 
-    return frame.mapInArrow(emit, "id long, at int, words int, seed long")
+    numbered = frame.select("id", F.monotonically_increasing_id().alias("row"), "text")
+    return numbered.mapInArrow(emit, "id long, row long, at int, words int, seed long")
 
 
 def _seed_filter(seeds: DataFrame) -> bytes:
@@ -106,18 +107,21 @@ def benchmark_overlap(
     """Pairs of a document and a benchmark item of which it covers at least ``least_coverage``.
 
     Returns ``doc_id``, ``item_id``, ``item_words``, ``covered_words`` and ``coverage``.
-    Items with one text count once, under their smallest ID. Null and empty texts and
+    Every item is reported, also where several have one text; rows that repeat an item's ID
+    and text count once. Every document row is judged by itself, so repeated or missing IDs
+    join no texts, and a row that is there twice is reported twice. Null and empty texts and
     items of fewer than ``shortest`` words match nothing; an empty benchmark gives an
     empty result. Other columns are ignored.
     """
     spark = documents.sparkSession
     items = benchmark.select(F.col(item_column).cast("long").alias("id"), F.col(item_text_column).cast("string").alias("text"))
-    wanted = _seeds(items.groupBy("text").agg(F.min("id").alias("id")).select("id", "text"), shortest)
+    named = items.select(F.xxhash64("text").alias("item"), F.col("id").alias("item_id")).distinct()
+    wanted = _seeds(items.select("text").distinct().select(F.xxhash64("text").alias("id"), "text"), shortest)
     possible = spark.sparkContext.broadcast(_seed_filter(wanted))
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    found = _seeds(texts, shortest, possible).select(F.col("id").alias("doc_id"), F.col("at").alias("doc_at"), "seed")
-    hits = found.join(wanted.select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), "words", "seed"), "seed")
-    pairs = hits.groupBy("doc_id", "item_id", "words").agg(F.collect_set(F.struct("doc_at", "item_at")).alias("hits"))
+    found = _seeds(texts, shortest, possible).select(F.col("id").alias("doc_id"), "row", F.col("at").alias("doc_at"), "seed")
+    hits = found.join(wanted.select(F.col("id").alias("item"), F.col("at").alias("item_at"), "words", "seed"), "seed")
+    pairs = hits.groupBy("doc_id", "row", "item", "words").agg(F.collect_set(F.struct("doc_at", "item_at")).alias("hits"))
 
     def cover(batches):
         for batch in batches:
@@ -127,12 +131,13 @@ def benchmark_overlap(
             ends = np.cumsum(hits.value_lengths().to_numpy())
             covered = [tile(part, shortest) for part in np.split(places, ends[:-1])] if len(ends) else []
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["item_id"], batch["words"], pa.array(covered, pa.int32())],
-                ["doc_id", "item_id", "item_words", "covered_words"],
+                [batch["doc_id"], batch["item"], batch["words"], pa.array(covered, pa.int32())],
+                ["doc_id", "item", "item_words", "covered_words"],
             )
 
     coverage = F.col("covered_words") / F.col("item_words")
     return (
-        pairs.mapInArrow(cover, "doc_id long, item_id long, item_words int, covered_words int")
-        .withColumn("coverage", coverage).where(F.col("coverage") >= least_coverage)
+        pairs.mapInArrow(cover, "doc_id long, item long, item_words int, covered_words int")
+        .withColumn("coverage", coverage).where(F.col("coverage") >= least_coverage).join(named, "item")
+        .select("doc_id", "item_id", "item_words", "covered_words", "coverage")
     )

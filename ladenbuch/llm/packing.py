@@ -6,8 +6,9 @@ pieces there are of each length, a table with one row per length, so that plan i
 made once and the pieces find their places by length and number.
 
 The plan looks for exact complements: starting from the longest piece, the gap it
-leaves is filled by one, two or three lengths that add up to it, as often as the
-pieces last. What finds no complement is placed by best fit, longest first.
+leaves is filled by one, two or three lengths that add up to it, looked up in an index of
+such sums, as often as the pieces last. What finds no complement is placed by best fit,
+longest first.
 """
 
 from __future__ import annotations
@@ -68,61 +69,109 @@ def _piece_batch(rows: list[tuple]) -> pa.RecordBatch:
     ], ["doc_id", "piece", "start", "length", "ids"])
 
 
-def _complement(counts: np.ndarray, gap: int) -> tuple[int, ...]:
-    """One, two or three available lengths that add up to ``gap``; empty if there are none."""
-    if counts[gap]:
-        return (gap,)
+class ComplementIndex:
+    """Which available lengths add up to a gap: sums of one, two and three lengths, looked up by their total.
 
-    def pair(total: int) -> tuple[int, ...]:
-        larger = np.arange((total + 1) // 2, total)
-        fits = (counts[larger] > 0) & (counts[total - larger] > (2 * larger == total))
-        return (int(larger[fits][-1]), int(total - larger[fits][-1])) if fits.any() else ()
-
-    if found := pair(gap):
-        return found
-    for largest in np.flatnonzero(counts[:gap])[::-1]:
-        if 3 * largest < gap:
-            break
-        counts[largest] -= 1
-        found = pair(gap - int(largest))
-        counts[largest] += 1
-        if found:
-            return (int(largest), *found)
-    return ()
-
-
-def sequence_plan(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
-    """Make-ups of sequences and how many there are of each, using up all ``counts`` pieces per length.
-
-    Every step uses up a length, or all open sequences of one make-up, so the number of
-    make-ups depends on the capacity and not on the number of pieces. Where few lengths
-    have complements, exact fits can use up the short pieces that others need; if best fit
-    alone then takes fewer sequences, its plan counts.
+    ``counts`` holds the pieces left per length and may shrink between look-ups. Per sum
+    the index keeps the largest length of one combination; when its pieces have run out, the
+    next one takes its place.
     """
-    left = np.zeros(capacity + 1, np.int64)
-    for length, count in counts.items():
-        left[length] = count
-    plan = [((capacity,), int(left[capacity]))] if left[capacity] else []
-    left[capacity] = 0
-    residual = np.zeros(capacity + 1, np.int64)
+
+    def __init__(self, counts: np.ndarray) -> None:
+        self.counts = counts
+        self.pairs, self.triples = np.zeros((2, len(counts)), np.int64)
+        lengths = np.flatnonzero(counts)
+        for largest in lengths:
+            sums = largest + lengths[lengths <= largest]
+            self.pairs[sums[sums < len(counts)]] = largest
+        for largest in lengths:
+            self.triples[largest + np.flatnonzero(self.pairs[:len(counts) - largest])] = largest
+
+    def complement(self, gap: int) -> tuple[int, ...]:
+        """One, two or three available lengths that add up to ``gap``; empty if there are none."""
+        if self.counts[gap]:
+            return (gap,)
+        if larger := self._larger_of_pair(gap):
+            return larger, gap - larger
+        while largest := int(self.triples[gap]):
+            if self.counts[largest]:
+                self.counts[largest] -= 1
+                larger = self._larger_of_pair(gap - largest, keep=True)
+                self.counts[largest] += 1
+                if larger:
+                    return largest, larger, gap - largest - larger
+            others = np.arange(1, largest)
+            others = others[(self.counts[others] > 0) & (self.pairs[gap - others] > 0)]
+            self.triples[gap] = others[-1] if len(others) else 0
+        return ()
+
+    def _larger_of_pair(self, total: int, keep: bool = False) -> int:
+        """The larger length of an available pair, or 0; ``keep`` leaves the index as it is."""
+        larger = int(self.pairs[total])
+        if larger and not (self.counts[larger] and self.counts[total - larger] > (2 * larger == total)):
+            others = np.arange((total + 1) // 2, larger)
+            others = others[(self.counts[others] > 0) & (self.counts[total - others] > (2 * others == total))]
+            larger = int(others[-1]) if len(others) else 0
+            if not keep:
+                self.pairs[total] = larger
+        return larger
+
+
+def _exact_fits(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
+    """Sequences without a gap, from the longest pieces on, as long as the pieces last."""
+    left = counts.copy()
+    index = ComplementIndex(left)
+    plan = []
     for length in range(capacity - 1, 0, -1):
         while left[length]:
             left[length] -= 1
-            found = _complement(left, capacity - length)
+            found = index.complement(capacity - length)
             left[length] += 1
             if not found:
-                residual[length], left[length] = left[length], 0
                 break
             makeup = (length, *found)
             times = min(int(left[x]) // makeup.count(x) for x in set(makeup))
             plan.append((makeup, times))
             for x in makeup:
                 left[x] -= times
-    plan += _best_fit(residual, capacity)
+    return plan
+
+
+def sequence_plan(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
+    """Make-ups of sequences and how many there are of each, using up all ``counts`` pieces per length.
+
+    Every step uses up a length, or all open sequences of one make-up, so the number of
+    make-ups depends on the capacity and not on the number of pieces. Exact fits can use up
+    the short pieces that long ones without a complement need. Therefore only so many of them
+    are taken, in their order, as cost no sequence more than best fit alone.
+    """
     every = np.zeros(capacity + 1, np.int64)
     for length, count in counts.items():
         every[length] = count
-    return min(plan, _best_fit(every, capacity), key=lambda p: sum(times for _, times in p))
+    full = [((capacity,), int(every[capacity]))] if every[capacity] else []
+    every[capacity] = 0
+    exact = _exact_fits(every, capacity)
+
+    def planned(taken: int) -> list[tuple[tuple[int, ...], int]]:
+        rest = every.copy()
+        for makeup, times in exact[:taken]:
+            np.subtract.at(rest, list(makeup), times)
+        return exact[:taken] + _best_fit(rest, capacity)
+
+    def size(plan: list[tuple[tuple[int, ...], int]]) -> int:
+        return sum(times for _, times in plan)
+
+    best = planned(0)
+    most = size(best)
+    low, high = 0, len(exact)
+    while low < high:
+        middle = (low + high + 1) // 2
+        plan = planned(middle)
+        if size(plan) <= most:
+            best, low = plan, middle
+        else:
+            high = middle - 1
+    return full + best
 
 
 def _best_fit(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:

@@ -9,8 +9,8 @@ from array import array
 from tokenizers import Tokenizer
 
 # Words, and words without case and punctuation, kept per process; a full store starts afresh.
-MOST_WORDS = 500_000
-MOST_STEMS = 1_000_000
+MOST_WORDS = 150_000
+MOST_STEMS = 300_000
 # Punctuation that ends a word and forms a token sequence of its own. An apostrophe may start a contraction.
 CLOSING = string.punctuation.replace("'", "")
 # First letter beyond the Latin blocks, whose letters have one lower-case letter each.

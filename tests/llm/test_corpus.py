@@ -1,6 +1,7 @@
 """The corpus operators against plain statements of what they return, on small made-up texts."""
 
 import hashlib
+import itertools
 import os
 import random
 import textwrap
@@ -15,7 +16,7 @@ from ladenbuch.llm.chat import format_conversation, format_trees, read_conversat
 from ladenbuch.llm.licenses import RULES, SENTENCES, recognised, scan_licenses
 from ladenbuch.llm.near_duplicates import near_duplicates, shingle_set
 from ladenbuch.llm.neighbours import nearest_neighbours
-from ladenbuch.llm.packing import packed, sequence_plan
+from ladenbuch.llm.packing import ComplementIndex, packed, sequence_plan
 from ladenbuch.llm.repeated_bytes import remove_repeated_bytes
 from ladenbuch.llm.windows import remove_repeated_windows
 
@@ -166,6 +167,48 @@ def test_benchmark_items_in_any_order(spark, documents, none):
     assert benchmark_overlap(docs, items.limit(0)).isEmpty()
 
 
+def _covered_by_tiles(document, item, shortest):
+    """Words of an item covered when the longest free match is marked again and again, found by trying all places."""
+    taken, used, total = set(), set(), 0
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(document)):
+            for j in range(len(item)):
+                n = 0
+                while (i + n < len(document) and j + n < len(item) and document[i + n] == item[j + n]
+                       and i + n not in taken and j + n not in used):
+                    n += 1
+                best = max(best, (n, -i, -j))
+        if best[0] < shortest:
+            return total
+        size, i, j = best[0], -best[1], -best[2]
+        taken |= set(range(i, i + size))
+        used |= set(range(j, j + size))
+        total += size
+
+
+def test_benchmark_overlap_against_plain_tiling(spark):
+    rng = random.Random(12)
+    items = [(n, " ".join(rng.choices("abcdefghijkl", k=rng.randint(4, 25)))) for n in range(12)]
+    items += [(20, items[0][1]), (None, items[1][1]), (21, "a b"), (22, None), (0, items[0][1])]
+    documents = []
+    for n in range(40):
+        parts = [rng.choice(items[:12])[1].split() for _ in range(rng.randint(1, 2))]
+        words = [word for part in parts for word in (part if rng.random() < 0.5 else part[len(part) // 2:] + ["x"] + part[:len(part) // 2])]
+        documents.append((n % 30 if n % 7 else None, " ".join(words)))
+    documents.append(documents[1])
+    found = benchmark_overlap(spark.createDataFrame(documents, "doc_id long, text string").repartition(3),
+                              spark.createDataFrame(items, "item_id long, text string"))
+    expected = []
+    for doc_id, text in documents:
+        for item_id, item in set(items):
+            wanted = (item or "").split()
+            covered = _covered_by_tiles(text.split(), wanted, 5) if len(wanted) >= 5 else 0
+            if covered and covered >= 0.8 * len(wanted):
+                expected.append((str(doc_id), str(item_id), covered))
+    assert sorted((str(r["doc_id"]), str(r["item_id"]), r["covered_words"]) for r in found.collect()) == sorted(expected)
+
+
 def test_license_sentences_follow_ordered_rules(spark, none):
     # Made-up notices around public licence sentences.
     apache = "Licensed under the Apache License, Version 2.0.\n{}You may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
@@ -286,6 +329,22 @@ def test_plan_finds_exact_complements():
     assert sequence_plan({}, 100) == []
 
 
+def test_complement_index_finds_what_trying_all_finds():
+    rng = random.Random(3)
+    for _ in range(300):
+        counts = np.array([0] + [rng.choice([0, 0, 0, 1, 2]) for _ in range(24)])
+        index = ComplementIndex(counts)
+        for _ in range(6):
+            gap = rng.randint(1, 24)
+            pieces = [n for n, count in enumerate(counts) for _ in range(count)]
+            possible = any(sum(some) == gap for k in (1, 2, 3) for some in itertools.combinations(pieces, k))
+            found = index.complement(gap)
+            assert bool(found) == possible and (not found or sum(found) == gap)
+            assert all(found.count(n) <= counts[n] for n in found)
+            for n in found:
+                counts[n] -= 1
+
+
 def test_packed_ids_are_those_of_the_tokenizer(documents, none, texts):
     tokenizers = pytest.importorskip("tokenizers")
     plain = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
