@@ -27,7 +27,9 @@ RIDGE = 0.02
 # Lengths of the word beginnings that count as terms, so that inflected and compound forms meet.
 BEGINNINGS = (5, 6, 7, 8)
 # Words kept per process with their terms; a full store starts afresh.
-MOST_WORDS = 500_000
+MOST_WORDS = 150_000
+# Terms of texts that are looked at together, which bounds the memory beside the terms themselves.
+BLOCK = 1 << 20
 
 
 def word_terms(word: str) -> list[str]:
@@ -53,10 +55,10 @@ class TermNumbers(dict):
         self[word] = found
         return found
 
-    def of(self, text: str | None) -> tuple[list[int], float]:
+    def of(self, text: str | None) -> tuple[np.ndarray, float]:
         """Term numbers of a text's distinct words, with repeats, and the scale that makes texts of any length comparable."""
         words = set((text or "").lower().split())
-        return [number for word in words for number in self[word]], 1 / np.sqrt(len(words) + 25.0)
+        return np.array([number for word in words for number in self[word]], np.int32), 1 / np.sqrt(len(words) + 25.0)
 
 
 @dataclass
@@ -84,23 +86,30 @@ class Rows:
     def counts(self, chosen: np.ndarray) -> np.ndarray:
         """Scaled counts of the sorted term numbers ``chosen``, one row per text."""
         table = np.zeros((len(self.scales), len(chosen)))
-        if len(chosen) and len(self.numbers):
-            at = np.minimum(np.searchsorted(chosen, self.numbers), len(chosen) - 1)
-            hit = chosen[at] == self.numbers
-            np.add.at(table, (self.rows[hit], at[hit]), 1.0)
+        for part in self.parts() if len(chosen) else ():
+            numbers = self.numbers[part]
+            at = np.minimum(np.searchsorted(chosen, numbers), len(chosen) - 1)
+            hit = chosen[at] == numbers
+            np.add.at(table, (self.rows[part][hit], at[hit]), 1.0)
         return table * self.scales[:, None]
 
+    def parts(self) -> list[slice]:
+        """The terms in blocks."""
+        return [slice(start, start + BLOCK) for start in range(0, len(self.numbers), BLOCK)]
+
 
 def fitted(rows: Rows, before: np.ndarray, labels: np.ndarray, use: np.ndarray, terms: int = TERMS) -> LinearModel:
     """Select terms and fit their weights on the rows that ``use`` marks, by Newton steps with a ridge penalty."""
     size = int(rows.numbers.max()) + 1 if len(rows.numbers) else 0
-    inside = use[rows.rows]
-    positive = labels[rows.rows] > 0
-    value = rows.scales[rows.rows]
     ones, zeros = max(1, (use & (labels > 0)).sum()), max(1, (use & (labels == 0)).sum())
-    means = [np.bincount(rows.numbers[part], value[part], size) / n
-             for part, n in ((inside & positive, ones), (inside & ~positive, zeros))]
-    spread = np.sqrt(np.bincount(rows.numbers[inside], value[inside] ** 2, size) / max(1, use.sum()) + 1e-6)
+    sums = np.zeros((3, size))
+    for part in rows.parts():
+        own = rows.rows[part]
+        value, positive = rows.scales[own] * use[own], labels[own] > 0
+        for total, weight in zip(sums, (value * positive, value * ~positive, value ** 2)):
+            total += np.bincount(rows.numbers[part], weight, size)
+    means = sums[0] / ones, sums[1] / zeros
+    spread = np.sqrt(sums[2] / max(1, use.sum()) + 1e-6)
     chosen = np.sort(np.argsort(-np.abs(means[0] - means[1]) / spread, kind="stable")[:terms])
     inputs = np.column_stack([rows.counts(chosen)[use], before[use], np.ones(use.sum())])
     y, weights = labels[use].astype(float), np.zeros(inputs.shape[1])
@@ -142,7 +151,8 @@ class ToxicityChain:
                     held_out[own] = model.probabilities(rows.counts(model.chosen)[own], before[own])
             before = np.column_stack([before, held_out])
         used = np.unique(np.concatenate([model.chosen for model in models]))
-        terms = {number: term for term, number in numbers.items()}
+        kept = set(used.tolist())
+        terms = {number: term for term, number in numbers.items() if number in kept}
         for model in models:
             model.chosen = np.searchsorted(used, model.chosen)
         return cls(categories, {terms[int(number)]: n for n, number in enumerate(used)}, models)
@@ -159,7 +169,7 @@ def _rows(texts: list[str | None], words: TermNumbers) -> Rows:
     found = [words.of(text) for text in texts]
     sizes = [len(numbers) for numbers, _ in found]
     return Rows(
-        np.array([n for numbers, _ in found for n in numbers], np.int32),
+        np.concatenate([np.zeros(0, np.int32), *[numbers for numbers, _ in found]]),
         np.repeat(np.arange(len(texts), dtype=np.int32), sizes), np.array([scale for _, scale in found]),
     )
 
