@@ -30,7 +30,7 @@ from ladenbuch.llm.storage import parallelism
 from ladenbuch.llm.text import blocks, joined, run_hashes
 from ladenbuch.llm.windows import interval_lists, intervals
 
-GRAM = 20
+GRAM = 16
 # Bytes of documents per shard.
 SHARD_BYTES = 6 << 20
 SCHEMA = "doc_id long, n_bytes long, n_removed long, removed array<struct<start:long,end:long>>, kept binary"
@@ -164,6 +164,24 @@ class Shard:
                     yield chunk, np.column_stack([ids[part][row], starts[part][row] + begin, starts[part][row] + end])
 
 
+def _whole_copies(chunks: DataFrame, length: int) -> DataFrame:
+    """Per chunk, the documents whose whole text an earlier one has, with the end of their strings' starts.
+
+    All of their strings are known to go, so they need not be compared.
+    """
+    texts = chunks.select("doc_id", "chunk", F.md5("text").alias("digest"), (F.octet_length("text") - length + 1).cast("long").alias("end"))
+    texts = texts.where("end > 0")
+    firsts = texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    later = texts.join(firsts, "digest").where("doc_id > first")
+    return later.groupBy("chunk").agg(F.collect_list(F.struct("doc_id", F.lit(0).cast("long").alias("start"), "end")).alias("copies"))
+
+
+def _listed(table: pa.Table) -> np.ndarray:
+    """The copies in a chunk's answers: document, first and last (exclusive) start of a string."""
+    rows = [row for found in table["copies"].to_pylist() for row in found or ()]
+    return np.array([(row["doc_id"], row["start"], row["end"]) for row in rows], np.int64).reshape(-1, 3)
+
+
 def remove_repeated_bytes(
     documents: DataFrame, length: int = 50, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -179,6 +197,7 @@ def remove_repeated_bytes(
     """
     rows, top = numbered(documents.select(id_column, F.col(text_column).alias("_text")), id_column, unique=False)
     chunks = exchange.chunked(rows, ROW, "_text")
+    copies = _whole_copies(chunks, length)
     size = rows.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
     shards = max(parallelism(documents.sparkSession), size // SHARD_BYTES)
 
@@ -186,14 +205,16 @@ def remove_repeated_bytes(
         return joined([_anchors(data, offsets, length)[2] for _, data, offsets in blocks(table["text"])])
 
     def slices(table: pa.Table, answers: pa.Table) -> pa.Table:
-        repeated = exchange.answered(answers)
+        repeated = exchange.answered(answers.filter(answers["keys"].is_valid()))
+        copied = _listed(answers)[:, 0]
         found = []
         for row, data, offsets in blocks(table["text"]):
             starts, ends, anchors = _anchors(data, offsets, length)
-            keep = exchange.contained(anchors, repeated)
-            starts, sizes = starts[keep], (ends - starts)[keep] + length - 1
+            names = table["doc_id"].slice(row, len(offsets) - 1).to_numpy()
+            ids = names[np.searchsorted(offsets, starts, "right") - 1]
+            keep = exchange.contained(anchors, repeated) & ~np.isin(ids, copied)
+            starts, sizes, ids = starts[keep], (ends - starts)[keep] + length - 1, ids[keep]
             owner = np.searchsorted(offsets, starts, "right") - 1
-            ids = table["doc_id"].slice(row, len(offsets) - 1).to_numpy()[owner]
             shard = ((anchors[keep] >> np.uint64(20)) % np.uint64(shards)).astype(np.int32)
             hashes = run_hashes(_BYTES[data], starts, starts + sizes)
             first, _ = _first_of_equal(hashes)
@@ -232,7 +253,8 @@ def remove_repeated_bytes(
             yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.int32()), pa.array([found.tobytes()], pa.binary())], ["chunk", "found"])
 
     def cut(table: pa.Table, matches: pa.Table) -> pa.Table:
-        found = joined([np.frombuffer(x.as_buffer(), np.int64) for x in matches["found"]], np.int64).reshape(-1, 3)
+        found = [np.frombuffer(x.as_buffer(), np.int64) for x in matches["found"] if x.is_valid]
+        found = np.vstack([joined(found, np.int64).reshape(-1, 3), _listed(matches)])
         found = found[np.argsort(found[:, 0], kind="stable")]
         out = []
         for row, data, offsets in blocks(table["text"]):
@@ -253,11 +275,11 @@ def remove_repeated_bytes(
             }))
         return pa.concat_tables(out)
 
-    answers = exchange.repeated_keys(chunks, keys_of)
+    answers = exchange.repeated_keys(chunks, keys_of).unionByName(copies, allowMissingColumns=True)
     dealt = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         slices, "shard int, chunk int, ids binary, starts binary, same binary, sizes binary, bytes binary"
     )
-    matches = dealt.groupBy("shard").applyInArrow(match, "chunk int, found binary")
+    matches = dealt.groupBy("shard").applyInArrow(match, "chunk int, found binary").unionByName(copies, allowMissingColumns=True)
     found = chunks.groupBy("chunk").cogroup(matches.groupBy("chunk")).applyInArrow(cut, SCHEMA)
     return found.withColumn("doc_id", known_id("doc_id", top))
 
