@@ -442,6 +442,13 @@ def typed_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.typed_gold_tables(spark, gold_layer(spark, data_dir))
 
 
+def publish_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five reporting views as persistent SQL views over written gold tables, with their rows and revenue."""
+    from ladenbuch.plans import sql_views
+
+    return sql_views.publish_sql_views(spark, gold_layer(spark, data_dir))
+
+
 # ---------------------------------------------------------------- incremental loads
 
 
@@ -458,6 +465,14 @@ def _source_folder(spark: SparkSession, name: str, data_dir: str) -> str:
     return "/".join([settings.table_root(spark), name, f"source={sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"])
 
 
+def _stream_folders(spark: SparkSession, name: str, data_dir: str, source: str) -> tuple[str, str]:
+    """A stream's source and where it keeps its state; a replaced source file is streamed from the start."""
+    from ladenbuch.streaming.generations import state_folder
+
+    path = f"{data_dir.rstrip('/')}/{source}.parquet"
+    return path, state_folder(spark, path, _source_folder(spark, name, data_dir))
+
+
 def incremental_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges the extract into a stored silver table one ingest day at a time."""
     from ladenbuch.plans.incremental import DailySilverLog
@@ -495,39 +510,35 @@ def sales_stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver kept current from the sales extract read as a stream, with checkpointed restart."""
     from ladenbuch.streaming import jobs as streams
 
-    return streams.sales_stream_silver(spark, f"{data_dir.rstrip('/')}/sales_master.parquet",
-                                       _source_folder(spark, "stream_silver", data_dir))
+    return streams.sales_stream_silver(spark, *_stream_folders(spark, "stream_silver", data_dir, "sales_master"))
 
 
 def stream_logistics_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay alerts raised and retracted from the sales stream at the fixed nine-day threshold."""
     from ladenbuch.streaming import jobs as streams
 
-    return streams.stream_logistics_alerts(spark, f"{data_dir.rstrip('/')}/sales_master.parquet",
-                                           _source_folder(spark, "stream_alerts", data_dir))
+    return streams.stream_logistics_alerts(spark, *_stream_folders(spark, "stream_alerts", data_dir, "sales_master"))
 
 
 def stream_daily_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue per channel from the sales stream, late arrivals routed to their own table."""
     from ladenbuch.streaming import jobs as streams
 
-    return streams.stream_daily_channel_revenue(spark, f"{data_dir.rstrip('/')}/sales_master.parquet",
-                                                _source_folder(spark, "stream_daily_revenue", data_dir))
+    return streams.stream_daily_channel_revenue(spark, *_stream_folders(spark, "stream_daily_revenue", data_dir, "sales_master"))
 
 
 def stream_latest_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current stock per store and SKU from the stream of stock snapshots."""
     from ladenbuch.streaming import jobs as streams
 
-    return streams.stream_latest_stock(spark, f"{data_dir.rstrip('/')}/inventory_levels.parquet",
-                                       _source_folder(spark, "stream_stock", data_dir))
+    return streams.stream_latest_stock(spark, *_stream_folders(spark, "stream_stock", data_dir, "inventory_levels"))
 
 
 def web_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clickstream sessions per cookie, split at 30 minutes of inactivity; copies dropped, late events set aside."""
     from ladenbuch.streaming import jobs as streams
 
-    return streams.web_sessions(spark, f"{data_dir.rstrip('/')}/web_traffic.parquet", _source_folder(spark, "web", data_dir))
+    return streams.web_sessions(spark, *_stream_folders(spark, "web", data_dir, "web_traffic"))
 
 
 def web_conversion_by_lead_source(spark: SparkSession, data_dir: str) -> DataFrame:

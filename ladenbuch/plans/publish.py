@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,50 +82,54 @@ def export_gold_layer(
     for name, folder in folders.items():
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
         spark.catalog.createTable(f"{database}.{name}", path=folder, source="csv", schema=text_schemas[name],
-                                  header="true")
+                                  header="true", multiLine="true", escape='"')
     back = {
-        name: spark.read.schema(text_schemas[name]).option("header", True).option("multiLine", True).csv(folder)
+        name: spark.read.schema(text_schemas[name]).option("header", True).option("multiLine", True).option("escape", '"').csv(folder)
         for name, folder in folders.items()
     }
     counts = {r["table_name"]: r["row_count"] for r in read_back_counts(back).collect()}
     return _counts(spark, counts)
 
 
-TYPED_FACT = [
-    ("Transaction_ID", None), ("Date_Key", None), ("Customer_Key", None), ("Product_Key", None),
-    ("Store_Key", None), ("Logistics_Key", None), ("Quantity", "smallint"), ("Unit_Price_EUR", "decimal(10,2)"),
-    ("Net_Price_EUR", "decimal(10,2)"), ("Net_Total_Calc", "decimal(12,2)"), ("VAT_Amount", "decimal(10,2)"),
-    ("Gross_Total_Calc", "decimal(12,2)"), ("Revenue_EUR", "decimal(12,2)"), ("Discount_Rate", "decimal(5,4)"),
-    ("Tax_Rate_MwSt", "decimal(4,4)"), ("Return_Status", None), ("Is_Wholesale", None), ("Customer_Feedback", None),
-    ("Channel", None), ("Lead_Source", None), ("Postal_Code_Clean", None),
-]
+TYPED_FACT = {
+    "Transaction_ID": "string", "Date_Key": "int", "Customer_Key": "int", "Product_Key": "int", "Store_Key": "int",
+    "Logistics_Key": "int", "Quantity": "smallint", "Unit_Price_EUR": "decimal(10,2)", "Net_Price_EUR": "decimal(10,2)",
+    "Net_Total_Calc": "decimal(12,2)", "VAT_Amount": "decimal(10,2)", "Gross_Total_Calc": "decimal(12,2)",
+    "Revenue_EUR": "decimal(12,2)", "Discount_Rate": "decimal(5,4)", "Tax_Rate_MwSt": "decimal(4,4)",
+    "Return_Status": "tinyint", "Is_Wholesale": "boolean", "Customer_Feedback": "tinyint", "Payment_Method": "string",
+    "Lead_Source": "string", "Channel": "string", "Postal_Code_Clean": "string", "Processing_Time_Days": "tinyint",
+    "Customer_Hash": "string",
+}
+TYPED_DIMENSIONS = {"Year": "smallint", "Quarter": "tinyint", "Month": "tinyint", "Week": "tinyint", "Processing_Time_Days": "tinyint"}
 # Defaults that replace NULL in the typed fact.
 TYPED_DEFAULTS = {"Discount_Rate": 0, "Tax_Rate_MwSt": 0.19, "Return_Status": 0, "Is_Wholesale": False}
 
 
+def typed(name: str, kind: str) -> Column:
+    """A column in its declared type; decimals round half away from zero, whole numbers are cut, NULL when out of range."""
+    value = F.col(name)
+    if kind in ("smallint", "tinyint"):
+        value = value.try_cast("double")
+        value = value - value % F.lit(1.0)
+    value = value.try_cast(kind)
+    if name in TYPED_DEFAULTS:
+        value = F.coalesce(value, F.lit(TYPED_DEFAULTS[name]).cast(kind))
+    return value.alias(name)
+
+
 def typed_fact(fact: DataFrame) -> DataFrame:
-    """The fact with declared types: decimals rounded half away from zero, NULL when out of range."""
-    cols = []
-    for name, kind in TYPED_FACT:
-        c = F.col(name)
-        if kind == "smallint":
-            c = c.try_cast("double")
-            c = (c - (c % F.lit(1.0))).try_cast("smallint")
-        elif kind is not None:
-            c = c.try_cast(kind)
-        if name in TYPED_DEFAULTS:
-            default = F.lit(TYPED_DEFAULTS[name])
-            c = F.coalesce(c, default.cast(kind) if kind else default)
-        cols.append(c.alias(name))
-    return fact.select(cols)
+    """The fact with all its columns in their declared types, defaults in place of NULL."""
+    return fact.select(*[typed(name, kind) for name, kind in TYPED_FACT.items()])
+
+
+def typed_dimension(dimension: DataFrame) -> DataFrame:
+    """A dimension with its keys and small numbers in their declared types."""
+    kinds = {c: "int" if c.endswith("_Key") else TYPED_DIMENSIONS.get(c) for c in dimension.columns}
+    return dimension.select(*[typed(name, kind) if kind else F.col(name) for name, kind in kinds.items()])
 
 
 def typed_gold_tables(spark: SparkSession, gold: GoldLayer, database: str = "ladenbuch_typed") -> DataFrame:
     """Stores the typed fact and the five dimensions (keys as int) in the catalog; returns the fact."""
     store = TableStore(spark, database=database)
-    typed = {"fact_sales": typed_fact(gold.fact)}
-    for name, df in gold.tables().items():
-        if name != "fact_sales":
-            keys = [c for c in df.columns if c.endswith("_Key")]
-            typed[name] = df.select(*[F.col(c).cast("int").alias(c) if c in keys else F.col(c) for c in df.columns])
-    return store.write_many(typed)["fact_sales"]
+    tables = {name: typed_fact(df) if name == "fact_sales" else typed_dimension(df) for name, df in gold.tables().items()}
+    return store.write_many(tables)["fact_sales"]

@@ -17,8 +17,14 @@ from pyspark.sql.utils import AnalysisException
 
 from ladenbuch.sources.schemas import PURCHASING_SCHEMAS, SOURCE_SCHEMAS
 
-# Field values of delimited text that mean "missing".
-MISSING_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A", "<NA>"]
+# Field values of delimited text that mean "missing", as common tools write them.
+MISSING_TOKENS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL",
+    "NaN", "None", "n/a", "nan", "null",
+]
+# Delimited sources whose fields may hold line breaks (free text). Spark cannot split their
+# files, so large ones should come as several files; all others are split.
+SOURCES_WITH_LINE_BREAKS = {"sales_master"}
 
 READABLE = SOURCE_SCHEMAS | PURCHASING_SCHEMAS
 
@@ -82,7 +88,7 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("mode", "FAILFAST")
-        .option("multiLine", True)
+        .option("multiLine", name in SOURCES_WITH_LINE_BREAKS)
         .option("escape", '"')
         .csv(os.path.join(base, f"{name}.csv"))
     )

@@ -9,6 +9,7 @@ SELECT Transaction_ID, Date_Key, Customer_Key, Product_Key, Store_Key, Logistics
        TRY_CAST(round(CAST(CAST(Revenue_EUR AS VARCHAR) AS DECIMAL(38,20)), 2) AS DECIMAL(12,2)) AS Revenue_EUR,
        coalesce(TRY_CAST(Discount_Rate AS DECIMAL(5,4)), 0) AS Discount_Rate,
        coalesce(TRY_CAST(Tax_Rate_MwSt AS DECIMAL(4,4)), 0.19) AS Tax_Rate_MwSt,
-       coalesce(Return_Status, 0) AS Return_Status, coalesce(Is_Wholesale, false) AS Is_Wholesale,
-       Customer_Feedback, Channel, Lead_Source, Postal_Code_Clean
+       coalesce(TRY_CAST(Return_Status AS TINYINT), 0) AS Return_Status, coalesce(Is_Wholesale, false) AS Is_Wholesale,
+       TRY_CAST(Customer_Feedback AS TINYINT) AS Customer_Feedback, Payment_Method, Lead_Source, Channel, Postal_Code_Clean,
+       TRY_CAST(Processing_Time_Days AS TINYINT) AS Processing_Time_Days
 FROM fact

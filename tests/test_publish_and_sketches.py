@@ -2,13 +2,14 @@
 
 import datetime as dt
 import os
+from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from ladenbuch import jobs
 from ladenbuch.operators import cleaning
-from ladenbuch.plans.publish import typed_fact
+from ladenbuch.plans.publish import TYPED_FACT, export_gold_layer, typed_fact
 
 from .compare import duck
 from .conftest import data_dir
@@ -30,6 +31,20 @@ def test_typed_fact_rounds_half_away_and_applies_defaults(spark):
     assert big["Quantity"] is None
 
 
+def test_typed_tables_have_all_columns_in_their_types(spark):
+    typed = jobs.typed_gold_tables(spark, data_dir("sf0.001"))
+    assert dict(typed.dtypes) == TYPED_FACT and set(typed.columns) == set(jobs.fact_sales(spark, data_dir("sf0.001")).columns)
+    dates = dict(spark.table("ladenbuch_typed.dim_date").dtypes)
+    assert (dates["Date_Key"], dates["Year"], dates["Month"]) == ("int", "smallint", "tinyint")
+
+
+def test_exported_text_with_quotes_and_line_breaks_is_one_row(spark, scratch_dir):
+    gold = jobs.gold_layer(spark, data_dir("sf0.001"))
+    odd = gold.fact.withColumn("Lead_Source", F.lit('say "a,\n", b'))  # made up for the test
+    counts = {r["table_name"]: r["row_count"] for r in export_gold_layer(spark, replace(gold, fact=odd), scratch_dir).collect()}
+    assert counts["fact_sales"] == odd.count() == spark.table("ladenbuch_export.fact_sales").count()
+
+
 def test_sketches_stay_within_their_bounds(spark):
     folder = data_dir("sf0.01")
     g = jobs.gold_layer(spark, folder)

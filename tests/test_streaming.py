@@ -1,11 +1,16 @@
 """Streams over split input files: final state equals the batch result, also after a restart."""
 
+import datetime as dt
+import glob
 import os
+import shutil
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ladenbuch import jobs
+from ladenbuch.operators import cleaning
+from ladenbuch.plans.gold import raw_sales
 from ladenbuch.sources.schemas import SOURCE_SCHEMAS
 from ladenbuch.streaming import jobs as streams
 
@@ -47,8 +52,6 @@ def test_stream_silver_restarts_to_batch_result(spark, scratch_dir):
 
 
 def test_latest_stock_ignores_late_older_snapshots(spark, scratch_dir):
-    import datetime as dt
-
     schema = SOURCE_SCHEMAS["inventory_levels"]
     # Two made-up snapshots: a newer one, then an older one recorded late.
     newer = [(1, dt.date(2025, 1, 5), "S", "P", 10, 0, dt.datetime(2025, 1, 5, 20))]
@@ -62,7 +65,7 @@ def test_latest_stock_ignores_late_older_snapshots(spark, scratch_dir):
     assert [(r["Snapshot_Id"], r["Stock_On_Hand"]) for r in got] == [(1, 10)]
 
 
-def test_stream_alerts_and_daily_revenue_match_silver(spark, scratch_dir):
+def test_stream_alerts_match_silver(spark, scratch_dir):
     folder = data_dir("sf0.01")
     source = os.path.join(folder, "sales_master.parquet")
     silver = jobs.silver_sales(spark, folder)
@@ -70,11 +73,59 @@ def test_stream_alerts_and_daily_revenue_match_silver(spark, scratch_dir):
     expected = silver.where(F.col("Processing_Time_Days") >= 9).select("Transaction_ID")
     assert alerts.select("Transaction_ID").exceptAll(expected).count() == 0
     assert expected.exceptAll(alerts.select("Transaction_ID")).count() == 0
-    daily = streams.stream_daily_channel_revenue(spark, source, os.path.join(scratch_dir, "daily"))
-    totals = daily.agg(F.sum("On_Time_Orders") + F.sum("Late_Orders")).first()[0]
-    assert totals == silver.count()
-    late_rows = streams.read_late_arrivals(spark, os.path.join(scratch_dir, "daily"))
-    assert late_rows.count() >= daily.agg(F.sum("Late_Orders")).first()[0]
     changes = streams.read_alert_changes(spark, os.path.join(scratch_dir, "alerts"))
     raised = changes.where("Is_Alert").select("Transaction_ID").distinct()
     assert expected.exceptAll(raised).count() == 0  # every final alert was raised on the way
+
+
+def test_closed_days_keep_their_sales(spark, scratch_dir):
+    folder = data_dir("sf0.01")
+    root = os.path.join(scratch_dir, "daily")
+    found = streams.stream_daily_channel_revenue(spark, os.path.join(folder, "sales_master.parquet"), root).collect()
+    by_day = {}
+    for r in found:
+        by_day.setdefault(r["Date"], {})[r["Channel"]] = (r["On_Time_Orders"], r["On_Time_Revenue_EUR"])
+    raw = raw_sales(spark, folder)
+    for day in sorted(by_day)[40::230]:
+        close = dt.datetime.combine(day, dt.time(), dt.timezone.utc) + dt.timedelta(days=8)
+        then = cleaning.silver_sales(raw.where(F.unix_micros("Ingested_At") < int(close.timestamp()) * 10**6), "x")
+        expected = then.where(F.col("Date") == F.lit(day)).groupBy("Channel").agg(
+            F.count("*").alias("n"), F.coalesce(F.sum(F.col("Revenue_EUR").cast("decimal(38,2)")), F.lit(0)).cast("double").alias("eur"))
+        assert {c: v for c, v in by_day[day].items() if v[0]} == {r["Channel"]: (r["n"], r["eur"]) for r in expected.collect()}
+    silver = jobs.silver_sales(spark, folder).select(*streams.STREAM_SILVER_COLUMNS)
+    late = silver.where(F.unix_micros("Ingested_At") >= F.unix_micros(F.date_add("Date", 8).cast("timestamp")))
+    stored = streams.read_late_arrivals(spark, root)
+    assert stored.exceptAll(late).isEmpty() and late.exceptAll(stored).isEmpty()
+    assert sum(r["Late_Orders"] for r in found) == late.count() < sum(r["On_Time_Orders"] for r in found)
+
+
+def test_a_sale_corrected_after_its_day_counts_twice(spark, scratch_dir):
+    def row(number, date, day, price, channel="App"):
+        made = dict.fromkeys(SOURCE_SCHEMAS["sales_master"].names)
+        made |= {"Transaction_ID": number, "Date": date, "Unit_Price_EUR": price, "Quantity": "1", "Channel": channel,
+                 "Ingested_At": dt.datetime(2025, 1, day, 12, tzinfo=dt.timezone.utc)}
+        return tuple(made.values())
+
+    # Made-up sales: one corrected after its day closed, one in time, one with a channel to be filled in.
+    rows = [row("a", "2025-01-02", 2, "100"), row("a", "2025-01-02", 20, "200"), row("b", "2025-01-02", 2, "10"),
+            row("b", "2025-01-02", 3, "20"), row("c", "2025-01-02", 4, "1", None), row("c", "2025-01-02", 4, "1", None)]
+    path = os.path.join(scratch_dir, "sales")
+    spark.createDataFrame(rows, SOURCE_SCHEMAS["sales_master"]).write.parquet(path)
+    found = streams.stream_daily_channel_revenue(spark, path, os.path.join(scratch_dir, "state")).collect()
+    assert [tuple(r)[1:] for r in found] == [("App", 143.99, 3, 238.0, 1)]
+
+
+def test_a_replaced_file_is_streamed_again(spark, scratch_dir):
+    source = spark.read.parquet(os.path.join(data_dir("sf0.001"), "inventory_levels.parquet"))
+    traffic = spark.read.parquet(os.path.join(data_dir("sf0.001"), "web_traffic.parquet"))
+    sales = spark.read.parquet(os.path.join(data_dir("sf0.001"), "sales_master.parquet"))
+    counts = []
+    for share in (0.3, 1.0):
+        for name, table in (("inventory_levels", source), ("web_traffic", traffic), ("sales_master", sales)):
+            table.limit(int(table.count() * share)).coalesce(1).write.parquet(os.path.join(scratch_dir, f"{name}-{share}"))
+            written = glob.glob(os.path.join(scratch_dir, f"{name}-{share}", "*.parquet"))[0]
+            shutil.copy(written, os.path.join(scratch_dir, f"{name}.parquet"))
+        counts.append([job(spark, scratch_dir).count() for job in (jobs.stream_latest_stock, jobs.web_sessions, jobs.sales_stream_silver)])
+    folder = data_dir("sf0.001")
+    whole = [jobs.stream_latest_stock(spark, folder).count(), jobs.web_sessions(spark, folder).count(), jobs.silver_sales(spark, folder).count()]
+    assert counts[1] == whole and counts[0] != whole
