@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladenbuch.llm.storage import parallelism
@@ -28,10 +28,15 @@ def chunked(documents: DataFrame, id_column: str, text_column: str) -> DataFrame
     return documents.select(
         F.col(id_column).cast("long").alias("doc_id"),
         F.col(text_column).cast("string").alias("text"),
-        F.pmod(F.xxhash64(F.col(id_column).cast("long")), F.lit(CHUNKS_PER_PARTITION * n)).cast("int").alias("chunk"),
+        chunk_of(F.col(id_column), n).alias("chunk"),
     ).repartition(n, "chunk")
 
 
+def chunk_of(doc_id: Column, partitions: int) -> Column:
+    """The chunk that a document belongs to."""
+    return F.pmod(F.xxhash64(doc_id.cast("long")), F.lit(CHUNKS_PER_PARTITION * partitions)).cast("int")
+
+
 def at_most_twice(keys: np.ndarray) -> np.ndarray:
     """Sorted keys, each kept once or twice."""
     keys = np.sort(keys)

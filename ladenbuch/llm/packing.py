@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladenbuch.llm.storage import parallelism
+from ladenbuch.llm.text import release_memory
 from ladenbuch.llm.tokens import word_tokenizer
 from ladenbuch.sources.intermediate import written
 
@@ -56,6 +57,8 @@ def tokenised_pieces(
                     rows = []
             if rows:
                 yield _piece_batch(rows)
+            del rows
+        release_memory()
 
     chosen = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     return chosen.mapInArrow(cut, PIECES)

@@ -27,7 +27,7 @@ from ladenbuch.llm import exchange
 from ladenbuch.llm.identity import ROW, known_id, numbered
 from ladenbuch.llm.induced import END, on_disk, suffix_order
 from ladenbuch.llm.storage import parallelism
-from ladenbuch.llm.text import blocks, joined, run_hashes
+from ladenbuch.llm.text import blocks, joined, release_memory, run_hashes
 from ladenbuch.llm.windows import interval_lists, intervals
 
 GRAM = 16
@@ -164,12 +164,15 @@ class Shard:
                     yield chunk, np.column_stack([ids[part][row], starts[part][row] + begin, starts[part][row] + end])
 
 
-def _whole_copies(chunks: DataFrame, length: int) -> DataFrame:
+def _whole_copies(rows: DataFrame, length: int) -> DataFrame:
     """Per chunk, the documents whose whole text an earlier one has, with the end of their strings' starts.
 
     All of their strings are known to go, so they need not be compared.
     """
-    texts = chunks.select("doc_id", "chunk", F.md5("text").alias("digest"), (F.octet_length("text") - length + 1).cast("long").alias("end"))
+    texts = rows.select(
+        F.col(ROW).alias("doc_id"), exchange.chunk_of(F.col(ROW), parallelism(rows.sparkSession)).alias("chunk"),
+        F.md5("_text").alias("digest"), (F.octet_length("_text") - length + 1).cast("long").alias("end"),
+    )
     texts = texts.where("end > 0")
     firsts = texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     later = texts.join(firsts, "digest").where("doc_id > first")
@@ -197,7 +200,7 @@ def remove_repeated_bytes(
     """
     rows, top = numbered(documents.select(id_column, F.col(text_column).alias("_text")), id_column, unique=False)
     chunks = exchange.chunked(rows, ROW, "_text")
-    copies = _whole_copies(chunks, length)
+    copies = _whole_copies(rows, length)
     size = rows.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
     shards = max(parallelism(documents.sparkSession), size // SHARD_BYTES)
 
@@ -251,6 +254,8 @@ def remove_repeated_bytes(
                 shard.add(batch.slice(n, 1).to_pylist()[0])
         for chunk, found in shard.matches():
             yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.int32()), pa.array([found.tobytes()], pa.binary())], ["chunk", "found"])
+        del shard
+        release_memory()
 
     def cut(table: pa.Table, matches: pa.Table) -> pa.Table:
         found = [np.frombuffer(x.as_buffer(), np.int64) for x in matches["found"] if x.is_valid]

@@ -8,6 +8,7 @@ words is hashed from two prefix sums, whatever its length.
 
 from __future__ import annotations
 
+import ctypes
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,6 +32,14 @@ _BARE[list(string.punctuation.encode())] = 0
 _powers: dict[int, np.ndarray] = {}
 
 
+def release_memory() -> None:
+    """Give memory that is free back to the system; Python workers wait for their next task with what they keep."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not in every C library
+    if trim is not None:
+        trim(0)
+
+
 def powers(base: int, count: int) -> np.ndarray:
     """``base ** 0 .. base ** (count - 1)`` modulo 2^64."""
     known = _powers.get(base)
@@ -131,6 +140,7 @@ def blocks(column: pa.Array | pa.ChunkedArray, limit: int = BLOCK_BYTES) -> Iter
         stop = min(stop, rows)
         yield row, data[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row]
         row = stop
+    release_memory()
 
 
 def joined(rows: list[np.ndarray], kind=np.uint64) -> np.ndarray:

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ladenbuch.llm.text import release_memory
+
 # A fit uses at most this many labelled documents, drawn by a hash of their ID.
 MOST_TRAINING_ROWS = 10_000
 # Terms that a model weighs: those whose presence differs most between the two classes.
@@ -194,6 +196,7 @@ def fit_toxicity_chain(
     def learn(table: pa.Table) -> pa.Table:
         values = np.column_stack([table[f"label_{n}"].to_numpy() for n in range(len(categories))])
         chain = ToxicityChain.fit(table["text"].to_pylist(), values, table["fold"].to_numpy(), categories)
+        release_memory()
         return pa.table({"model": pa.array([pickle.dumps(chain)], pa.binary())})
 
     found = rows.groupBy("sample").applyInArrow(learn, "model binary").collect()
@@ -217,6 +220,8 @@ def toxicity_probabilities(
                 part = batch.slice(start, 2000)
                 scores = model.value.probabilities(part["text"].to_pylist(), words)
                 yield pa.RecordBatch.from_arrays([part["doc_id"], *map(pa.array, scores.T)], ["doc_id", *names])
+        words.clear()
+        release_memory()
 
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     return texts.mapInArrow(score, ", ".join(["doc_id long", *(f"`{name}` double" for name in names)]))
