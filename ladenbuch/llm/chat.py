@@ -1,8 +1,8 @@
 """Chat training texts from trees of replies.
 
 A tree's branches are its paths from the root to a leaf. They are found by joining the
-replies with themselves, one step towards the root at a time; the best-scored branches
-of each tree are written out as one conversation each.
+replies with themselves, which doubles the length of the known steps each time; the
+best-scored branches of each tree are written out as one conversation each.
 
 The template writes a user turn as ``[INST] text [/INST]``, an assistant turn as
 ``text</s>`` and a turn of any other role as ``[ROLE role] text [/ROLE]``, after an
@@ -15,12 +15,11 @@ from __future__ import annotations
 import re
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladenbuch.sources.intermediate import written
 
-JOINS_PER_ROUND = 4
 _MARK = re.compile(r"([\[<])(\\*)(/?INST\]|/?ROLE|/?s>)")
 _ESCAPED = re.compile(r"([\[<])\\(\\*)(/?INST\]|/?ROLE|/?s>)")
 
@@ -74,8 +73,8 @@ def threads(turns: DataFrame, conversation: str = "conv_id", order: str = "turn"
     """Reply trees of plain conversations: every turn answers the one before it.
 
     Turns with equal ``order`` follow each other by role and text, those without any come
-    last; repeated rows are
-    turns of their own.
+    last; repeated rows are turns of their own. Turns without a conversation ID form one
+    conversation without an ID.
     """
     within = Window.partitionBy("tree_id").orderBy(F.asc_nulls_last("_order"), "role", "text")
     rows = turns.select(
@@ -87,38 +86,51 @@ def threads(turns: DataFrame, conversation: str = "conv_id", order: str = "turn"
     return rows.select("tree_id", "node", parent.alias("parent"), "role", "text", F.lit(0.0).alias("score"))
 
 
+def _at(node: str) -> Column:
+    """Join condition that ``node`` is the other side's ``at_node`` in the same tree; no tree ID counts as an ID."""
+    return F.col("tree_id").eqNullSafe(F.col("at_tree")) & (F.col(node) == F.col("at_node"))
+
+
 def branches(replies: DataFrame) -> DataFrame:
     """All root-to-leaf paths of reply trees: ``tree_id``, ``leaf``, ``path`` (nodes from the root on) and mean ``score``.
 
     ``replies`` has ``tree_id``, ``node`` (unique in its tree), ``parent`` (null for a
     root) and ``score`` (null counts as 0). A reply whose parent is missing starts a
-    tree's branch itself. The number of joins is the depth of the deepest tree; only
-    node numbers travel. Parents must not form a circle.
+    tree's branch itself; replies without a tree ID form one tree.
+
+    Joining the steps to the parent with themselves gives steps over two, four, eight
+    replies and so on. From the leaves, the longest steps are taken first and each
+    shorter one fills the gaps, so the number of joins grows with the logarithm of the
+    deepest tree. Only node numbers travel. Replies in a circle raise a ``ValueError``.
     """
     nodes = written(replies.select("tree_id", "node", "parent", F.coalesce("score", F.lit(0.0)).alias("score")), "replies")
-    parents = nodes.where("parent IS NOT NULL").select("tree_id", F.col("parent").alias("node")).distinct()
-    open_paths = nodes.join(parents, ["tree_id", "node"], "left_anti").select(
-        "tree_id", F.col("node").alias("leaf"), F.array("node").alias("path"), F.col("score").alias("total"), "parent"
+    there = nodes.select(F.col("tree_id").alias("at_tree"), F.col("node").alias("at_node"), F.col("score").alias("above_score"))
+    answered = nodes.where("parent IS NOT NULL").select(F.col("tree_id").alias("at_tree"), F.col("parent").alias("at_node")).distinct()
+    step = nodes.join(there, _at("parent")).select("tree_id", "node", F.col("parent").alias("above"), "above_score")
+    most, steps = nodes.count(), []
+    while not (step := written(step, f"steps-{2 ** len(steps)}")).isEmpty():
+        if 2 ** len(steps) >= most:
+            raise ValueError("Some replies answer each other in a circle.")
+        steps.append(step.toDF("at_tree", "at_node", "next", "next_score"))
+        step = step.join(steps[-1], _at("above")).select(
+            "tree_id", "node", F.col("next").alias("above"), F.col("next_score").alias("above_score")
+        )
+    found = nodes.join(answered, _at("node"), "left_anti").select(
+        "tree_id", F.col("node").alias("leaf"), F.lit(0).cast("long").alias("height"), "node", "score"
+    )
+    for doubled in reversed(range(len(steps))):
+        here = F.struct("height", "node", "score")
+        above = F.struct(
+            (F.col("height") + 2 ** doubled).alias("height"), F.col("next").alias("node"), F.col("next_score").alias("score")
+        )
+        found = found.join(steps[doubled], _at("node"), "left").select(
+            "tree_id", "leaf", F.inline(F.when(F.col("next").isNull(), F.array(here)).otherwise(F.array(here, above)))
+        )
+    upwards = F.array_sort(F.collect_list(F.struct("height", "node", "score")))
+    return found.groupBy("tree_id", "leaf").agg(upwards.alias("up")).select(
+        "tree_id", "leaf", F.reverse("up.node").alias("path"),
+        (F.aggregate("up.score", F.lit(0.0), lambda total, score: total + score) / F.size("up")).alias("score"),
     )
-    up = nodes.select("tree_id", F.col("node").alias("parent"), F.col("parent").alias("above"), F.col("score").alias("more"))
-    done = []
-    while True:
-        for _ in range(JOINS_PER_ROUND):
-            known = F.col("more").isNotNull()
-            open_paths = open_paths.join(up, ["tree_id", "parent"], "left").select(
-                "tree_id", "leaf",
-                F.when(known, F.concat(F.array("parent"), "path")).otherwise(F.col("path")).alias("path"),
-                (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"), F.col("above").alias("parent"),
-            )
-        open_paths = written(open_paths, "branches")
-        done.append(open_paths.where("parent IS NULL"))
-        open_paths = open_paths.where("parent IS NOT NULL")
-        if open_paths.isEmpty():
-            break
-    found = done[0]
-    for part in done[1:]:
-        found = found.unionByName(part)
-    return found.select("tree_id", "leaf", "path", (F.col("total") / F.size("path")).alias("score"))
 
 
 def format_trees(replies: DataFrame, best: int = 1) -> DataFrame:
@@ -131,9 +143,9 @@ def format_trees(replies: DataFrame, best: int = 1) -> DataFrame:
     replies = written(replies.select("tree_id", "node", "parent", "role", "text", "score"), "reply-texts")
     order = Window.partitionBy("tree_id").orderBy(F.desc("score"), "leaf")
     chosen = branches(replies).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
-    steps = chosen.select("tree_id", "leaf", "rank", F.posexplode("path").alias("step", "node"))
+    steps = chosen.select(F.col("tree_id").alias("at_tree"), "leaf", "rank", F.posexplode("path").alias("step", "at_node"))
     turn = F.struct("step", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    paths = steps.join(replies, ["tree_id", "node"]).groupBy("tree_id", "leaf", "rank").agg(
+    paths = replies.join(steps, _at("node")).groupBy("tree_id", "leaf", "rank").agg(
         F.array_sort(F.collect_list(turn)).alias("turns")
     )
 

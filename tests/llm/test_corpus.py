@@ -9,10 +9,11 @@ import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ladenbuch.llm import induced, queries, toxicity, warc
 from ladenbuch.llm.benchmarks import benchmark_overlap
-from ladenbuch.llm.chat import format_conversation, format_trees, read_conversation, threads, unescape
+from ladenbuch.llm.chat import branches, format_conversation, format_trees, read_conversation, threads, unescape
 from ladenbuch.llm.licenses import RULES, SENTENCES, recognised, scan_licenses
 from ladenbuch.llm.near_duplicates import near_duplicates, shingle_set
 from ladenbuch.llm.neighbours import nearest_neighbours
@@ -377,6 +378,39 @@ def test_conversations_read_back(spark):
     assert found == {7: [str(n) for n in [0, 1, 2, 3, 3, *range(4, 11)]], 8: [""]}
 
 
+def test_branches_against_walking_up_each_tree(spark):
+    rng = random.Random(8)
+    rows = []
+    for tree, size in [(1, 1), (2, 40), (3, 150), (None, 30)]:
+        for node in range(size):
+            # Tree 3 is one long thread with few forks.
+            parent = None if not node else node - 1 if tree == 3 and rng.random() < 0.95 else rng.randrange(node)
+            rows.append((tree, node, parent, rng.choice([None, 0.25, 0.5, 1.0])))
+    rows.append((2, 90, 77, 1.0))  # its parent is missing
+    found = branches(spark.createDataFrame(rows, "tree_id long, node long, parent long, score double"))
+    above = {(tree, node): (parent, score or 0.0) for tree, node, parent, score in rows}
+    expected = {}
+    for tree, leaf in above.keys() - {(tree, parent) for tree, _, parent, _ in rows}:
+        path, node = [], leaf
+        while (tree, node) in above:
+            path.append(node)
+            node = above[tree, node][0]
+        expected[tree, leaf] = (path[::-1], sum(above[tree, n][1] for n in path) / len(path))
+    assert {(r.tree_id, r.leaf): (r.path, r.score) for r in found.collect()} == expected
+    circle = spark.createDataFrame([(1, 1, 2, 0.0), (1, 2, 1, 0.0)], "tree_id long, node long, parent long, score double")
+    with pytest.raises(ValueError, match="circle"):
+        branches(circle)
+
+
+def test_conversations_without_an_id_and_empty_tables(spark):
+    # Made-up chat turns.
+    turns = [(None, 1, "user", "Wo?"), (None, 2, "assistant", "Hier."), (4, 1, "assistant", None), (5, None, None, "x"), (5, 1, "user", "")]
+    rows = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string").withColumn("tree_id", F.lit("extra"))
+    found = {r.tree_id: read_conversation(r.formatted) for r in format_trees(threads(rows)).collect()}
+    assert found == {None: [("user", "Wo?"), ("assistant", "Hier.")], 4: [("assistant", "")], 5: [("user", ""), ("", "x")]}
+    assert format_trees(threads(rows.limit(0))).isEmpty()
+
+
 def test_archive_derivatives_refer_to_their_response(spark):
     # A made-up response.
     page = b"<title>T &amp; U</title><script>no</script><p>Eins<br>zwei <a href='/x'>drei</a></p>"
