@@ -3,7 +3,9 @@
 Vectors are grouped around centroids; one near the border of several groups goes into
 the lists of each. A query finds its nearest centroids through a graph that links
 neighbouring centroids, drops those much farther than the nearest one, and compares
-itself with the vectors on the lists that are left.
+itself with the vectors on the lists that are left. How many lists and how much farther
+ones are read follows from trial queries, whose true neighbours are found by comparing
+them with every vector.
 
 Inner products become distances by one more dimension: vectors are scaled by the
 largest norm and filled up to length one, queries are scaled to length one.
@@ -29,6 +31,9 @@ MOST_LISTS = 2_048
 LEAST_LISTS = 8
 # Lists are scanned in parts of about this many vectors.
 PART_SIZE = 4_096
+# Trial queries, drawn by a hash of their ID, and the share of their true neighbours that the lists read must hold.
+TRIAL_QUERIES = 200
+TRIAL_RECALL = 0.96
 
 
 @dataclass
@@ -61,7 +66,7 @@ class CentroidGraph:
     def nearest(self, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Best-first search for ``count`` centroids per point: their numbers and squared distances, nearest first."""
         total = len(self.centroids)
-        width = min(total, max(2 * count, 32))
+        width = min(total, max(count + 64, 32))
         entries = np.unique(np.linspace(0, total - 1, width).astype(int))
         beam = np.tile(entries, (len(points), 1))
         distance = _squares(points, self.centroids[entries])
@@ -75,7 +80,7 @@ class CentroidGraph:
             fresh = ~expanded[row, beam] & np.isfinite(distance)
             if not fresh.any():
                 return beam[:, :count], distance[:, :count]
-            first = np.argsort(~fresh, axis=1, kind="stable")[:, :4]
+            first = np.argsort(~fresh, axis=1, kind="stable")[:, :max(4, width // 16)]
             chosen = beam[row, first]
             valid = fresh[row, first]
             expanded[row, chosen] |= valid
@@ -107,24 +112,73 @@ def _lifted(vectors: np.ndarray, largest: float) -> np.ndarray:
 
 
 def _directions(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    scaled = vectors / np.abs(vectors).max(1)[:, None]
+    scaled /= np.linalg.norm(scaled, axis=1)[:, None]
     return np.hstack([scaled, np.zeros((len(vectors), 1))])
 
 
 def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """``vec_id``, ``vector`` (doubles) and ``norm`` of the vectors that can take part.
+    """``vec_id``, ``vector`` (floats as they are, else doubles) and ``norm`` of the vectors that can take part.
 
-    Null, empty and all-zero vectors, those with null or non-finite components and those
+    Rows without an ID and null, empty and all-zero vectors, those with null or non-finite components and those
     of another length than most are left out.
     """
-    rows = vectors.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).cast("array<double>").alias("vector"))
+    kind = vectors.select(vector_column).schema[0].dataType.simpleString()
+    vector = F.col(vector_column).cast(kind if kind == "array<float>" else "array<double>")
+    rows = vectors.select(F.col(id_column).cast("long").alias("vec_id"), vector.alias("vector"))
     sound = F.expr("size(vector) > 0 AND forall(vector, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('inf'))")
     rows = rows.where(F.col("vec_id").isNotNull() & sound)
-    rows = rows.withColumn("norm", F.sqrt(F.expr("aggregate(vector, 0D, (s, x) -> s + x * x)"))).where("norm > 0")
+    # Squares of components divided by the largest one neither vanish nor overflow.
+    rows = rows.withColumn("_most", F.expr("array_max(transform(vector, x -> abs(double(x))))")).where("_most > 0")
+    squares = F.expr("aggregate(vector, 0D, (s, x) -> s + (x / _most) * (x / _most))")
+    rows = rows.withColumn("norm", F.col("_most") * F.sqrt(squares)).drop("_most")
     common = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
     return rows.where(F.size("vector") == (common[0]["n"] if common else 0))
 
 
+def _true_neighbours(postings: DataFrame, trial: pa.Table, count: int, replicas: int) -> pa.Table:
+    """The ``count`` nearest vectors of a few queries among all postings: ``query_id``, ``vec_id`` and its ``lists``."""
+    names, asking = trial["vec_id"].to_numpy(), _matrix(trial["vector"].combine_chunks())
+
+    def compare(batches):
+        for batch in batches:
+            ids = batch["vec_id"].to_numpy()
+            scores = asking @ _matrix(batch["vector"]).T
+            scores[names[:, None] == ids] = -np.inf
+            # A vector is on a few lists, so this many postings hold at least ``count`` vectors.
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :count * replicas]
+            query, at = np.repeat(np.arange(len(names)), best.shape[1]), best.ravel()
+            kept = np.isfinite(scores[query, at])
+            query, at = query[kept], at[kept]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names[query]), pa.array(ids[at]), batch["list"].take(pa.array(at)), pa.array(scores[query, at])],
+                ["query_id", "vec_id", "list", "score"],
+            )
+
+    found = postings.select("vec_id", "vector", "list").mapInArrow(compare, "query_id long, vec_id long, list int, score double")
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"), F.collect_set("list").alias("lists")).withColumn(
+        "rank", F.row_number().over(best)
+    ).where(F.col("rank") <= count).select("query_id", "vec_id", "lists").toArrow()
+
+
+def _reach(graph: CentroidGraph, trial: pa.Table, truth: pa.Table) -> tuple[int, float]:
+    """How many lists, and up to which distance ratio, queries read to meet ``TRIAL_RECALL`` of the true neighbours."""
+    distance = _squares(_directions(_matrix(trial["vector"].combine_chunks())), graph.centroids)
+    place = distance.argsort(1, kind="stable").argsort(1)
+    ratio = np.sqrt(distance / np.maximum(distance.min(1), 1e-12)[:, None])
+    row = {name: n for n, name in enumerate(trial["vec_id"].to_pylist())}
+    needed = []
+    for query, lists in zip(truth["query_id"].to_pylist(), truth["lists"].to_pylist()):
+        first = min(lists, key=lambda number: place[row[query], number])
+        needed.append((place[row[query], first] + 1, ratio[row[query], first]))
+    if not needed:
+        return 0, 0.0
+    # Each of the two limits may lose half of what may be lost.
+    most, far = np.quantile(np.array(needed), (1 + TRIAL_RECALL) / 2, axis=0, method="higher")
+    return int(most), float(far)
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, count: int = 20, lists: int = 64, ratio: float = 1.35, replicas: int = 4,
     border: float = 1.1, id_column: str = "vec_id", vector_column: str = "embedding",
@@ -132,10 +186,13 @@ def nearest_neighbours(
     """The ``count`` vectors with the largest inner product with each query, the query's own ID excepted.
 
     A query looks at its ``LEAST_LISTS`` nearest lists, and at up to ``lists`` whose
-    centroid is at most ``ratio`` times as far as the nearest; a vector is on up to ``replicas`` lists whose centroid is at most
+    centroid is at most ``ratio`` times as far as the nearest. Both limits are raised where
+    trial queries miss true neighbours, and a query reads on until its lists hold ``count``
+    other vectors. A vector is on up to ``replicas`` lists whose centroid is at most
     ``border`` times as far as its nearest. Returns ``query_id``, ``rank`` (from 1, ties to
     the smaller ID), ``vec_id`` and ``score``, the exact inner product. ``usable`` says
-    which vectors take part. Other columns are ignored.
+    which vectors take part. Rows that share an ID count as one vector, with the best of
+    their scores. Other columns are ignored.
     """
     spark = vectors.sparkSession
     rows = written(usable(vectors, id_column, vector_column), "vectors")
@@ -148,30 +205,54 @@ def nearest_neighbours(
     sample = _lifted(_matrix(sample["vector"].combine_chunks()), size["norm"])
     made = min(MOST_LISTS, -(-size["n"] // LIST_SIZE), -(-len(sample) // 8))
     graph = spark.sparkContext.broadcast(CentroidGraph.fit(sample, made))
-    parts = -(-size["n"] * 2 // (made * PART_SIZE))
-
-    def place(as_query: bool):
-        most, reach = (lists, ratio) if as_query else (replicas, border)
 
+    def place(choose, as_points, most: int):
         def assign(batches):
             for batch in batches:
                 for start in range(0, batch.num_rows, 1024):
                     part = batch.slice(start, 1024)
-                    points = _matrix(part["vector"])
-                    points = _directions(points) if as_query else _lifted(points, size["norm"])
-                    found, distance = graph.value.nearest(points, most)
-                    near = distance <= distance[:, :1] * reach ** 2 + 1e-12
-                    near[:, :LEAST_LISTS if as_query else 1] = True
-                    row, at = np.nonzero(near)
+                    found, distance = graph.value.nearest(as_points(_matrix(part["vector"])), most)
+                    row, at = np.nonzero(choose(found, distance))
                     chosen = part.take(pa.array(row))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(found[row, at], pa.int32()), chosen["vec_id"], chosen["vector"]], ["list", "vec_id", "vector"]
+                        [pa.array(found[row, at], pa.int32()), pa.array(at == 0), chosen["vec_id"], chosen["vector"]],
+                        ["list", "nearest", "vec_id", "vector"],
                     )
         return assign
 
-    placed = "list int, vec_id long, vector array<double>"
-    postings = rows.select("vec_id", "vector").mapInArrow(place(False), placed).withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
-    wanted = asked.select("vec_id", "vector").mapInArrow(place(True), placed).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<long>")))
+    def placed(table: DataFrame) -> str:
+        return f"list int, nearest boolean, vec_id long, vector {table.schema['vector'].dataType.simpleString()}"
+
+    def bordering(found, distance):
+        return (distance <= distance[:, :1] * border ** 2 + 1e-12) | (np.arange(found.shape[1]) == 0)
+
+    largest = size["norm"]
+    postings = written(rows.select("vec_id", "vector").mapInArrow(
+        place(bordering, lambda points: _lifted(points, largest), replicas), placed(rows)
+    ), "postings")
+    # One row per list, of which there are at most MOST_LISTS.
+    sizes = postings.groupBy("list").agg(
+        F.count("*").alias("n"), F.count_distinct(F.when(F.col("nearest"), F.col("vec_id"))).alias("own")
+    ).collect()
+    own = np.zeros(len(graph.value.centroids), np.int64)
+    own[[r["list"] for r in sizes]] = [r["own"] for r in sizes]
+    trial = asked.select("vec_id", "vector").dropDuplicates(["vec_id"]).orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRIAL_QUERIES).toArrow()
+    if trial.num_rows:
+        needed, far = _reach(graph.value, trial, _true_neighbours(postings, trial, count, replicas))
+        lists, ratio = max(lists, needed), max(ratio, far)
+    # Even this many of the smallest lists hold more than ``count`` vectors.
+    enough = int(np.searchsorted(np.cumsum(np.sort(own)), count, "right")) + 1
+
+    def promising(found, distance):
+        at = np.arange(found.shape[1])
+        before = np.cumsum(own[found], 1) - own[found]
+        return (at < lists) & (distance <= distance[:, :1] * ratio ** 2 + 1e-12) | (at < LEAST_LISTS) | (before <= count)
+
+    parts = F.broadcast(spark.createDataFrame([(r["list"], -(-r["n"] // PART_SIZE)) for r in sizes], "list int, parts long"))
+    postings = postings.join(parts, "list").select("list", "vec_id", "vector", F.pmod(F.xxhash64("vec_id"), "parts").alias("part"))
+    wanted = asked.select("vec_id", "vector").mapInArrow(
+        place(promising, _directions, max(lists, enough, LEAST_LISTS)), placed(asked)
+    ).join(parts, "list").select("list", "vec_id", "vector", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
 
     def compare(asking: pa.Table, listed: pa.Table) -> pa.Table:
         out = []

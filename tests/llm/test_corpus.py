@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ladenbuch.llm import induced, queries, toxicity, warc
+from ladenbuch.llm import induced, neighbours, queries, toxicity, warc
 from ladenbuch.llm.benchmarks import benchmark_overlap
 from ladenbuch.llm.chat import branches, format_conversation, format_trees, read_conversation, threads, unescape
 from ladenbuch.llm.licenses import RULES, SENTENCES, recognised, scan_licenses
@@ -444,6 +444,25 @@ def test_neighbours_reach_nine_tenths_of_the_true_ones(spark):
     assert nearest_neighbours(rows.limit(0), rows).isEmpty()
 
 
+def test_neighbours_read_as_many_lists_as_recall_needs(spark, monkeypatch):
+    # Vectors without clusters, of which a third are equal, on many small lists; a few are tiny.
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 16)
+    monkeypatch.setattr(neighbours, "PART_SIZE", 100)
+    vectors = np.random.default_rng(3).normal(size=(6000, 24))
+    vectors[::3] = vectors[0]
+    vectors[1:40:3] *= 1e-170
+    rows = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(rows, rows.where("vec_id % 20 = 0 OR vec_id < 40"), count=20, lists=2, ratio=1.01).toPandas()
+    asked, hits = [n for n in range(6000) if n % 20 == 0 or n < 40], 0
+    assert (found.groupby("query_id").size().reindex(asked) == 20).all()
+    for query, best in found.groupby("query_id"):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        # Equal vectors tie, so scores are compared instead of IDs.
+        hits += (best.score >= np.sort(scores)[-20] * (1 - 1e-9 * np.sign(np.sort(scores)[-20]))).sum()
+    assert hits >= 0.9 * 20 * len(asked)
+
+
 def test_toxicity_chain_on_held_out_texts():
     # Made-up texts: one word marks the first category, two of them together with it the second.
     rng = random.Random(6)
