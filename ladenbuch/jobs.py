@@ -474,14 +474,18 @@ def _stream_folders(spark: SparkSession, name: str, data_dir: str, source: str)
 
 
 def incremental_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merges the extract into a stored silver table one ingest day at a time."""
+    """Merges the extract into a stored silver table one ingest day at a time; an unchanged extract is not read again."""
     from ladenbuch.plans.incremental import DailySilverLog
-
-    log = DailySilverLog(spark, _source_folder(spark, "incremental_silver", data_dir))
-    log.apply(raw_sales(spark, data_dir))
+    from ladenbuch.sources import file_state
     from ladenbuch.streaming.jobs import STREAM_SILVER_COLUMNS
 
-    return log.silver().select(*STREAM_SILVER_COLUMNS)
+    log = DailySilverLog(spark, _source_folder(spark, "incremental_silver", data_dir))
+    state = file_state(spark, data_dir, "sales_master")
+    silver = log.stored(state)
+    if silver is None:
+        log.apply(raw_sales(spark, data_dir))
+        silver = log.store(state)
+    return silver.select(*STREAM_SILVER_COLUMNS)
 
 
 # Customers ingested before this UTC instant form the earlier customer dimension.

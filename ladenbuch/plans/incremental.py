@@ -10,7 +10,9 @@ Daily silver merge
     a known transaction replaces or removes its silver row, and imputation
     follows the rows so far. A run that stops before recording its progress is
     ignored on read and its days are applied again by the next run, so every
-    day counts exactly once.
+    day counts exactly once. The silver table itself is stored with all its columns
+    and remembers the state of the source it was made from, so that a source
+    without new or replaced files is not read again.
 
 Stable customer keys
     Members known from an earlier dimension keep key and attributes; new
@@ -20,6 +22,7 @@ Stable customer keys
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +47,8 @@ class DailySilverLog:
         self.root = root.rstrip("/")
         self.log_path = os.path.join(self.root, "log")
         self.progress_path = os.path.join(self.root, "progress")
+        self.silver_path = os.path.join(self.root, "silver")
+        self.versions_path = os.path.join(self.root, "versions")
 
     def _read(self, path: str) -> DataFrame | None:
         try:
@@ -112,6 +117,34 @@ class DailySilverLog:
         )
         return cleaning.silver_from_valid(valid, settings.pseudonym_salt(self.spark))
 
+    def _state(self, source: str) -> str:
+        return sha256(f"{source}|{settings.pseudonym_salt(self.spark)}".encode()).hexdigest()
+
+    def stored(self, source: str) -> DataFrame | None:
+        """The stored silver table, if it was made from this state of the source and with the session's salt."""
+        versions = self._read(self.versions_path)
+        last = versions.orderBy(F.desc("Version")).first() if versions is not None else None
+        if last is None or last["Source"] != self._state(source):
+            return None
+        return self.spark.read.parquet(os.path.join(self.silver_path, f"run={last['Run']}"))
+
+    def store(self, source: str) -> DataFrame:
+        """Stores silver over all applied days as the table's next version; earlier versions stay readable."""
+        versions = self._read(self.versions_path)
+        number = (versions.agg(F.max("Version")).first()[0] or 0) + 1 if versions is not None else 1
+        run = settings.new_run_id()
+        winners = self.winners().persist()
+        try:
+            valid = winners.withColumn("Sale_Date", parse_sale_date(F.col("Date"))).where("Sale_Date IS NOT NULL")
+            silver = cleaning.silver_from_valid(valid, settings.pseudonym_salt(self.spark))
+            silver.sortWithinPartitions("Date").write.parquet(os.path.join(self.silver_path, f"run={run}"))
+        finally:
+            winners.unpersist()
+        # Recorded last, so that a stop before leaves the earlier version in place.
+        self.spark.createDataFrame([(number, run, self._state(source))], "Version long, Run string, Source string").coalesce(
+            1).write.mode("append").parquet(self.versions_path)
+        return self.spark.read.schema(silver.schema).parquet(os.path.join(self.silver_path, f"run={run}"))
+
 
 def incremental_customer_keys(earlier: DataFrame, current_silver: DataFrame) -> DataFrame:
     """Customer dimension that keeps earlier keys and numbers new members after them."""

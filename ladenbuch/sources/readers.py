@@ -73,6 +73,22 @@ def source_state(spark: SparkSession, data_dir: str, name: str) -> str:
     return sha256("\n".join([*stamps, *sorted(read_source(spark, data_dir, name).inputFiles())]).encode()).hexdigest()
 
 
+def file_state(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Like ``source_state``, but also tells when a file within a source's folder is overwritten in place.
+
+    Spark lists path, time and length of the files; their contents are not read.
+    """
+    base = data_dir.rstrip("/")
+    present = [path for path in (f"{base}/{name}.{kind}" for kind in ("parquet", "csv")) if _status(spark, path) is not None]
+    if not present:
+        return source_state(spark, data_dir, name)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
+    found = files.agg(
+        F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))
+    ).first()
+    return "-".join(str(value) for value in found)
+
+
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Reads source ``name`` from ``data_dir``: ``name.parquet`` or, failing that, ``name.csv``."""
     if name not in READABLE:

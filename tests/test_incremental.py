@@ -36,6 +36,26 @@ def test_daily_merge_resumes_and_equals_batch(spark, scratch_dir):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_stored_silver_has_all_columns_and_follows_its_source(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    root = os.path.join(scratch_dir, "stored")
+    log = DailySilverLog(spark, root)
+    assert log.stored("monday") is None
+    raw = raw_sales(spark, folder)
+    log.apply(raw, max_days=5)
+    early = log.store("monday")
+    expected = jobs.silver_sales(spark, folder)
+    assert early.columns == expected.columns and "Regional_Manager" not in early.columns
+    assert DailySilverLog(spark, root).stored("monday").exceptAll(early).isEmpty()
+    # Another state of the source means that rows may be missing.
+    assert DailySilverLog(spark, root).stored("tuesday") is None
+    log.apply(raw)
+    log.store("tuesday")
+    stored = DailySilverLog(spark, root).stored("tuesday")
+    assert stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()
+    assert log.stored("monday") is None
+
+
 def test_stable_customer_keys(spark):
     folder = data_dir("sf0.01")
     out = jobs.incremental_dimension_keys(spark, folder)

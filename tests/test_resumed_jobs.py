@@ -9,7 +9,7 @@ from ladenbuch import jobs
 from ladenbuch.functions.parsing import integer_or_null, number_or_null
 from ladenbuch.operators import views
 from ladenbuch.plans.incremental import DailySilverLog
-from ladenbuch.sources import export_delimited
+from ladenbuch.sources import export_delimited, file_state
 from ladenbuch.streaming import jobs as streams
 
 from .conftest import data_dir
@@ -74,6 +74,20 @@ def test_late_sales_file_reaches_the_merged_silver(spark, scratch_dir):
     assert before < left.count() == right.count() and left.exceptAll(right).isEmpty()
 
 
+def test_a_file_overwritten_in_place_changes_the_state_of_its_source(spark, scratch_dir):
+    rows = spark.read.parquet(f"{data_dir('sf0.001')}/sales_master.parquet")
+    rows.limit(20).coalesce(1).write.parquet(f"{scratch_dir}/short")
+    folder = f"{scratch_dir}/overwritten/sales_master.parquet"
+    rows.coalesce(1).write.parquet(folder)
+    part = next(name for name in os.listdir(folder) if name.endswith(".parquet"))
+    before = file_state(spark, f"{scratch_dir}/overwritten", "sales_master")
+    assert file_state(spark, f"{scratch_dir}/overwritten", "sales_master") == before
+    other = next(name for name in os.listdir(f"{scratch_dir}/short") if name.endswith(".parquet"))
+    with open(f"{scratch_dir}/short/{other}", "rb") as new, open(f"{folder}/{part}", "wb") as old:
+        old.write(new.read())
+    assert file_state(spark, f"{scratch_dir}/overwritten", "sales_master") != before
+
+
 def test_new_source_files_change_the_gold_layer(spark, scratch_dir):
     rows, old, new = _split(spark, scratch_dir, "sales_master", "Ingested_At")
     folder = f"{scratch_dir}/raw"
