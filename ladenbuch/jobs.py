@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladenbuch import settings
-from ladenbuch.operators import analytics, assortment, cleaning, people, purchasing, quality, reference, reports, views, web
+from ladenbuch.operators import (
+    analytics, assortment, cleaning, people, purchasing, quality, reference, reports, returns, stock, views, web,
+)
 from ladenbuch.plans.gold import gold_layer, raw_sales
 from ladenbuch.sources import TableStore, read_source, read_sources
 from ladenbuch.sources.schemas import SOURCE_SCHEMAS
@@ -692,3 +694,72 @@ def stockout_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion of sessions that viewed a product, by lead source and stock in the web shop."""
     tables = [read_source(spark, data_dir, name) for name in ("web_traffic", "inventory_levels", "store_metadata")]
     return web.stockout_conversion(web_sessions(spark, data_dir), *tables)
+
+
+def return_rate_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products, stores, channels and pairs of such traits with more returns than chance explains."""
+    return returns.return_rate_drivers(gold_layer(spark, data_dir).silver)
+
+
+def stock_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock count against what deliveries and sales since the count before lead to expect."""
+    orders, receipts = (read_source(spark, data_dir, name) for name in ("purchase_orders", "goods_receipts"))
+    return stock.stock_shrinkage(read_source(spark, data_dir, "inventory_levels"), gold_layer(spark, data_dir).silver, orders, receipts)
+
+
+def stock_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units to move between stores, so that none runs out before a supplier could deliver."""
+    inventory, catalog = (read_source(spark, data_dir, name) for name in ("inventory_levels", "product_catalog"))
+    return stock.stock_transfer_plan(inventory, gold_layer(spark, data_dir).silver, catalog)
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loyalty tier and address of each customer over time, with the sales of each version; written.
+
+    The history of an earlier export is stored first, and the later rows are applied to it.
+    """
+    from ladenbuch.functions.calendar import utc_instant_micros
+
+    crm = read_source(spark, data_dir, "crm_customers")
+    store = TableStore(spark, root=_run_folder(spark, "customer_history"))
+    earlier = crm.where(F.unix_micros("Updated_At") < utc_instant_micros(EARLIER_RUN_CUTOFF))
+    stored = store.write("versions", people.customer_versions(earlier))
+    versions = store.write("versions", people.customer_versions(crm, stored))
+    return store.write("customer_history", people.credited_versions(versions, gold_layer(spark, data_dir).silver))
+
+
+def upsell_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five products to offer each customer of low value and low cost."""
+    g = gold_layer(spark, data_dir)
+    optimize = analytics.clv_cac_quadrant(g.fact).where(F.col("Quadrant") == "Optimize").select("Customer_Key")
+    return assortment.upsell_offers(g.silver, optimize.join(g.dim_customers, "Customer_Key"))
+
+
+# The day on which the churn model predicts who buys nothing in the next 90 days.
+CHURN_DAY = "2025-12-01"
+
+
+def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each active customer stops buying; the fitted model and the scores are written."""
+    import os
+    from datetime import date
+
+    from ladenbuch.operators import forecasting
+
+    silver, day = gold_layer(spark, data_dir).silver, date.fromisoformat(CHURN_DAY)
+    model = forecasting.fit_churn_model(silver, day)
+    model.write().save(os.path.join(_run_folder(spark, "churn_model"), "model"))
+    return _publish(spark, data_dir, "churn_risk", forecasting.churn_risk(model, silver, day))
+
+
+# Customers without any activity since this day are erased.
+ACTIVE_SINCE = "2025-03-01"
+
+
+def erase_inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after erasing the customers inactive for a year from all stored tables; sales figures stay."""
+    from ladenbuch.plans import erasure
+
+    crm, web_events = (read_source(spark, data_dir, name) for name in ("crm_customers", "web_traffic"))
+    silver = erasure.erase_inactive_customers(spark, gold_layer(spark, data_dir).silver, crm, web_events, ACTIVE_SINCE)
+    return silver.select("Transaction_ID", "Date", "Customer_Ref", "Customer_Hash", "Revenue_EUR", "Erased")

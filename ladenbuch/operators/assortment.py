@@ -39,17 +39,24 @@ def vat_by_tax_class(silver: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def products_bought_together(silver: DataFrame) -> DataFrame:
-    """Pairs of products in the same order, with how much more often than chance they meet (``Lift``).
+def order_baskets(silver: DataFrame) -> DataFrame:
+    """Distinct sets of products (``_skus``, sorted) with the number of orders that hold exactly them.
 
-    Orders with the same set of products are counted first and paired once. A set
-    is never larger than the assortment.
+    A set is never larger than the assortment.
     """
     lines = silver.where(F.col("Shipping_ID").isNotNull() & F.col("Product_SKU").isNotNull())
-    baskets = (
+    return (
         lines.groupBy("Shipping_ID").agg(F.sort_array(F.collect_set("Product_SKU")).alias("_skus"))
         .groupBy("_skus").agg(F.count(F.lit(1)).alias("_orders"))
     )
+
+
+def products_bought_together(silver: DataFrame) -> DataFrame:
+    """Pairs of products in the same order, with how much more often than chance they meet (``Lift``).
+
+    Orders with the same set of products are counted first and paired once.
+    """
+    baskets = order_baskets(silver)
     each = baskets.select(F.posexplode("_skus").alias("_pos", "SKU_A"), "_skus", "_orders")
     single = each.groupBy("SKU_A").agg(F.sum("_orders").alias("Orders_A"))
     later = F.expr("slice(_skus, _pos + 2, size(_skus))")
@@ -65,6 +72,36 @@ def products_bought_together(silver: DataFrame) -> DataFrame:
     )
 
 
+def upsell_offers(silver: DataFrame, low_value: DataFrame, offers: int = 5) -> DataFrame:
+    """The products to offer each customer of ``low_value`` (``Customer_Ref``), best first.
+
+    A product the customer does not own scores, for each one it owns, the share of that
+    product's orders that also hold the offered one. The table of shares is as large as
+    the assortment squared, whatever the number of sales.
+    """
+    pairs = products_bought_together(silver)
+    shares = pairs.select(
+        F.explode(F.array(
+            F.struct(F.col("SKU_A").alias("_owned"), F.col("SKU_B").alias("Product_SKU"), (F.col("Orders_Together") / F.col("Orders_A")).alias("_share")),
+            F.struct(F.col("SKU_B").alias("_owned"), F.col("SKU_A").alias("Product_SKU"), (F.col("Orders_Together") / F.col("Orders_B")).alias("_share")),
+        )).alias("_s")
+    ).select("_s.*")
+    customers = low_value.select("Customer_Ref").where(F.col("Customer_Ref").isNotNull()).distinct()
+    bought = silver.where(F.col("Product_SKU").isNotNull()).select("Customer_Ref", F.col("Product_SKU").alias("_owned")).distinct()
+    owned = bought.join(customers, "Customer_Ref").groupBy("Customer_Ref").agg(F.collect_set("_owned").alias("_all_owned"))
+    scores = (
+        owned.select("Customer_Ref", "_all_owned", F.explode("_all_owned").alias("_owned"))
+        .join(shares, "_owned")
+        .where(~F.array_contains("_all_owned", F.col("Product_SKU")))
+        .groupBy("Customer_Ref", "Product_SKU").agg(F.round(F.sum("_share"), 9).alias("Score"))
+        .where("Score > 0")
+    )
+    best = Window.partitionBy("Customer_Ref").orderBy(F.col("Score").desc(), "Product_SKU")
+    return scores.withColumn("Offer_Rank", F.row_number().over(best)).where(F.col("Offer_Rank") <= offers).select(
+        "Customer_Ref", "Offer_Rank", "Product_SKU", "Score"
+    )
+
+
 def brand_stockout_exposure(fact: DataFrame, tiers: DataFrame, dim_products: DataFrame, catalog: DataFrame) -> DataFrame:
     """Products and revenue at stock-out risk per brand and category of the current catalogue."""
     newest = Window.partitionBy("Product_SKU").orderBy(

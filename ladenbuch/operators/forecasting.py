@@ -172,3 +172,51 @@ def clv_forecast(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
         predicted.alias("Predicted_180d_Revenue_EUR"),
         (F.col("Revenue") + predicted).alias("Predicted_CLV_EUR"),
     )
+
+
+# ---------------------------------------------------------------- churn
+
+CHURN_HORIZON_DAYS = 90
+ACTIVE_DAYS = 365
+CHURN_WINDOWS = [30, 90, 180, 365]
+# Days on which the model looks back for training, one horizon apart, before the day to predict.
+CHURN_LESSONS = 3
+
+
+def buying_rhythm(silver: DataFrame, days: list) -> DataFrame:
+    """How often and how recently each active customer bought, as seen on each of ``days``.
+
+    ``label`` is 1 if no sale follows within the horizon; it means nothing on days whose
+    horizon the sales don't cover. A customer is active with a sale in the year before.
+    """
+    bought = silver.where(F.col("Customer_Ref").isNotNull()).groupBy("Customer_Ref", "Date").agg(F.count(F.lit(1)).alias("_lines"))
+    seen = bought.withColumn("As_Of", F.explode(F.array(*[F.lit(day) for day in days])))
+    age = F.datediff("As_Of", "Date")
+    recency = F.min(F.when(age > 0, age))
+    return seen.groupBy("Customer_Ref", "As_Of").agg(
+        *[F.log1p(F.count_if((age > 0) & (age <= n)).cast("double")).alias(f"Days_{n}") for n in CHURN_WINDOWS],
+        F.log1p(F.coalesce(F.sum(F.when((age > 0) & (age <= ACTIVE_DAYS), F.col("_lines"))), F.lit(0)).cast("double")).alias("Lines"),
+        recency.alias("_recency"),
+        F.log1p(recency.cast("double")).alias("Recency"),
+        F.log1p(F.greatest(F.max(age), F.lit(0)).cast("double")).alias("Tenure"),
+        F.when(F.count_if((age <= 0) & (age > -CHURN_HORIZON_DAYS)) > 0, 0.0).otherwise(1.0).alias("label"),
+    ).where(F.col("_recency") <= ACTIVE_DAYS)
+
+
+def fit_churn_model(silver: DataFrame, as_of) -> PipelineModel:
+    """Learns from earlier days which customers stopped buying; only sales before ``as_of`` are read."""
+    from datetime import timedelta
+
+    days = [as_of - timedelta(days=CHURN_HORIZON_DAYS * n) for n in range(1, CHURN_LESSONS + 1)]
+    features = [*[f"Days_{n}" for n in CHURN_WINDOWS], "Lines", "Recency", "Tenure"]
+    stages = [
+        VectorAssembler(inputCols=features, outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
+    ]
+    return Pipeline(stages=stages).fit(buying_rhythm(silver.where(F.col("Date") < F.lit(as_of)), days))
+
+
+def churn_risk(model: PipelineModel, silver: DataFrame, as_of) -> DataFrame:
+    """Probability that each customer active on ``as_of`` buys nothing within the next 90 days."""
+    current = buying_rhythm(silver.where(F.col("Date") < F.lit(as_of)), [as_of])
+    return model.transform(current).select("Customer_Ref", vector_to_array("probability")[1].alias("Churn_Probability"))

@@ -98,15 +98,15 @@ def latest_snapshots(inventory: DataFrame) -> DataFrame:
     return latest_version(inventory, ["Store_Code", "Product_SKU"], ["Snapshot_Date", "Recorded_At", "Snapshot_Id"])
 
 
-def stock_cover_days(inventory: DataFrame, silver: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Days of stock cover per store and SKU from the latest snapshot and recent demand."""
+def recent_demand(inventory: DataFrame, silver: DataFrame) -> DataFrame:
+    """Latest stock per store and SKU, with the units sold (``_units``) in the four weeks up to it."""
     snaps = latest_snapshots(inventory).select("Store_Code", "Product_SKU", "Snapshot_Date", "Stock_On_Hand")
     daily = (
         silver.where(F.col("Quantity").isNotNull())
         .groupBy("Store_Code", "Product_SKU", "Date")
         .agg(F.sum("Quantity").alias("_units"))
     )
-    window_units = (
+    return (
         snaps.alias("s")
         .join(
             daily.alias("d"),
@@ -119,11 +119,15 @@ def stock_cover_days(inventory: DataFrame, silver: DataFrame, catalog: DataFrame
         .groupBy(F.col("s.Store_Code"), F.col("s.Product_SKU"), F.col("s.Snapshot_Date"), F.col("s.Stock_On_Hand"))
         .agg(F.coalesce(F.sum("d._units"), F.lit(0.0)).alias("_units"))
     )
+
+
+def stock_cover_days(inventory: DataFrame, silver: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Days of stock cover per store and SKU from the latest snapshot and recent demand."""
     lead = latest_catalog(catalog).select("Product_SKU", "Lead_Time_Days")
     avg_units = F.col("_units") / F.lit(float(COVER_WINDOW_DAYS))
     cover = F.when(F.col("Avg_Daily_Units") != 0, F.col("Stock_On_Hand") / F.col("Avg_Daily_Units"))
     return (
-        window_units.withColumn("Avg_Daily_Units", avg_units)
+        recent_demand(inventory, silver).withColumn("Avg_Daily_Units", avg_units)
         .withColumn("Days_Of_Cover", cover)
         .join(lead, "Product_SKU", "left")
         .withColumn("At_Risk", F.coalesce(F.col("Days_Of_Cover") < F.col("Lead_Time_Days"), F.lit(False)))
