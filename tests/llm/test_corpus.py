@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ladenbuch.llm import induced, neighbours, queries, toxicity, warc
 from ladenbuch.llm.benchmarks import benchmark_overlap
 from ladenbuch.llm.chat import branches, format_conversation, format_trees, read_conversation, threads, unescape
-from ladenbuch.llm.licenses import RULES, SENTENCES, recognised, scan_licenses
+from ladenbuch.llm.licenses import RULES, SENTENCES, known_sentences, recognised, scan_licenses
 from ladenbuch.llm.near_duplicates import near_duplicates, shingle_set
 from ladenbuch.llm.neighbours import nearest_neighbours
 from ladenbuch.llm.packing import ComplementIndex, packed, sequence_plan
@@ -271,9 +271,67 @@ modification, are permitted provided that the following conditions are met:
 3. Neither the name of the copyright holder nor the names of its
    contributors may be used to endorse or promote products derived from
    this software without specific prior written permission.""",
+    "GPL-2.0-or-later": """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.""",
+    "LGPL-2.1-or-later": """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.
+
+This library is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU
+Lesser General Public License for more details.""",
+    "AGPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU Affero General Public License as published
+by the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU Affero General Public License for more details.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY
+AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM
+LOSS OF USE, DATA OR PROFITS.""",
+    "CC0-1.0": """To the extent possible under law, the author(s) have dedicated all copyright
+and related and neighboring rights to this software to the public domain
+worldwide. This software is distributed without any warranty.
+
+You should have received a copy of the CC0 Public Domain Dedication along
+with this software.""",
+    "CC-BY-SA-4.0": """This work is licensed under the Creative Commons Attribution-ShareAlike
+4.0 International License.""",
 }
 
 
+def test_identifier_lines_name_their_license():
+    for name in ("MIT", "GPL-2.0-only", "GPL-2.0-or-later", "CC-BY-NC-SA-4.0", "BSD-3-Clause"):
+        found = recognised(f"# SPDX-License-Identifier: {name}\nimport os\n", SENTENCES, RULES)
+        assert [match[0] for match in found] == [name]
+
+
+def test_texts_without_marker_words_are_skipped_but_no_sentence_is_missed():
+    for sentence, identifier in SENTENCES.items():
+        assert known_sentences(f"One. {sentence}. Two.", SENTENCES) == [(1, identifier)]
+
+
 @pytest.mark.parametrize("license_name", NOTICES)
 def test_public_notices_are_recognised_however_they_are_wrapped(license_name):
     notice = NOTICES[license_name]
