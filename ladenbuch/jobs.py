@@ -120,28 +120,33 @@ def _publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> Da
     return gold_layer(spark, data_dir).store.write(name, df)
 
 
+def _publish_analytics(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Writes an analytical table anew and records it as the one that belongs to the current fact."""
+    from ladenbuch.plans.publish import ANALYTICAL_TABLES
+
+    g = gold_layer(spark, data_dir)
+    g.analytics[name] = g.store.write(name, ANALYTICAL_TABLES[name](g.fact))
+    return g.analytics[name]
+
+
 def inventory_resilience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily units per product with trailing 7- and 30-row means and the out-of-stock risk flag; written."""
-    fact = gold_layer(spark, data_dir).fact
-    return _publish(spark, data_dir, "analytics_inventory", analytics.inventory_resilience(fact))
+    return _publish_analytics(spark, data_dir, "analytics_inventory")
 
 
 def marketing_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders, customers, simulated spend, CAC and ROAS per lead source; written."""
-    fact = gold_layer(spark, data_dir).fact
-    return _publish(spark, data_dir, "analytics_marketing", analytics.marketing_attribution(fact))
+    return _publish_analytics(spark, data_dir, "analytics_marketing")
 
 
 def logistics_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales whose processing days reach the exact 90th percentile of all sales; written."""
-    fact = gold_layer(spark, data_dir).fact
-    return _publish(spark, data_dir, "analytics_logistics_alerts", analytics.logistics_alerts(fact))
+    return _publish_analytics(spark, data_dir, "analytics_logistics_alerts")
 
 
 def revenue_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline revenue per lead source with the 15% uplift target and increment; written."""
-    fact = gold_layer(spark, data_dir).fact
-    return _publish(spark, data_dir, "analytics_revenue_simulation", analytics.revenue_uplift(fact))
+    return _publish_analytics(spark, data_dir, "analytics_revenue_simulation")
 
 
 def revenue_uplift_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,8 +156,7 @@ def revenue_uplift_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clv_cac_quadrant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: value measures, lifetime value, acquisition cost and value/cost quadrant; written."""
-    fact = gold_layer(spark, data_dir).fact
-    return _publish(spark, data_dir, "analytics_clv_cac", analytics.clv_cac_quadrant(fact))
+    return _publish_analytics(spark, data_dir, "analytics_clv_cac")
 
 
 def quadrant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,14 +256,17 @@ def alerts_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-row executive summary of revenue, orders, returns, logistics, risk, ROAS, value and uplift."""
-    fact = gold_layer(spark, data_dir).fact
-    return reports.executive_kpis(
-        fact,
-        analytics.oos_product_count(analytics.inventory_resilience(fact)),
-        analytics.clv_cac_quadrant(fact),
-        analytics.revenue_uplift_totals(analytics.revenue_uplift(fact)),
-    )
+    """One-row executive summary of revenue, orders, returns, logistics, risk, ROAS, value and uplift.
+
+    The analytical figures come from the published tables of the same fact.
+    """
+    from ladenbuch.plans.publish import published_analytics
+
+    g = gold_layer(spark, data_dir)
+    inventory, customers, uplift = published_analytics(
+        g, "analytics_inventory", "analytics_clv_cac", "analytics_revenue_simulation"
+    ).values()
+    return reports.executive_kpis(g.fact, analytics.oos_product_count(inventory), customers, analytics.revenue_uplift_totals(uplift))
 
 
 def revenue_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,19 +326,18 @@ def check_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nine headline figures computed from the fact and from the tables that serve them."""
+    """Nine headline figures computed from the fact, against the published tables and reports that serve them."""
     from ladenbuch.functions import exact_sum
+    from ladenbuch.plans.publish import ANALYTICAL_TABLES, published_analytics
     from ladenbuch.sources.sinks import run_concurrently
 
     g = gold_layer(spark, data_dir)
     fact = g.fact
-    uplift = analytics.revenue_uplift(fact)
-    totals = analytics.revenue_uplift_totals(uplift)
-    quadrants = analytics.clv_cac_quadrant(fact)
-    inventory = analytics.inventory_resilience(fact)
-    oos = analytics.oos_product_count(inventory)
-    alerts = analytics.logistics_alerts(fact)
+    served = published_analytics(g, *ANALYTICAL_TABLES)
+    totals = analytics.revenue_uplift_totals(analytics.revenue_uplift(fact))
+    oos = analytics.oos_product_count(analytics.inventory_resilience(fact))
     p90 = analytics.processing_p90(fact)
+    alerts = served["analytics_logistics_alerts"]
 
     def one(df: DataFrame, expr):
         def run() -> float | None:
@@ -340,21 +346,22 @@ def kpi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
         return run
 
-    kpis = reports.executive_kpis(fact, oos, quadrants, totals)
+    kpis = executive_kpis(spark, data_dir)
     specs = {
         "total_revenue": (one(fact, exact_sum(F.col("Revenue_EUR"))),
-                          one(uplift, exact_sum(F.col("Baseline_Revenue_EUR")))),
-        "orders": (one(fact, F.count("Transaction_ID")), one(analytics.marketing_attribution(fact), F.sum("Orders"))),
+                          one(served["analytics_revenue_simulation"], exact_sum(F.col("Baseline_Revenue_EUR")))),
+        "orders": (one(fact, F.count("Transaction_ID")), one(served["analytics_marketing"], F.sum("Orders"))),
         "monthly_revenue": (one(fact, exact_sum(F.col("Revenue_EUR"))),
                             one(views.v_monthly_revenue(fact, g.dim_date), exact_sum(F.col("Revenue_EUR")))),
-        "customers": (one(g.dim_customers, F.count(F.lit(1))), one(quadrants, F.count(F.lit(1)))),
+        "customers": (one(g.dim_customers, F.count(F.lit(1))), one(served["analytics_clv_cac"], F.count(F.lit(1)))),
         "at_risk_products": (one(oos, F.max("Flagged_Products")),
-                             one(reports.oos_risk_tiers(inventory), F.count_if(F.col("Risk_Tier") != "Normal"))),
-        "alerts": (one(alerts, F.count(F.lit(1))), one(reports.alerts_by_channel(alerts), F.sum("Alert_Count"))),
+                             one(reports.oos_risk_tiers(served["analytics_inventory"]), F.count_if(F.col("Risk_Tier") != "Normal"))),
+        "alerts": (one(analytics.logistics_alerts(fact), F.count(F.lit(1))),
+                   one(reports.alerts_by_channel(alerts), F.sum("Alert_Count"))),
         "p90_days": (one(p90, F.max("P90_Days")),
                      one(reports.processing_time_stats(fact, alerts, p90), F.max("P90_Days"))),
         "uplift_target": (one(totals, F.max("Total_Uplift_EUR")), one(kpis, F.max("Uplift_Target_EUR"))),
-        "avg_clv": (one(quadrants, F.avg("CLV_EUR")), one(kpis, F.max("Avg_CLV_EUR"))),
+        "avg_clv": (one(analytics.customer_clv(fact), F.avg("Total_Revenue")), one(kpis, F.max("Avg_CLV_EUR"))),
     }
     # Eighteen independent one-row aggregates: run them as concurrent Spark jobs.
     tasks = {(k, side): fn for k, pair in specs.items() for side, fn in zip(("gold", "served"), pair)}
@@ -370,11 +377,10 @@ def kpi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def gdpr_pii_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data left in silver, gold and analytical tables."""
     g = gold_layer(spark, data_dir)
-    fact = g.fact
-    from ladenbuch.plans.publish import analytical_tables
+    from ladenbuch.plans.publish import ANALYTICAL_TABLES, published_analytics
 
     tables = {"silver_sales": g.silver, **g.tables()}
-    tables.update(g.analytics or analytical_tables(fact))
+    tables.update(published_analytics(g, *ANALYTICAL_TABLES))
     managers = read_source(spark, data_dir, "sales_master").select("Regional_Manager")
     return quality.gdpr_pii_scan(tables, managers)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ladenbuch import settings
+
 FACT_COLUMNS = [
     "Transaction_ID", "Date_Key", "Customer_Key", "Product_Key", "Store_Key", "Logistics_Key",
     "Quantity", "Unit_Price_EUR", "Net_Price_EUR", "Net_Total_Calc", "VAT_Amount",
@@ -55,6 +57,23 @@ def attach_key(
     )
 
 
+def with_shipments(sales: DataFrame, dim_logistics: DataFrame, shipments: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Joins ``sales`` to ``shipments``, rows of ``dim_logistics`` with their ``Logistics_Key`` and ``Shipping_ID``.
+
+    All sales without a shipping ID have the key of one member. They are spread over
+    ``buckets`` salt values, with a copy of that member for each.
+    """
+    buckets = buckets or settings.salt_buckets(sales.sparkSession)
+    unshipped = dim_logistics.where(F.col("Shipping_ID").isNull()).agg(F.min("Logistics_Key")).scalar()
+    salt = F.when(F.col("Logistics_Key") == unshipped, F.pmod(F.xxhash64("Transaction_ID"), F.lit(buckets)).cast("int"))
+    every = F.when(F.col("Shipping_ID").isNull(), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    return (
+        sales.withColumn("_salt", F.coalesce(salt, F.lit(0)))
+        .join(shipments.withColumn("_salt", F.explode(every)), ["Logistics_Key", "_salt"])
+        .drop("_salt")
+    )
+
+
 def fact_sales(
     silver: DataFrame,
     dim_customers: DataFrame,

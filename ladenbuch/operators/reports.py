@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ladenbuch import settings
 from ladenbuch.functions import exact_mean, exact_sum, r2
 from ladenbuch.functions.money import MONEY_SUM_TYPE
+from ladenbuch.operators.fact import with_shipments
 from ladenbuch.operators.reference import latest_catalog
 
 
@@ -269,8 +270,9 @@ def shipment_cost_per_sale(fact: DataFrame, dim_logistics: DataFrame, events: Da
     counted apart.
     """
     cost = events.groupBy(F.col("Shipping_ID").alias("_ship")).agg(F.max("Cost_EUR").alias("_cost"))
-    sales = fact.select("Transaction_ID", "Channel", "Revenue_EUR", "Logistics_Key").join(
-        dim_logistics.select("Logistics_Key", "Shipping_ID"), "Logistics_Key"
+    sales = with_shipments(
+        fact.select("Transaction_ID", "Channel", "Revenue_EUR", "Logistics_Key"),
+        dim_logistics, dim_logistics.select("Logistics_Key", "Shipping_ID"),
     )
     # Sales without a shipping ID share no shipment and match no cost; giving each a
     # key of its own (a NUL-prefixed text no ID can equal) keeps them off one task.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ladenbuch import settings
 from ladenbuch.functions import exact_mean, exact_sum
 from ladenbuch.functions.money import MONEY_SUM_TYPE
+from ladenbuch.operators.fact import with_shipments
 
 
 def round_half_away(num: Column, den: Column, places: int) -> Column:
@@ -79,7 +80,7 @@ def v_logistics_alerts(fact: DataFrame, dim_logistics: DataFrame) -> DataFrame:
     delayed = dim_logistics.where(F.col("Is_Delayed")).select(
         "Logistics_Key", "Shipping_ID", F.col("Processing_Time_Days").alias("_ship_days")
     )
-    return fact.join(delayed, "Logistics_Key").select(
+    return with_shipments(fact, dim_logistics, delayed).select(
         "Transaction_ID", "Shipping_ID", "Channel",
         F.col("_ship_days").alias("Processing_Time_Days"),
         F.lit(settings.ALERT_TYPE).alias("Alert_Type"),

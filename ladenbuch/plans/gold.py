@@ -29,6 +29,7 @@ class GoldLayer:
     dim_logistics: DataFrame
     fact: DataFrame
     store: TableStore
+    # Analytical tables written from exactly this fact, by name.
     analytics: dict[str, DataFrame] = field(default_factory=dict)
 
     def tables(self) -> dict[str, DataFrame]:

@@ -28,6 +28,13 @@ def analytical_tables(fact: DataFrame) -> dict[str, DataFrame]:
     return {name: build(fact) for name, build in ANALYTICAL_TABLES.items()}
 
 
+def published_analytics(gold: GoldLayer, *names: str) -> dict[str, DataFrame]:
+    """The written analytical tables that belong to this version of the fact; missing ones are written first."""
+    missing = {name: ANALYTICAL_TABLES[name](gold.fact) for name in names if name not in gold.analytics}
+    gold.analytics.update(gold.store.write_many(missing))
+    return {name: gold.analytics[name] for name in names}
+
+
 def _counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(
         [(n, counts[n]) for n in PUBLISHED_ORDER if n in counts], "table_name string, row_count bigint"
@@ -71,8 +78,7 @@ def export_gold_layer(
     Each export is a new folder; the catalog tables of ``database`` are
     re-pointed to it, so a rerun replaces what the names resolve to.
     """
-    analytics = gold.analytics or analytical_tables(gold.fact)
-    tables = {**gold.tables(), **analytics}
+    tables = {**gold.tables(), **published_analytics(gold, *ANALYTICAL_TABLES)}
     folders = export_delimited(tables, output_dir)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     text_schemas = {

@@ -62,3 +62,28 @@ def test_erasure_leaves_no_reference_and_finds_nobody_twice(spark, sf001):
     for table in tables.values():
         assert table.join(forgotten, "Customer_Ref").isEmpty()
     assert inactive_customers(tables["silver_sales"], tables["crm_customers"], tables["web_traffic"], jobs.ACTIVE_SINCE).isEmpty()
+
+
+def test_reconciliation_notices_an_altered_published_table(spark, sf001):
+    from ladenbuch.plans.gold import gold_layer
+
+    assert all(row["match"] for row in jobs.kpi_reconciliation(spark, sf001).collect())
+    published = gold_layer(spark, sf001).analytics
+    right = published["analytics_revenue_simulation"]
+    # A made-up fault: a lead source that nobody has.
+    published["analytics_revenue_simulation"] = right.unionByName(right.limit(1).withColumn("Lead_Source", F.lit("Fax")))
+    try:
+        wrong = {row["kpi"] for row in jobs.kpi_reconciliation(spark, sf001).collect() if not row["match"]}
+    finally:
+        published["analytics_revenue_simulation"] = right
+    assert wrong == {"total_revenue", "uplift_target"}
+
+
+def test_sales_without_a_shipment_are_spread_and_all_found(spark):
+    from ladenbuch.operators.fact import with_shipments
+
+    dim = spark.createDataFrame([(1, "L1"), (2, None), (3, "L3")], "Logistics_Key int, Shipping_ID string")
+    sales = spark.range(300).selectExpr("cast(id as string) Transaction_ID", "cast(if(id % 3 = 0, 2, id % 3 + 1) as int) Logistics_Key")
+    found = with_shipments(sales, dim, dim, buckets=4)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, sales.join(dim, "Logistics_Key").collect()))
+    assert with_shipments(sales, dim, dim.where("Shipping_ID = 'L3'"), buckets=4).count() == sales.where("Logistics_Key = 3").count()
