@@ -88,13 +88,12 @@ def upsell_offers(silver: DataFrame, low_value: DataFrame, offers: int = 5) -> D
     ).select("_s.*")
     customers = low_value.select("Customer_Ref").where(F.col("Customer_Ref").isNotNull()).distinct()
     bought = silver.where(F.col("Product_SKU").isNotNull()).select("Customer_Ref", F.col("Product_SKU").alias("_owned")).distinct()
-    owned = bought.join(customers, "Customer_Ref").groupBy("Customer_Ref").agg(F.collect_set("_owned").alias("_all_owned"))
+    owned = bought.join(customers, "Customer_Ref")
     scores = (
-        owned.select("Customer_Ref", "_all_owned", F.explode("_all_owned").alias("_owned"))
-        .join(shares, "_owned")
-        .where(~F.array_contains("_all_owned", F.col("Product_SKU")))
+        owned.join(shares, "_owned")
         .groupBy("Customer_Ref", "Product_SKU").agg(F.round(F.sum("_share"), 9).alias("Score"))
         .where("Score > 0")
+        .join(owned.withColumnRenamed("_owned", "Product_SKU"), ["Customer_Ref", "Product_SKU"], "left_anti")
     )
     best = Window.partitionBy("Customer_Ref").orderBy(F.col("Score").desc(), "Product_SKU")
     return scores.withColumn("Offer_Rank", F.row_number().over(best)).where(F.col("Offer_Rank") <= offers).select(
