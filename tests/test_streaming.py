@@ -129,3 +129,15 @@ def test_a_replaced_file_is_streamed_again(spark, scratch_dir):
     folder = data_dir("sf0.001")
     whole = [jobs.stream_latest_stock(spark, folder).count(), jobs.web_sessions(spark, folder).count(), jobs.silver_sales(spark, folder).count()]
     assert counts[1] == whole and counts[0] != whole
+
+
+def test_many_small_files_are_read_in_one_batch(spark, scratch_dir):
+    # Nine made-up snapshots of one product, each in a file of its own.
+    source, root = os.path.join(scratch_dir, "source"), os.path.join(scratch_dir, "state")
+    day = dt.date(2025, 1, 1)
+    rows = [(i, day + dt.timedelta(days=i), "S", "P", i, 0, dt.datetime(2025, 1, 20)) for i in range(9)]
+    spark.createDataFrame(rows, SOURCE_SCHEMAS["inventory_levels"]).repartitionByRange(9, "Snapshot_Id").write.parquet(source)
+    assert len(glob.glob(os.path.join(source, "*.parquet"))) > 4
+    assert [r["Snapshot_Id"] for r in streams.stream_latest_stock(spark, source, root).collect()] == [8]
+    changes = spark.read.parquet(os.path.join(root, "latest_stock", "changes"))
+    assert changes.select("_batch").distinct().count() == 1
