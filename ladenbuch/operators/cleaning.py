@@ -12,10 +12,10 @@ Stages, in the order the business rules fix:
    channels imputed, managers coded and customers pseudonymised.
 
 Stage 1 changes no winner of stage 2 (copies share date and ingestion time), so
-the silver path skips it and needs a single shuffle: a per-transaction top-1
-that Spark reduces inside each input partition before the exchange, which also
-defuses a hot transaction ID (the NULL group). The audit and the quarantine
-label every raw row with the stage that removed it.
+the silver path skips it and needs a single shuffle, before which no rows are
+sorted. Rows without a transaction ID, which can be many, are reduced within each
+input partition instead. The audit and the quarantine label every raw row with the
+stage that removed it.
 """
 
 from __future__ import annotations
@@ -82,6 +82,20 @@ def latest_per_transaction(raw: DataFrame, within: list[str] | None = None) -> D
     return raw.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def latest_whole_rows(raw: DataFrame) -> DataFrame:
+    """Stage 2 for rows with all their columns: the same winners as :func:`latest_per_transaction`.
+
+    Ranking with a row number makes Spark sort each input partition before the shuffle
+    to drop losers early. Few rows lose, and whole rows of a large file do not fit in
+    memory, so here the winner is the row without a predecessor and sorting waits until
+    the rows are spread. The rows without an ID form one group and give a single row.
+    """
+    w = Window.partitionBy("Transaction_ID").orderBy(*winner_order())
+    named = raw.where(F.col("Transaction_ID").isNotNull()).withColumn("_beaten", F.lag(F.lit(True)).over(w))
+    unnamed = raw.where(F.col("Transaction_ID").isNull()).orderBy(*winner_order()).limit(1)
+    return named.where(F.col("_beaten").isNull()).drop("_beaten").unionByName(unnamed)
+
+
 def latest_dated_row(raw: DataFrame) -> DataFrame:
     """Per Transaction_ID the row with the latest readable sale day, with ``Sale_Date``.
 
@@ -127,7 +141,7 @@ def dedup_valid(raw: DataFrame, dates_first: bool = False) -> DataFrame:
 
     ``raw`` carries row identities (see :func:`with_row_ids`), which stay on.
     """
-    return latest_dated_row(raw) if dates_first else drop_invalid_dates(parse_dates(latest_per_transaction(raw)))
+    return latest_dated_row(raw) if dates_first else drop_invalid_dates(parse_dates(latest_whole_rows(raw)))
 
 
 def recover_lost_sales(raw: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from ladenbuch.operators import cleaning
 from ladenbuch.sources.schemas import SOURCE_SCHEMAS
 
@@ -99,3 +101,19 @@ def test_mode_ties_go_to_the_smallest_value(spark):
     # Upper-case letters come before lower-case ones in code-point order.
     assert got["C"]["Payment_Method"] == "Klarna" and got["C"]["Lead_Source"] == "Ads"
     assert got["C"]["Channel"] is None  # no value to impute from
+
+
+def test_whole_rows_are_not_sorted_before_the_shuffle(spark):
+    # Made-up sales: repeated transactions with ties and missing dates, and several rows without an ID.
+    days = [None, "2025-01-01", "2025-01-02", "soon"]
+    rows = [(None if i % 5 == 0 else f"T{i % 7}", days[i % 4], dt.datetime(2025, 2, 1 + i % 3)) for i in range(60)]
+    found = spark.createDataFrame(rows, "Transaction_ID string, Date string, Ingested_At timestamp")
+    raw = found.withColumns({c: F.lit("x") for c in cleaning.RAW_COLUMNS if c not in found.columns}).withColumn(
+        cleaning.ROW_ID, F.monotonically_increasing_id()
+    )
+    kept = cleaning.latest_whole_rows(raw)
+    assert {r[0] for r in kept.select(cleaning.ROW_ID).collect()} == {
+        r[0] for r in cleaning.latest_per_transaction(raw).select(cleaning.ROW_ID).collect()
+    }
+    assert kept.count() == 8
+    assert "WindowGroupLimit" not in cleaning.dedup_valid(raw)._jdf.queryExecution().toString()
