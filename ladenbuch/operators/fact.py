@@ -85,13 +85,19 @@ def fact_sales(
 ) -> DataFrame:
     """Resolves the five surrogate keys and projects the fact columns.
 
-    The date dimension is bounded by the calendar and is broadcast; the other
-    joins are left to the planner, which broadcasts small dimensions at run time.
+    The keys are looked up for the natural keys alone and then joined to the sales by
+    their transaction, which silver holds once. So the measures are shuffled once, however
+    many dimensions are too large to broadcast. The date dimension is bounded by the
+    calendar and is broadcast.
     """
+    keys = silver.select(F.col("Transaction_ID").alias("_id"), "Product_SKU", "Store_Code", "Customer_Ref", "Shipping_ID")
+    for dim, natural, surrogate in [
+        (dim_products, "Product_SKU", "Product_Key"),
+        (dim_stores, "Store_Code", "Store_Key"),
+        (dim_customers, "Customer_Ref", "Customer_Key"),
+        (dim_logistics, "Shipping_ID", "Logistics_Key"),
+    ]:
+        keys = attach_key(keys, dim, natural, surrogate, buckets, spread_by="_id").drop(natural)
     dates = F.broadcast(dim_date.select("Date", "Date_Key"))
-    out = silver.join(dates, "Date", "left")
-    out = attach_key(out, dim_customers, "Customer_Ref", "Customer_Key", buckets)
-    out = attach_key(out, dim_products, "Product_SKU", "Product_Key", buckets)
-    out = attach_key(out, dim_stores, "Store_Code", "Store_Key", buckets)
-    out = attach_key(out, dim_logistics, "Shipping_ID", "Logistics_Key", buckets)
-    return out.select(*FACT_COLUMNS)
+    sales = silver.join(dates, "Date", "left")
+    return sales.join(keys, F.col("Transaction_ID").eqNullSafe(F.col("_id"))).select(*FACT_COLUMNS)

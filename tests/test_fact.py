@@ -1,8 +1,10 @@
 """Surrogate key lookup under a hot NULL key, against a brute-force null-safe join."""
 
+import re
+
 from pyspark.sql import functions as F
 
-from ladenbuch.operators.fact import attach_key
+from ladenbuch.operators.fact import FACT_COLUMNS, attach_key, fact_sales
 
 
 def test_salted_lookup_matches_null_safe_join(spark):
@@ -19,3 +21,28 @@ def test_salted_lookup_matches_null_safe_join(spark):
     assert got.select("Transaction_ID", "Nat", "Key").exceptAll(brute).count() == 0
     assert brute.exceptAll(got.select("Transaction_ID", "Nat", "Key")).count() == 0
     assert got.where(F.col("Key").isNull()).count() == 0
+
+
+def test_measures_are_shuffled_once(spark):
+    # Made-up sales; one transaction has no ID and one customer is missing.
+    rest = [c for c in FACT_COLUMNS if not c.endswith("_Key") and c != "Transaction_ID"]
+    natural = {"Customer_Ref": "Customer_Key", "Product_SKU": "Product_Key", "Store_Code": "Store_Key", "Shipping_ID": "Logistics_Key", "Date": "Date_Key"}
+    rows = [("T1", "a", "a", "a", "a", "a"), ("T2", None, "b", "a", "b", "a"), (None, "a", "b", "b", "c", "b")]
+    silver = spark.createDataFrame(rows, ["Transaction_ID", *natural]).withColumns({c: F.coalesce("Transaction_ID", F.lit("-")) for c in rest})
+    dims = [
+        spark.createDataFrame([("a", 1), ("b", 2), ("c", 3), (None, 4)], f"{name} string, {key} int") for name, key in natural.items()
+    ]
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "100"}
+    before = {name: spark.conf.get(name) for name in limits}
+    try:
+        for name, value in limits.items():
+            spark.conf.set(name, value)
+        customers, products, stores, shipments, dates = dims
+        fact = fact_sales(silver, customers, products, stores, dates, shipments, buckets=4)
+        plan = fact._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        got = {tuple(r) for r in fact.select("Transaction_ID", *natural.values(), "Revenue_EUR").collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert got == {("T1", 1, 1, 1, 1, 1, "T1"), ("T2", 4, 2, 1, 2, 1, "T2"), (None, 1, 2, 2, 3, 2, "-")}
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\]]*Revenue_EUR", plan)) == 1
