@@ -141,3 +141,13 @@ def test_many_small_files_are_read_in_one_batch(spark, scratch_dir):
     assert [r["Snapshot_Id"] for r in streams.stream_latest_stock(spark, source, root).collect()] == [8]
     changes = spark.read.parquet(os.path.join(root, "latest_stock", "changes"))
     assert changes.select("_batch").distinct().count() == 1
+
+
+def test_winners_are_picked_once(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "source")
+    feed(split_by_ingestion(spark, "sales_master", "Ingested_At", os.path.join(scratch_dir, "parts"), 6), source)
+    root = os.path.join(scratch_dir, "state")
+    winners = streams.run_sales_winners(spark, source, root)
+    assert "Aggregate" not in winners._jdf.queryExecution().toString()  # read from files, whoever uses them
+    changes = spark.read.parquet(os.path.join(root, "sales_winners", "changes"))
+    assert changes.select("_batch").distinct().count() == 1
