@@ -2,10 +2,11 @@
 
 from datetime import date, datetime, timezone
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ladenbuch import jobs
-from ladenbuch.operators import people, stock
+from ladenbuch.operators import assortment, people, stock
 
 
 def test_transfers_match_units_from_the_front_of_both_lines(spark):
@@ -87,3 +88,25 @@ def test_sales_without_a_shipment_are_spread_and_all_found(spark):
     found = with_shipments(sales, dim, dim, buckets=4)
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, sales.join(dim, "Logistics_Key").collect()))
     assert with_shipments(sales, dim, dim.where("Shipping_ID = 'L3'"), buckets=4).count() == sales.where("Logistics_Key = 3").count()
+
+
+def test_offers_need_no_score_of_every_customer_and_product_sent_on(spark, monkeypatch):
+    orders = ["ab", "ab", "ac", "a", "bd", "cde", "ef", "fgh", "abh"]  # one letter per product; every order has a customer of its own
+    lines = [(f"L{n}", f"C{n}", sku) for n, skus in enumerate(orders) for sku in skus] + [(None, "C3", "z"), (None, None, "a"), ("L1", "C1", None)]
+    silver = spark.createDataFrame(lines, "Shipping_ID string, Customer_Ref string, Product_SKU string")
+    wanted = {}
+    for n, skus in enumerate(orders):
+        scores = {sku: round(sum(sum(a in o and sku in o for o in orders) / sum(a in o for o in orders) for a in skus), 9) for sku in set("abcdefgh") - set(skus)}
+        best = sorted((-score, sku) for sku, score in scores.items() if score > 0)[:2]
+        wanted |= {(f"C{n}", rank): (sku, -score) for rank, (score, sku) in enumerate(best, 1)}
+    candidates = assortment.offer_candidates(
+        pa.table({"Customer_Ref": ["x", "y"], "_owned": ["a", "b"]}),
+        pa.table({"_owned": ["a"] * 4, "Product_SKU": list("bcde"), "_share": [0.1, 0.4, 0.3, 0.2]}), offers=2,
+    )
+    assert candidates.to_pylist() == [{"Customer_Ref": "x", "Product_SKU": "c", "Score": 0.4}, {"Customer_Ref": "x", "Product_SKU": "d", "Score": 0.3}]
+    for rows, cells in ((1_000, 1_000), (4, 1)):  # in one group, and in many
+        for name, value in (("OWNED_ROWS", rows), ("SHARE_ROWS", rows), ("SCORE_CELLS", cells)):
+            monkeypatch.setattr(assortment, name, value)
+        found = assortment.upsell_offers(silver, silver.select("Customer_Ref"), offers=2).collect()
+        assert {(r["Customer_Ref"], r["Offer_Rank"]): (r["Product_SKU"], r["Score"]) for r in found} == wanted
+        assert len(found) == len(wanted)
