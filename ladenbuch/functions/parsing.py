@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,11 +33,14 @@ def truncate_toward_zero(x: Column) -> Column:
 
 
 def parse_sale_date(c: Column) -> Column:
-    """A sale day, only from exact ``Y-M-D`` text naming a real day in the valid year range."""
-    parsed = F.when(c.rlike(ISO_DAY_TEXT), F.try_to_date(c, "yyyy-M-d"))
-    return F.when(
-        F.year(parsed).between(settings.MIN_SALE_YEAR, settings.MAX_SALE_YEAR), parsed
-    )
+    """A sale day, only from exact ``Y-M-D`` text naming a real day in the valid year range.
+
+    The text is cast to a day directly: parsing by a pattern goes through a timestamp,
+    which is slow and moves days that the session time zone skipped.
+    """
+    parsed = F.when(c.rlike(ISO_DAY_TEXT), c.try_cast("date"))
+    first, last = date(settings.MIN_SALE_YEAR, 1, 1), date(settings.MAX_SALE_YEAR, 12, 31)
+    return F.when(parsed.between(F.lit(first), F.lit(last)), parsed)
 
 
 def strip_space(c: Column) -> Column:

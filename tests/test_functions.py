@@ -28,6 +28,18 @@ def test_sale_dates_are_strict(spark):
                    None, None, dt.date(2261, 12, 31)]
 
 
+def test_sale_dates_do_not_depend_on_the_time_zone(spark):
+    import datetime as dt
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Apia")  # where 2011-12-30 was skipped
+        got = one_column(spark, ["2011-12-29", "2011-12-30"]).select(parse_sale_date(F.col("v"))).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [r[0] for r in got] == [dt.date(2011, 12, 29), dt.date(2011, 12, 30)]
+
+
 def test_number_text(spark):
     values = ["12.5", "-3", "+4", "1,5", "ERROR", "N/A", "2.0", "NaN", "1d", "1.", ".5", None, "007"]
     got = [r[0] for r in one_column(spark, values).select(number_or_null(F.col("v"))).collect()]
