@@ -4,8 +4,10 @@ from ladenbuch.functions.calendar import utc_day, utc_micros
 from ladenbuch.functions.money import exact_mean, exact_sum, r2
 from ladenbuch.functions.parsing import (
     integer_or_null,
+    joined_texts,
     number_or_null,
     parse_sale_date,
+    separated_texts,
     strip_space,
     truncate_toward_zero,
 )
@@ -16,9 +18,11 @@ __all__ = [
     "exact_mean",
     "exact_sum",
     "integer_or_null",
+    "joined_texts",
     "number_or_null",
     "parse_sale_date",
     "r2",
+    "separated_texts",
     "strip_space",
     "truncate_toward_zero",
     "utc_day",

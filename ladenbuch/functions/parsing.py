@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladenbuch import settings
@@ -46,3 +46,25 @@ def parse_sale_date(c: Column) -> Column:
 def strip_space(c: Column) -> Column:
     """Removes leading and trailing white space, tabs and line breaks included."""
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+
+# What stands for a missing text among joined ones, and what ends each of them.
+_MISSING, _END = "\u0001", "\u0002"
+
+
+def joined_texts(columns: list[str]) -> Column:
+    """Text columns as one text, from which :func:`separated_texts` restores each of them, NULL and empty ones too.
+
+    Every text column of a row costs 16 bytes and more besides its text, so many short
+    ones are shuffled and sorted in half the space when joined.
+    """
+    safe = [F.replace(F.replace(F.col(c), F.lit(_MISSING), F.lit(f"{_MISSING}1")), F.lit(_END), F.lit(f"{_MISSING}2")) for c in columns]
+    return F.concat_ws(_END, *[F.coalesce(c, F.lit(_MISSING)) for c in safe])
+
+
+def separated_texts(rows: DataFrame, joined: str, columns: list[str]) -> DataFrame:
+    """``rows`` with the text columns that :func:`joined_texts` put into the column ``joined``, which is dropped."""
+    split = rows.withColumn(joined, F.split(joined, _END))
+    found = {c: F.col(joined)[i] for i, c in enumerate(columns)}
+    texts = {c: F.replace(F.replace(v, F.lit(f"{_MISSING}2"), F.lit(_END)), F.lit(f"{_MISSING}1"), F.lit(_MISSING)) for c, v in found.items()}
+    return split.withColumns({c: F.when(found[c] != _MISSING, text) for c, text in texts.items()}).drop(joined)

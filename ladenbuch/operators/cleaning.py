@@ -27,9 +27,11 @@ from ladenbuch import settings
 from ladenbuch.functions import (
     customer_hash,
     integer_or_null,
+    joined_texts,
     number_or_null,
     parse_sale_date,
     r2,
+    separated_texts,
     strip_space,
     truncate_toward_zero,
 )
@@ -144,6 +146,20 @@ def dedup_valid(raw: DataFrame, dates_first: bool = False) -> DataFrame:
     return latest_dated_row(raw) if dates_first else drop_invalid_dates(parse_dates(latest_whole_rows(raw)))
 
 
+def silver_input(raw: DataFrame, dates_first: bool = False) -> DataFrame:
+    """The rows of :func:`dedup_valid` with the columns silver derives from.
+
+    The columns that no winner depends on are one text while the rows are shuffled and
+    sorted. The free-text notes are never read.
+    """
+    if dates_first:
+        return dedup_valid(raw, dates_first).select(*SILVER_INPUT_COLUMNS)
+    ranked = ["Transaction_ID", "Date", "Ingested_At"]
+    texts = [c for c in SILVER_INPUT_COLUMNS if c not in [*ranked, "Sale_Date"]]
+    valid = dedup_valid(raw.select(*ranked, ROW_ID, joined_texts(texts).alias("_texts")))
+    return separated_texts(valid, "_texts", texts).select(*SILVER_INPUT_COLUMNS)
+
+
 def recover_lost_sales(raw: DataFrame) -> DataFrame:
     """Transactions that dates-first cleaning keeps and silver loses, with the unreadable date that blocked them."""
     winners = latest_per_transaction(raw.select("Transaction_ID", "Date", "Ingested_At", ROW_ID))

@@ -50,9 +50,7 @@ def raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_silver(spark: SparkSession, raw: DataFrame, store: TableStore, dates_first: bool = False) -> DataFrame:
     """The silver table, written; ``dates_first`` keeps transactions whose winning row has an unreadable date."""
-    # Only the columns silver derives from are kept, so the free-text notes are
-    # never read from the extract.
-    valid = cleaning.dedup_valid(raw, dates_first).select(*cleaning.SILVER_INPUT_COLUMNS).persist()
+    valid = cleaning.silver_input(raw, dates_first).persist()
     try:
         silver = cleaning.silver_from_valid(valid, settings.pseudonym_salt(spark))
         # Sorted by day within each file, so Parquet statistics skip row groups

@@ -1,6 +1,7 @@
 """Cleaning rules on hand-made sales rows, and the audit and quarantine laws on odd data."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -117,3 +118,19 @@ def test_whole_rows_are_not_sorted_before_the_shuffle(spark):
     }
     assert kept.count() == 8
     assert "WindowGroupLimit" not in cleaning.dedup_valid(raw)._jdf.queryExecution().toString()
+
+
+def test_texts_are_shuffled_as_one_and_come_back_whole(spark):
+    # Made-up texts, with the characters that joining uses itself.
+    odd = [None, "", " ", "\u0001", "\u0002", "\u00011", "\u00012", "a\u0001\u0002b", "Köln"]
+    texts = [c for c in cleaning.SILVER_INPUT_COLUMNS if c not in ("Transaction_ID", "Date", "Ingested_At", "Sale_Date")]
+    raw = sales(spark, [
+        {"Transaction_ID": f"T{i // 2}", "Date": f"2025-01-{i + 1:02}"} | {c: odd[(i + k) % len(odd)] for k, c in enumerate(texts)}
+        for i in range(18)
+    ])
+    expected = cleaning.dedup_valid(raw).select(*cleaning.SILVER_INPUT_COLUMNS)
+    found = cleaning.silver_input(raw)
+    assert found.count() == 9 and found.exceptAll(expected).isEmpty()
+    plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+    shuffled = [int(n) for n in re.findall(r"\) Exchange\s*\nInput \[(\d+)\]", plan)]
+    assert shuffled and max(shuffled) <= 5
