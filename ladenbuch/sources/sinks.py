@@ -38,7 +38,7 @@ class TableStore:
         """Writes ``df`` as a new version of table ``name`` and returns it read back."""
         path = f"{self.root}/{name}/run={self.run_id}-{uuid.uuid4().hex[:8]}"
         self._latest[name] = path
-        writer = df.write.mode("errorifexists").format("parquet")
+        writer = df.write.mode("errorifexists").format("parquet").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)

@@ -63,3 +63,12 @@ def test_export_reads_back_as_the_same_text(spark):
     as_text = source.select([source[c].cast("string").alias(c) for c in source.columns])
     assert exported.columns == source.columns
     assert exported.exceptAll(as_text).count() == 0 and as_text.exceptAll(exported).count() == 0
+
+
+def test_tables_are_written_in_the_denser_codec(spark, scratch_dir):
+    from ladenbuch.sources import TableStore
+
+    store = TableStore(spark, scratch_dir)
+    assert store.write("numbers", spark.range(3)).count() == 3
+    files = [f for f in os.listdir(store.path("numbers")) if f.endswith(".parquet")]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
