@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladenbuch import settings
-from ladenbuch.functions.calendar import utc_day
+from ladenbuch.functions import joined_texts, separated_texts, utc_day
 from ladenbuch.functions.pseudonym import customer_hash
 from ladenbuch.plans.gold import build_gold_from_silver
 from ladenbuch.sources import TableStore
@@ -22,17 +22,21 @@ def inactive_customers(silver: DataFrame, crm: DataFrame, web: DataFrame, active
     return last.where(F.col("_last") < F.to_date(F.lit(active_since))).select("Customer_Ref")
 
 
-def without_references(rows: DataFrame, erased: DataFrame, spread_by: str) -> DataFrame:
+def without_references(rows: DataFrame, erased: DataFrame, day: Column, active_since: str) -> DataFrame:
     """``rows`` with ``Erased``, and no ``Customer_Ref`` where it is one of ``erased``.
 
-    Rows without a reference get a key of their own (a NUL-prefixed text no reference
-    can equal), so they don't meet in one task.
+    A row whose own ``day`` is not before ``active_since`` shows that its customer is active,
+    and one without a reference has none to erase. Only the others are looked up, with their
+    texts shuffled as one.
     """
-    own_key = F.concat(F.lit("\u0000"), F.coalesce(F.col(spread_by).cast("string"), F.lit("")))
-    marks = erased.select(F.col("Customer_Ref").alias("_key"), F.lit(True).alias("_hit"))
-    joined = rows.withColumn("_key", F.coalesce("Customer_Ref", own_key)).join(marks, "_key", "left")
+    settled = F.col("Customer_Ref").isNull() | F.coalesce(day >= F.to_date(F.lit(active_since)), F.lit(False))
+    texts = [f.name for f in rows.schema if f.dataType.simpleString() == "string" and f.name != "Customer_Ref"]
+    looked_up = rows.where(~settled).withColumn("_texts", joined_texts(texts)).drop(*texts)
+    marked = looked_up.join(erased.select("Customer_Ref", F.lit(True).alias("_hit")), "Customer_Ref", "left")
     hit = F.col("_hit").isNotNull()
-    return joined.withColumn("Erased", hit).withColumn("Customer_Ref", F.when(~hit, F.col("Customer_Ref"))).select(*rows.columns, "Erased")
+    checked = marked.withColumn("Erased", hit).withColumn("Customer_Ref", F.when(~hit, F.col("Customer_Ref")))
+    kept = rows.where(settled).withColumn("Erased", F.lit(False))
+    return kept.unionByName(separated_texts(checked, "_texts", texts).select(*rows.columns, "Erased"))
 
 
 def erase_inactive_customers(
@@ -46,13 +50,13 @@ def erase_inactive_customers(
     store = TableStore(spark, database=database)
     erased = inactive_customers(silver, crm, web, active_since).persist()  # never stored: it names those to forget
     try:
-        marked = without_references(silver, erased, "Transaction_ID")
+        marked = without_references(silver, erased, F.col("Date"), active_since)
         nobody = customer_hash(F.lit(None).cast("string"), settings.pseudonym_salt(spark))
         marked = marked.withColumn("Customer_Hash", F.when(F.col("Erased"), nobody).otherwise(F.col("Customer_Hash")))
         written = store.write_many({
             "silver_sales": marked,
             "crm_customers": crm.join(erased, "Customer_Ref", "left_anti"),
-            "web_traffic": without_references(web, erased, "Event_Id").drop("Erased"),
+            "web_traffic": without_references(web, erased, utc_day(F.col("Event_Time")), active_since).drop("Erased"),
         })
     finally:
         erased.unpersist()

@@ -110,3 +110,16 @@ def test_offers_need_no_score_of_every_customer_and_product_sent_on(spark, monke
         found = assortment.upsell_offers(silver, silver.select("Customer_Ref"), offers=2).collect()
         assert {(r["Customer_Ref"], r["Offer_Rank"]): (r["Product_SKU"], r["Score"]) for r in found} == wanted
         assert len(found) == len(wanted)
+
+
+def test_only_references_that_may_be_inactive_are_looked_up(spark):
+    from ladenbuch.plans.erasure import without_references
+
+    # Made-up sales: C1 is erased; C2 bought before and after the day; one sale has no customer, one no day.
+    rows = [("T1", "C1", date(2024, 5, 1)), ("T2", "C2", date(2024, 5, 1)), ("T3", "C2", date(2025, 3, 1)),
+            ("T4", None, date(2024, 5, 1)), ("T5", "C1", None), ("T1", "C1", date(2024, 5, 1))]
+    found = spark.createDataFrame(rows, "Transaction_ID string, Customer_Ref string, Date date")
+    erased = spark.createDataFrame([("C1",)], "Customer_Ref string")
+    marked = without_references(found, erased, F.col("Date"), "2025-03-01")
+    assert sorted(tuple(r) for r in marked.select("Transaction_ID", F.coalesce("Customer_Ref", F.lit("-")), "Erased").collect()) == [
+        ("T1", "-", True), ("T1", "-", True), ("T2", "C2", False), ("T3", "C2", False), ("T4", "-", False), ("T5", "-", True)]
